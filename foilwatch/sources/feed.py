@@ -29,7 +29,7 @@ def distinct_records(feed: DataFrame) -> DataFrame:
     return feed.select(*FEED_COLUMNS).distinct()
 
 
-def _parsed(records: DataFrame, payload: str = "payload") -> DataFrame:
+def parse_payloads(records: DataFrame, payload: str = "payload") -> DataFrame:
     """Attach the parsed message as struct ``msg``.
 
     The parse sits inside a generator so the optimizer cannot copy it into
@@ -40,7 +40,7 @@ def _parsed(records: DataFrame, payload: str = "payload") -> DataFrame:
     return records.select("*", F.inline(F.array(F.struct(parsed.alias("msg")))))
 
 
-def _is_object(payload: Column) -> Column:
+def is_json_object(payload: Column) -> Column:
     """Parsed cleanly as one JSON object (nothing trailing after it)."""
     return (F.col("msg").isNotNull() & F.col(f"msg.{_CORRUPT}").isNull()
             & F.rtrim(payload).endswith("}"))
@@ -69,16 +69,16 @@ def decode_records(records: DataFrame) -> DataFrame:
     as their JSON text.  Payloads that are not a JSON object give no row.
     Copies of a record must already be removed (:func:`distinct_records`).
     """
-    parsed = _parsed(records)
-    return (parsed.filter(_is_object(F.col("payload")))
+    parsed = parse_payloads(records)
+    return (parsed.filter(is_json_object(F.col("payload")))
             .select(F.col("kafka_partition"), F.col("kafka_offset"),
                     F.col("record_time").alias("arrival_time"), *_typed_fields()))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """Records whose payload is not a JSON object, unchanged."""
-    parsed = _parsed(records)
-    return parsed.filter(~_is_object(F.col("payload")) | F.col("payload").isNull()).select(*FEED_COLUMNS)
+    parsed = parse_payloads(records)
+    return parsed.filter(~is_json_object(F.col("payload")) | F.col("payload").isNull()).select(*FEED_COLUMNS)
 
 
 def decode_feed(feed: DataFrame) -> DataFrame:
