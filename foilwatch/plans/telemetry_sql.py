@@ -53,7 +53,7 @@ RACE_FILTER_SQL = ("boat IS NOT NULL AND race_number IS NOT NULL AND opponent IS
 DECODE_FEED_SQL = DECODED_FEED_SQL
 
 
-def _navigation(source: str, clock: str, speed: str, latest: str | None) -> str:
+def navigation_rollup_sql(source: str, clock: str, speed: str, latest: str | None) -> str:
     ts = f"max({latest}) AS \"timestamp\", " if latest else ""
     return (f"SELECT boat, {ts}date_trunc('second', {clock}) AS window_start, "
             f"date_trunc('second', {clock}) + INTERVAL 1 SECOND AS window_end, "
@@ -66,15 +66,15 @@ def _navigation(source: str, clock: str, speed: str, latest: str | None) -> str:
 
 
 # Per boat and arrival second.
-NAVIGATION_ROLLUP_ARRIVAL_SQL = _navigation(DECODED_FEED_SQL, "arrival_time", "VMC", "\"time\"")
+NAVIGATION_ROLLUP_ARRIVAL_SQL = navigation_rollup_sql(DECODED_FEED_SQL, "arrival_time", "VMC", "\"time\"")
 
 # Per boat and event-time second, rows without event time dropped, every row counted.
-NAVIGATION_ROLLUP_EVENT_TIME_SQL = _navigation(
+NAVIGATION_ROLLUP_EVENT_TIME_SQL = navigation_rollup_sql(
     f"SELECT * FROM (SELECT *, {EVENT_TIME_SQL} AS event_time FROM ({DECODED_FEED_SQL})) "
     "WHERE event_time IS NOT NULL", "event_time", "VMC", "event_time")
 
 # Per boat and sample-time second over rows passing the sensor checks.
-NAVIGATION_ROLLUP_VALIDATED_SQL = _navigation(
+NAVIGATION_ROLLUP_VALIDATED_SQL = navigation_rollup_sql(
     f"SELECT * FROM ({DECODED_FEED_SQL}) WHERE boat IS NOT NULL AND boat <> '' "
     "AND speed_over_ground_value BETWEEN 0 AND 60 AND true_wind_speed_value BETWEEN 0 AND 60 "
     "AND heading_value BETWEEN 0 AND 360 AND true_wind_direction_value BETWEEN 0 AND 360 "
@@ -85,7 +85,7 @@ def _last(src: str, order: str) -> str:
     return f"arg_max({src}, {order}) FILTER (WHERE {src} IS NOT NULL)"
 
 
-def _race(source: str, clock: str, order_of) -> str:
+def race_rollup_sql(source: str, clock: str, order_of) -> str:
     return (
         "SELECT boat, race_number, opponent, max(\"time\") AS \"timestamp\", "
         f"date_trunc('second', {clock}) AS window_start, "
@@ -116,10 +116,10 @@ def _arrival(_src: str) -> str:
 RACE_ROWS_SQL = f"SELECT * FROM ({DECODED_FEED_SQL}) WHERE {RACE_FILTER_SQL}"
 
 # Per boat, race, opponent and arrival second.
-RACE_ROLLUP_SQL = _race(RACE_ROWS_SQL, "arrival_time", _arrival)
+RACE_ROLLUP_SQL = race_rollup_sql(RACE_ROWS_SQL, "arrival_time", _arrival)
 
 # Per boat, race, opponent and sample-time second.
-RACE_ROLLUP_EVENT_TIME_SQL = _race(f"SELECT * FROM ({RACE_ROWS_SQL}) WHERE \"time\" IS NOT NULL",
+RACE_ROLLUP_EVENT_TIME_SQL = race_rollup_sql(f"SELECT * FROM ({RACE_ROWS_SQL}) WHERE \"time\" IS NOT NULL",
                                    "\"time\"", _arrival)
 
 # Identification and the two copied fields of each decodable message.
