@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall clock for display and dates, adaptive
@@ -41,6 +43,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if conf_value:
         spark.sparkContext.setCheckpointDir(conf_value)
         return spark.sparkContext.getCheckpointDir()
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to point at; its own
+        # scratch folder is as reliable as the machine itself.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="foilwatch-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a shared folder "
         "(for example an object-store or HDFS path) before running this job")
