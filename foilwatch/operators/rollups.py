@@ -26,17 +26,32 @@ _NAV_MEANS = [
 ]
 
 
-def _window_bounds() -> list[Column]:
+def bucket_end(clock: str, size_seconds: int = 1) -> Column:
+    """End of the aligned ``size_seconds`` tumbling window holding ``clock``."""
+    us = size_seconds * 1_000_000
+    return F.timestamp_micros((F.floor(F.unix_micros(clock) / F.lit(us)) + 1) * F.lit(us))
+
+
+def _window_key(clock: str, size: str, end_col: str | None) -> Column:
+    return F.col(end_col) if end_col else F.window(clock, size)
+
+
+def _window_bounds(size: str = ONE_SECOND, end_col: str | None = None) -> list[Column]:
+    if end_col:
+        end = F.col(end_col)
+        return [(end - F.expr(f"INTERVAL {size}")).alias("window_start"), end.alias("window_end")]
     return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
 
 
 def navigation_rollup(rows: DataFrame, clock: str, speed_col: str = "VMC",
-                      latest_col: str | None = "time", size: str = ONE_SECOND) -> DataFrame:
+                      latest_col: str | None = "time", size: str = ONE_SECOND,
+                      end_col: str | None = None) -> DataFrame:
     """Navigation summary per boat and tumbling window of ``clock``.
 
     ``latest_col`` is the column whose greatest value becomes ``timestamp``
     (omitted when None).  Means skip NULLs and are arithmetic, also for
-    angles.  ``boat`` is grouped as is, NULL included.
+    angles.  ``boat`` is grouped as is, NULL included.  ``end_col`` names a
+    precomputed window-end column to group by instead (streams watermark it).
     """
     aggs = []
     if latest_col is not None:
@@ -45,9 +60,9 @@ def navigation_rollup(rows: DataFrame, clock: str, speed_col: str = "VMC",
     aggs += [F.avg(src).alias(out) for out, src in _NAV_MEANS]
     aggs += [F.max(foiling_flag("foiling")).alias("is_foiling"),
              F.max(leg_ordinal("leg")).alias("leg")]
-    grouped = rows.groupBy(F.col("boat"), F.window(clock, size)).agg(*aggs)
+    grouped = rows.groupBy(F.col("boat"), _window_key(clock, size, end_col)).agg(*aggs)
     out = ["boat"] + (["timestamp"] if latest_col is not None else [])
-    return grouped.select(*out, *_window_bounds(), "avg_speed", "avg_vmg", "avg_heading",
+    return grouped.select(*out, *_window_bounds(size, end_col), "avg_speed", "avg_vmg", "avg_heading",
                           "avg_true_wind_direction", "avg_true_wind_speed",
                           "is_foiling", "leg")
 
@@ -61,7 +76,7 @@ _RACE_LAST = [
 
 
 def race_rollup(rows: DataFrame, clock: str, order: Callable[[str], Column],
-                size: str = ONE_SECOND) -> DataFrame:
+                size: str = ONE_SECOND, end_col: str | None = None) -> DataFrame:
     """Race summary per boat, race, opponent and tumbling window of ``clock``.
 
     ``order(column)`` gives the ordering under which a column's last non-NULL
@@ -69,7 +84,8 @@ def race_rollup(rows: DataFrame, clock: str, order: Callable[[str], Column],
     Rows should already pass the race filter.
     """
     last = {out: last_non_null(src, order(src)).alias(out) for out, src in _RACE_LAST}
-    grouped = rows.groupBy("boat", "race_number", "opponent", F.window(clock, size)).agg(
+    grouped = rows.groupBy("boat", "race_number", "opponent",
+                           _window_key(clock, size, end_col)).agg(
         F.max("time").alias("timestamp"),
         F.avg("speed_over_ground_value").alias("avg_speed"),
         F.avg("VMG").alias("avg_vmg"),
@@ -89,7 +105,7 @@ def race_rollup(rows: DataFrame, clock: str, order: Callable[[str], Column],
         last["direction"], last["bord"], last["maneuver"],
     )
     return grouped.select(
-        "boat", "race_number", "opponent", "timestamp", *_window_bounds(),
+        "boat", "race_number", "opponent", "timestamp", *_window_bounds(size, end_col),
         "avg_speed", "avg_vmg", "avg_vmc", "avg_heading", "avg_true_wind_direction",
         "avg_true_wind_speed", "avg_twa", "avg_cwa", "latitude", "longitude",
         "avg_latitude", "avg_longitude", "is_foiling", "leg_number", "leg_name",

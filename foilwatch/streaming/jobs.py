@@ -22,36 +22,48 @@ from pyspark.sql.streaming import StreamingQuery
 
 from foilwatch.functions.telemetry import parse_event_time, utc_date
 from foilwatch.operators.filters import race_rows, valid_sensors
-from foilwatch.operators.rollups import arrival_ordering, navigation_rollup, race_rollup
+from foilwatch.operators.rollups import arrival_ordering, bucket_end, navigation_rollup, race_rollup
 from foilwatch.operators.timeseries import NAVIGATION_MEASUREMENT, RACE_MEASUREMENT, to_points
 from foilwatch.sources.feed import decode_records, is_json_object, parse_payloads
 
 POSITION = ["kafka_partition", "kafka_offset"]
+WINDOW_END = "_window_end"
 
 
 @dataclass(frozen=True)
 class StreamSettings:
     """How a continuous job runs.
 
-    ``arrival_delay`` bounds how far apart the arrival clocks of different
+    ``arrival_delay_seconds`` bounds how far apart the arrival clocks of different
     topic partitions may drift, and how long a copied record may trail the
     original.  ``trigger`` is a ``DataStreamWriter.trigger`` keyword dict:
     ``{"processingTime": "5 seconds"}`` for a service, ``{"availableNow":
     True}`` to catch up and stop.
     """
     checkpoint: str
-    arrival_delay: str = "10 seconds"
+    arrival_delay_seconds: float = 10.0
     trigger: dict | None = None
 
 
-def _deduplicated(records: DataFrame, watermark_col: str, delay: str) -> DataFrame:
-    return records.withWatermark(watermark_col, delay).dropDuplicatesWithinWatermark(POSITION)
+def _watermarked(rows: DataFrame, clock: str, delay_seconds: float) -> DataFrame:
+    """Rows keyed by the end of their one-second window, watermarked on it
+    and deduplicated by broker position.
+
+    The watermark sits on the window end rather than on each row's own time,
+    with the window length added to the delay: a row is then dropped only
+    when its whole window is behind the greatest time seen minus the delay,
+    never while its window is still open.  The deduplication state expires
+    with the same watermark.
+    """
+    delay_ms = int(round((delay_seconds + 1) * 1000))
+    return (rows.withColumn(WINDOW_END, bucket_end(clock))
+            .withWatermark(WINDOW_END, f"{delay_ms} milliseconds")
+            .dropDuplicatesWithinWatermark(POSITION))
 
 
-def decoded_stream(records: DataFrame, settings: StreamSettings) -> DataFrame:
-    """Decoded telemetry, one row per broker position, watermarked on arrival."""
-    unique = _deduplicated(records, "record_time", settings.arrival_delay)
-    return decode_records(unique)
+def decoded_stream(records: DataFrame) -> DataFrame:
+    """Decoded telemetry of a stream of landed records."""
+    return decode_records(records)
 
 
 def _start(df: DataFrame, path: str, settings: StreamSettings, partition_by: list[str] | None = None,
@@ -69,42 +81,43 @@ def _start(df: DataFrame, path: str, settings: StreamSettings, partition_by: lis
 
 def navigation_rollup_arrival_stream(records: DataFrame, settings: StreamSettings) -> DataFrame:
     """Per boat and one-second arrival window (arrival is the broker time)."""
-    return navigation_rollup(decoded_stream(records, settings), clock="arrival_time")
+    rows = _watermarked(decode_records(records), "arrival_time", settings.arrival_delay_seconds)
+    return navigation_rollup(rows, clock="arrival_time", end_col=WINDOW_END)
 
 
 def navigation_rollup_event_time_stream(records: DataFrame, settings: StreamSettings,
-                                        delay: str = "1 second") -> DataFrame:
-    """Per boat and one-second window of the parsed event time, rows behind a
-    ``delay`` watermark dropped."""
+                                        delay_seconds: float = 1.0) -> DataFrame:
+    """Per boat and one-second window of the parsed event time; rows whose
+    window lies behind the watermark are dropped."""
     timed = (decode_records(records).withColumn("event_time", parse_event_time("timestamp"))
-             .filter(F.col("event_time").isNotNull())
-             .withWatermark("event_time", delay)
-             .dropDuplicatesWithinWatermark(POSITION))
-    return navigation_rollup(timed, clock="event_time", latest_col="event_time")
+             .filter(F.col("event_time").isNotNull()))
+    rows = _watermarked(timed, "event_time", delay_seconds)
+    return navigation_rollup(rows, clock="event_time", latest_col="event_time", end_col=WINDOW_END)
 
 
 def navigation_rollup_validated_stream(records: DataFrame, settings: StreamSettings,
-                                       delay: str = "1 millisecond") -> DataFrame:
+                                       delay_seconds: float = 0.001) -> DataFrame:
     """Per boat and one-second window of the sample time over rows passing
     the sensor checks."""
-    rows = (valid_sensors(decode_records(records)).filter(F.col("time").isNotNull())
-            .withWatermark("time", delay).dropDuplicatesWithinWatermark(POSITION))
+    valid = valid_sensors(decode_records(records)).filter(F.col("time").isNotNull())
+    rows = _watermarked(valid, "time", delay_seconds)
     return navigation_rollup(rows, clock="time", speed_col="speed_over_ground_value",
-                             latest_col=None)
+                             latest_col=None, end_col=WINDOW_END)
 
 
 def race_rollup_stream(records: DataFrame, settings: StreamSettings) -> DataFrame:
     """Per boat, race, opponent and one-second arrival window."""
-    return race_rollup(race_rows(decoded_stream(records, settings)), clock="arrival_time",
-                       order=arrival_ordering)
+    rows = _watermarked(race_rows(decode_records(records)), "arrival_time",
+                        settings.arrival_delay_seconds)
+    return race_rollup(rows, clock="arrival_time", order=arrival_ordering, end_col=WINDOW_END)
 
 
 def race_rollup_event_time_stream(records: DataFrame, settings: StreamSettings,
-                                  delay: str = "1 second") -> DataFrame:
+                                  delay_seconds: float = 1.0) -> DataFrame:
     """Per boat, race, opponent and one-second window of the sample time."""
-    rows = (race_rows(decode_records(records)).filter(F.col("time").isNotNull())
-            .withWatermark("time", delay).dropDuplicatesWithinWatermark(POSITION))
-    return race_rollup(rows, clock="time", order=arrival_ordering)
+    timed = race_rows(decode_records(records)).filter(F.col("time").isNotNull())
+    rows = _watermarked(timed, "time", delay_seconds)
+    return race_rollup(rows, clock="time", order=arrival_ordering, end_col=WINDOW_END)
 
 
 def start_rollup(rollup: DataFrame, path: str, settings: StreamSettings,
@@ -123,12 +136,13 @@ def start_feed_landing(records: DataFrame, table_path: str, rejected_path: str,
     Two queries with their own checkpoints, so each sink commits exactly once
     and a restart adds no duplicates.
     """
-    unique = _deduplicated(records, "record_time", settings.arrival_delay)
+    unique = (records.withWatermark("record_time", f"{int(settings.arrival_delay_seconds * 1000)} milliseconds")
+              .dropDuplicatesWithinWatermark(POSITION))
     decoded = decode_records(unique).withColumn("event_date", utc_date("arrival_time"))
     rejected = parse_payloads(unique).filter(~is_json_object(F.col("payload"))) \
         .select("kafka_partition", "kafka_offset", "record_time", "payload")
     landed = _start(decoded, table_path, settings, ["event_date"], None)
-    side = StreamSettings(rejected_checkpoint, settings.arrival_delay, settings.trigger)
+    side = StreamSettings(rejected_checkpoint, settings.arrival_delay_seconds, settings.trigger)
     return landed, _start(rejected, rejected_path, side, None, None)
 
 
