@@ -143,7 +143,7 @@ def feed_redelivery_audit(feed: DataFrame) -> DataFrame:
     """
     landed = feed.groupBy("kafka_partition").agg(F.count(F.lit(1)).alias("landed_rows"))
     records = distinct_records(feed)
-    parsed = parse_payloads(records)
+    parsed = parse_payloads(records, columns=[])
     per_partition = parsed.groupBy("kafka_partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(~is_json_object(F.col("payload"))).alias("undecodable"))

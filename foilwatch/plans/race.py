@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foilwatch.operators import race as ops
 from foilwatch.operators.filters import race_rows
-from foilwatch.plans.telemetry import decoded_feed
+from foilwatch.plans.telemetry import RACE_INPUT, decoded_feed
 from foilwatch.plans.telemetry import race_rollup as race_rollup_rows
 
 
 def race_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per boat and match: time span, samples, distance sailed, furthest leg,
     foiling share and mean speed."""
-    return ops.race_summary(race_rows(decoded_feed(spark, tables_dir)))
+    return ops.race_summary(race_rows(decoded_feed(spark, tables_dir, RACE_INPUT)))
 
 
 def foiling_time_by_leg(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,13 +29,13 @@ def leg_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def maneuver_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per boat and match: samples flagged as tack, gybe or another maneuver."""
-    return ops.maneuver_counts(race_rows(decoded_feed(spark, tables_dir)))
+    return ops.maneuver_counts(race_rows(decoded_feed(spark, tables_dir, RACE_INPUT)))
 
 
 def wind_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per match and minute: mean wind speed and the arithmetic and circular
     mean wind direction."""
-    return ops.wind_by_minute(race_rows(decoded_feed(spark, tables_dir)))
+    return ops.wind_by_minute(race_rows(decoded_feed(spark, tables_dir, RACE_INPUT)))
 
 
 def head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:

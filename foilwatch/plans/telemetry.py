@@ -18,9 +18,22 @@ from foilwatch.sources.feed import distinct_records, rejected_records
 from foilwatch.sources.tables import read_table
 
 
-def decoded_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed ``boat_feed`` records decoded into typed telemetry rows."""
-    return decode_landed_feed(read_table(spark, tables_dir, "boat_feed"))
+# Telemetry fields the navigation and race summaries read.
+NAVIGATION_INPUT = ["timestamp", "heading_value", "speed_over_ground_value",
+                    "true_wind_direction_value", "true_wind_speed_value", "time", "boat",
+                    "VMG", "VMC", "foiling", "leg"]
+RACE_INPUT = ["heading_value", "gnss_position_latitude", "gnss_position_longitude",
+              "speed_over_ground_value", "true_wind_direction_value", "true_wind_speed_value",
+              "time", "boat", "TWA", "TWAvalue", "CWA", "CWAvalue", "VMG", "VMC",
+              "distance_to_prev", "foiling", "direction", "bord", "maneuver",
+              "distance_to_start", "leg", "race_number", "opponent"]
+
+
+def decoded_feed(spark: SparkSession, tables_dir: str,
+                 columns: list[str] | None = None) -> DataFrame:
+    """Landed ``boat_feed`` records decoded into typed telemetry rows, one
+    per record; ``columns`` limits the decoded fields to what a job reads."""
+    return decode_landed_feed(read_table(spark, tables_dir, "boat_feed"), columns)
 
 
 def decode_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +52,7 @@ def with_event_time(rows: DataFrame) -> DataFrame:
 def navigation_rollup_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per boat and one-second arrival window: mean VMC as speed, VMG,
     heading, wind, foiling flag and furthest leg."""
-    return navigation_rollup(decoded_feed(spark, tables_dir), clock="arrival_time")
+    return navigation_rollup(decoded_feed(spark, tables_dir, NAVIGATION_INPUT), clock="arrival_time")
 
 
 def navigation_rollup_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,35 +61,36 @@ def navigation_rollup_event_time(spark: SparkSession, tables_dir: str) -> DataFr
     In batch every row counts, late ones included; the streaming form drops
     rows behind its one-second watermark.
     """
-    rows = with_event_time(decoded_feed(spark, tables_dir))
+    rows = with_event_time(decoded_feed(spark, tables_dir, NAVIGATION_INPUT))
     return navigation_rollup(rows, clock="event_time", latest_col="event_time")
 
 
 def navigation_rollup_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Navigation summary on one-second windows of the sample time, over rows
     passing the sensor range checks, with speed over ground as speed."""
-    rows = valid_sensors(decoded_feed(spark, tables_dir)).filter(F.col("time").isNotNull())
+    rows = valid_sensors(decoded_feed(spark, tables_dir, NAVIGATION_INPUT)) \
+        .filter(F.col("time").isNotNull())
     return navigation_rollup(rows, clock="time", speed_col="speed_over_ground_value",
                              latest_col=None)
 
 
 def race_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per boat, race, opponent and one-second arrival window: the race summary."""
-    rows = race_rows(decoded_feed(spark, tables_dir))
+    rows = race_rows(decoded_feed(spark, tables_dir, RACE_INPUT))
     return race_rollup_op(rows, clock="arrival_time", order=arrival_ordering)
 
 
 def race_rollup_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The race summary on one-second windows of the sample time, so replays
     give the same windows."""
-    rows = race_rows(decoded_feed(spark, tables_dir)).filter(F.col("time").isNotNull())
+    rows = race_rows(decoded_feed(spark, tables_dir, RACE_INPUT)).filter(F.col("time").isNotNull())
     return race_rollup_op(rows, clock="time", order=arrival_ordering)
 
 
 def feed_passthrough(spark: SparkSession, tables_dir: str) -> DataFrame:
     """asset_id and timestamp of every decodable message, unchanged, with the
     broker position that identifies it."""
-    return decoded_feed(spark, tables_dir).select(
+    return decoded_feed(spark, tables_dir, ["asset_id", "timestamp"]).select(
         "kafka_partition", "kafka_offset", "asset_id", "timestamp")
 
 

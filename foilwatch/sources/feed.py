@@ -8,12 +8,13 @@ typed numbers and ``null``.  Both decode to the same typed row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foilwatch.functions.telemetry import parse_decimal, parse_iso_time
-from foilwatch.schema import (FEED_COLUMNS, FEED_SCHEMA,
-                              TELEMETRY_FIELDS, raw_telemetry_schema)
+from foilwatch.functions.telemetry import DECIMAL_PATTERN, ISO_INSTANT_PATTERN
+from foilwatch.schema import FEED_COLUMNS, FEED_SCHEMA, TELEMETRY_COLUMNS, TELEMETRY_FIELDS
 
 TELEMETRY_TOPIC = "boat_data"
 _CORRUPT = "_corrupt_record"
@@ -29,15 +30,23 @@ def distinct_records(feed: DataFrame) -> DataFrame:
     return feed.select(*FEED_COLUMNS).distinct()
 
 
-def parse_payloads(records: DataFrame, payload: str = "payload") -> DataFrame:
-    """Attach the parsed message as struct ``msg``.
+def _parse_sql(payload: str, columns: Sequence[str]) -> str:
+    fields = ", ".join(f"`{n}` STRING" for n in columns)
+    sep = ", " if fields else ""
+    return (f"inline(array(struct(from_json({payload}, '{fields}{sep}`{_CORRUPT}` STRING', "
+            f"map('columnNameOfCorruptRecord', '{_CORRUPT}')) AS msg)))")
+
+
+def parse_payloads(records: DataFrame, payload: str = "payload",
+                   columns: Sequence[str] = TELEMETRY_COLUMNS) -> DataFrame:
+    """Attach the parsed message, restricted to ``columns``, as struct ``msg``.
 
     The parse sits inside a generator so the optimizer cannot copy it into
-    the filters that follow; each payload is parsed exactly once.
+    the filters that follow; each payload is parsed exactly once.  Fields
+    outside ``columns`` are skipped by the parser, though the whole message
+    is still checked to be well-formed.
     """
-    schema = raw_telemetry_schema().add(_CORRUPT, "string")
-    parsed = F.from_json(F.col(payload), schema, {"columnNameOfCorruptRecord": _CORRUPT})
-    return records.select("*", F.inline(F.array(F.struct(parsed.alias("msg")))))
+    return records.selectExpr("*", _parse_sql(payload, columns))
 
 
 def is_json_object(payload: Column) -> Column:
@@ -46,44 +55,69 @@ def is_json_object(payload: Column) -> Column:
             & F.rtrim(payload).endswith("}"))
 
 
-def _typed_fields() -> list[Column]:
-    out = []
-    for name, kind in TELEMETRY_FIELDS:
-        raw = F.col(f"msg.`{name}`")
-        if kind == "double":
-            out.append(parse_decimal(raw).alias(name))
-        elif kind == "timestamp":
-            out.append(parse_iso_time(raw).alias(name))
-        else:
-            out.append(raw.alias(name))
-    return out
+def _sql_text(pattern: str) -> str:
+    """A regular expression as a SQL string literal body."""
+    return pattern.replace("\\", "\\\\").replace("'", "\\'")
+
+
+def _typed_field_sql(name: str, kind: str) -> str:
+    raw = f"msg.`{name}`"
+    if kind == "double":
+        return (f"CASE WHEN {raw} RLIKE '{_sql_text(DECIMAL_PATTERN)}' "
+                f"THEN try_cast(trim({raw}) AS DOUBLE) END AS `{name}`")
+    if kind == "timestamp":
+        instant = (f"date_trunc('millisecond', try_cast(concat(regexp_replace(regexp_replace("
+                   f"{raw}, 'Z$', ''), ' ', 'T'), 'Z') AS TIMESTAMP))")
+        return f"CASE WHEN {raw} RLIKE '{_sql_text(ISO_INSTANT_PATTERN)}' THEN {instant} END AS `{name}`"
+    return f"{raw} AS `{name}`"
+
 
+_KINDS = dict(TELEMETRY_FIELDS)
+_IS_OBJECT_SQL = f"msg IS NOT NULL AND msg.{_CORRUPT} IS NULL AND endswith(rtrim(payload), '}}')"
 
-def decode_records(records: DataFrame) -> DataFrame:
-    """Decode landed records into broker position, arrival time and the 47
-    typed telemetry fields.
+
+def _field_order(columns: Sequence[str] | None) -> list[str]:
+    if columns is None:
+        return list(TELEMETRY_COLUMNS)
+    wanted = set(columns)
+    unknown = wanted - set(TELEMETRY_COLUMNS)
+    if unknown:
+        raise ValueError(f"not telemetry fields: {sorted(unknown)}")
+    return [c for c in TELEMETRY_COLUMNS if c in wanted]
+
+
+def decode_records(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Decode landed records into broker position, arrival time and the
+    typed telemetry fields (all 47, or those named in ``columns``).
 
     Keys match exactly (case matters); unknown keys are ignored and missing
     ones give NULL.  Doubles accept JSON numbers or decimal text, other text
     is NULL.  Text fields keep strings unchanged and take numbers and booleans
     as their JSON text.  Payloads that are not a JSON object give no row.
-    Copies of a record must already be removed (:func:`distinct_records`).
     """
-    parsed = parse_payloads(records)
-    return (parsed.filter(is_json_object(F.col("payload")))
-            .select(F.col("kafka_partition"), F.col("kafka_offset"),
-                    F.col("record_time").alias("arrival_time"), *_typed_fields()))
+    fields = _field_order(columns)
+    projection = (["kafka_partition", "kafka_offset", "record_time AS arrival_time"]
+                  + [_typed_field_sql(n, _KINDS[n]) for n in fields])
+    return (parse_payloads(records, columns=fields).filter(_IS_OBJECT_SQL)
+            .selectExpr(*projection))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """Records whose payload is not a JSON object, unchanged."""
-    parsed = parse_payloads(records)
-    return parsed.filter(~is_json_object(F.col("payload")) | F.col("payload").isNull()).select(*FEED_COLUMNS)
+    return (parse_payloads(records, columns=[]).filter(f"payload IS NULL OR NOT ({_IS_OBJECT_SQL})")
+            .select(*FEED_COLUMNS))
 
 
-def decode_feed(feed: DataFrame) -> DataFrame:
-    """Landed feed (possibly holding copies) to decoded telemetry rows."""
-    return decode_records(distinct_records(feed))
+def decode_feed(feed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Landed feed, possibly holding copies, to one decoded row per record.
+
+    Decoding happens before deduplication: a record landed twice is a full
+    copy, so its decoded rows are equal too, and ``distinct`` over the
+    position and the decoded fields removes it.  Only the requested fields
+    travel through that shuffle, never the raw payload, and the hash
+    aggregate drops copies map-side first.
+    """
+    return decode_records(feed.select(*FEED_COLUMNS), columns).distinct()
 
 
 def arrival_order() -> list[Column]:
