@@ -142,3 +142,8 @@ TOPIC_MESSAGE_RATES_SQL = (
     f"instance, date_trunc('minute', ts) AS minute, ts, value FROM ({_BEANS}) "
     f"WHERE regexp_matches(bean, '{_RATE}')) GROUP BY topic, minute, instance, name) "
     "GROUP BY topic, minute")
+
+# Series count, sum and mean per metric, job label and grid point.
+METRIC_SERIES_AGGREGATE_BY_JOB_SQL = (
+    f"SELECT metric, {_label('job')} AS job, t, count(*) AS series, sum(value) AS total, "
+    f"avg(value) AS mean FROM ({METRIC_ALIGN_SQL}) GROUP BY metric, {_label('job')}, t")

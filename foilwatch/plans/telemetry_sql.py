@@ -127,3 +127,10 @@ FEED_PASSTHROUGH_SQL = f"SELECT kafka_partition, kafka_offset, asset_id, \"times
 
 # Landed rows with their UTC arrival date.
 DECODED_FEED_LANDING_SQL = f"SELECT *, CAST(arrival_time AS DATE) AS event_date FROM ({DECODED_FEED_SQL})"
+
+# Distinct landed records whose payload is not a JSON object.
+FEED_REJECTS_SQL = (
+    "SELECT kafka_partition, kafka_offset, (record_time AT TIME ZONE 'UTC') AS record_time, payload "
+    "FROM (SELECT DISTINCT kafka_partition, kafka_offset, record_time, payload FROM boat_feed) "
+    "WHERE NOT coalesce(json_valid(payload) AND json_type(CAST(CASE WHEN json_valid(payload) "
+    "THEN payload ELSE 'null' END AS JSON)) = 'OBJECT', false)")

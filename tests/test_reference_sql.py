@@ -55,3 +55,14 @@ def test_matches_reference_on_odd_tables(spark, odd, module, name):
 @pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
 def test_matches_reference_on_small_tables(spark, sf001, module, name):
     _run(spark, sf001, module, name)
+
+
+def test_rejected_records_match_reference(spark, odd):
+    from foilwatch.plans import telemetry, telemetry_sql
+    assert_same_rows(telemetry.rejected_feed(spark, odd), telemetry_sql.FEED_REJECTS_SQL, odd)
+
+
+def test_series_aggregate_by_job_matches_reference(spark, odd):
+    from foilwatch.plans import metrics, metrics_sql
+    assert_same_rows(metrics.metric_series_aggregate_by_job(spark, odd),
+                     metrics_sql.METRIC_SERIES_AGGREGATE_BY_JOB_SQL, odd)
