@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foilwatch.operators import timeseries as ops
 from foilwatch.plans.feed_quality import latest_arrival
-from foilwatch.plans.telemetry import navigation_rollup_arrival, race_rollup
+from foilwatch.operators.filters import race_rows
+from foilwatch.operators.rollups import arrival_ordering, navigation_rollup
+from foilwatch.operators.rollups import race_rollup as race_rollup_op
+from foilwatch.plans.telemetry import (NAVIGATION_INPUT, RACE_INPUT, decoded_feed,
+                                       navigation_rollup_arrival, race_rollup)
 
 # Race fields shown on the race map and side-by-side panels.
 RACE_PANEL_FIELDS = ["latitude", "longitude", "avg_speed", "avg_vmg", "is_foiling", "leg_number"]
@@ -16,11 +20,16 @@ RACE_PANEL_FIELDS = ["latitude", "longitude", "avg_speed", "avg_vmg", "is_foilin
 
 def rollup_points_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Navigation and race rollups as stored time-series points, the write
-    of the latest window winning for a repeated series and time."""
-    navigation = ops.to_points(navigation_rollup_arrival(spark, tables_dir),
-                               ops.NAVIGATION_MEASUREMENT)
-    race = ops.to_points(race_rollup(spark, tables_dir), ops.RACE_MEASUREMENT)
-    return ops.store_points(navigation.unionByName(race))
+    of the latest window winning for a repeated series and time.
+
+    Both rollups come from one decoded feed, so the scan, the parse and the
+    deduplication shuffle run once for the two measurements.
+    """
+    rows = decoded_feed(spark, tables_dir, sorted(set(NAVIGATION_INPUT) | set(RACE_INPUT)))
+    navigation = navigation_rollup(rows, clock="arrival_time")
+    race = race_rollup_op(race_rows(rows), clock="arrival_time", order=arrival_ordering)
+    return ops.store_points(ops.to_points(navigation, ops.NAVIGATION_MEASUREMENT)
+                            .unionByName(ops.to_points(race, ops.RACE_MEASUREMENT)))
 
 
 def points_downsample_last(spark: SparkSession, tables_dir: str) -> DataFrame:
