@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foilwatch.operators import timeseries as ops
 from foilwatch.plans.feed_quality import latest_arrival
+from foilwatch.session import checkpoint_dir
 from foilwatch.operators.filters import race_rows
 from foilwatch.operators.rollups import arrival_ordering, navigation_rollup
 from foilwatch.operators.rollups import race_rollup as race_rollup_op
@@ -22,10 +23,13 @@ def rollup_points_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Navigation and race rollups as stored time-series points, the write
     of the latest window winning for a repeated series and time.
 
-    Both rollups come from one decoded feed, so the scan, the parse and the
-    deduplication shuffle run once for the two measurements.
+    Both rollups come from one decoded feed: the narrow decoded rows are
+    checkpointed once (to ``spark.checkpoint.dir``), so the scan, the JSON
+    parse and the deduplication shuffle run once for the two measurements.
     """
-    rows = decoded_feed(spark, tables_dir, sorted(set(NAVIGATION_INPUT) | set(RACE_INPUT)))
+    checkpoint_dir(spark)
+    rows = decoded_feed(spark, tables_dir,
+                        sorted(set(NAVIGATION_INPUT) | set(RACE_INPUT))).checkpoint(eager=True)
     navigation = navigation_rollup(rows, clock="arrival_time")
     race = race_rollup_op(race_rows(rows), clock="arrival_time", order=arrival_ordering)
     return ops.store_points(ops.to_points(navigation, ops.NAVIGATION_MEASUREMENT)
