@@ -11,7 +11,8 @@ from foilwatch.functions.telemetry import parse_event_time
 from foilwatch.operators.filters import (DIRECTION_RANGE, SPEED_RANGE, has_boat, in_range,
                                          valid_position_condition)
 from foilwatch.operators.ordered import exact_percentiles, running_max_before
-from foilwatch.sources.feed import distinct_records, is_json_object, parse_payloads
+from foilwatch.schema import FEED_COLUMNS
+from foilwatch.sources.feed import is_json_object, parse_payloads
 
 
 def sensor_validity_counts(rows: DataFrame) -> DataFrame:
@@ -139,16 +140,18 @@ def feed_redelivery_audit(feed: DataFrame) -> DataFrame:
     A record re-sends when an earlier record (in arrival order) carries the
     same payload bytes.  Within each payload only the first record is not a
     re-send, so per partition ``resent = records - first records``; that
-    needs two aggregations and no join back to the records.
+    needs two aggregations and no join back to the records.  Payloads are
+    reduced to a SHA-256 digest and a decodable flag before any shuffle.
     """
     landed = feed.groupBy("kafka_partition").agg(F.count(F.lit(1)).alias("landed_rows"))
-    records = distinct_records(feed)
-    parsed = parse_payloads(records, columns=[])
-    per_partition = parsed.groupBy("kafka_partition").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(~is_json_object(F.col("payload"))).alias("undecodable"))
-    first_of_payload = (records
-                        .groupBy(F.sha2("payload", 256).alias("_payload"))
+    digests = (parse_payloads(feed.select(*FEED_COLUMNS), columns=[])
+               .select("kafka_partition", "kafka_offset", "record_time",
+                       F.sha2("payload", 256).alias("_digest"),
+                       is_json_object(F.col("payload")).alias("_decodable"))
+               .distinct())
+    per_partition = digests.groupBy("kafka_partition").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(~F.col("_decodable")).alias("undecodable"))
+    first_of_payload = (digests.groupBy("_digest")
                         .agg(F.min(F.struct("record_time", "kafka_partition", "kafka_offset"))
                              .alias("_first"))
                         .groupBy(F.col("_first.kafka_partition").alias("kafka_partition"))
