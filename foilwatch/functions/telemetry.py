@@ -92,6 +92,13 @@ def epoch_millis(c: Column | str) -> Column:
     return F.unix_millis(_col(c))
 
 
+def from_epoch_nanos(c: Column | str) -> Column:
+    """Epoch nanoseconds (number or integer text) as a timestamp, truncated
+    to microseconds."""
+    nanos = _col(c).cast("string").try_cast("decimal(38,0)")
+    return F.timestamp_micros(F.floor(nanos / F.lit(1000)).cast("bigint"))
+
+
 def file_stem(c: Column | str) -> Column:
     """File name without directory and without the '.csv' suffix."""
     return F.regexp_extract(_col(c), r"([^/]*?)(\.csv)?$", 1)

@@ -122,6 +122,12 @@ def late_rows(rows: DataFrame, delay_seconds: int = 1) -> DataFrame:
     return marked.withColumn("late", F.coalesce(window_end <= threshold, F.lit(False)))
 
 
+def drop_late(rows: DataFrame, delay_seconds: int = 1) -> DataFrame:
+    """The rows a watermark of ``delay_seconds`` would keep, with their
+    parsed ``event_time``; the batch counterpart of a streaming watermark."""
+    return late_rows(rows, delay_seconds).filter(~F.col("late")).drop("running_max", "late")
+
+
 def late_row_audit(rows: DataFrame, delay_seconds: int = 1) -> DataFrame:
     """Per boat and event-time second holding late rows: how many were late,
     how many rows the window had, and the worst lateness in milliseconds."""

@@ -153,6 +153,14 @@ def label(name: str) -> Column:
     return F.try_element_at(F.str_to_map(F.col("labels"), F.lit(","), F.lit("=")), F.lit(name))
 
 
+def select_metric(samples: DataFrame, name: str, **labels: str) -> DataFrame:
+    """Samples of one metric whose labels equal the given values."""
+    cond = F.col("metric") == name
+    for key, value in labels.items():
+        cond = cond & (label(key) == value)
+    return samples.filter(cond)
+
+
 def aggregate_series(aligned: DataFrame, by_label: str | None = None) -> DataFrame:
     """Sum and mean across all series with an aligned value, per metric and
     grid point (and per value of ``by_label`` when given)."""

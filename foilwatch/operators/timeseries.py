@@ -9,6 +9,7 @@ numeric field.
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -56,6 +57,35 @@ def store_points(points: DataFrame) -> DataFrame:
             .select(*POINT_COLUMNS))
 
 
+def read_points(spark, path: str) -> DataFrame:
+    """Stored points as written by the points stream, a repeated series and
+    time resolved so the write of the latest window wins."""
+    return store_points(spark.read.parquet(path))
+
+
+def select_series(points: DataFrame, measurement: str, fields: list[str] | None = None,
+                  **tags: str) -> DataFrame:
+    """Points of one measurement, optionally some fields, with equal tags."""
+    cond = F.col("measurement") == measurement
+    if fields:
+        cond = cond & F.col("field").isin(*fields)
+    for tag, value in tags.items():
+        cond = cond & (F.col(tag) == value)
+    return points.filter(cond)
+
+
+def relabel_series(points: DataFrame, template: str = "{field} {boat}") -> DataFrame:
+    """Replace the field name by a display label built from the series tags,
+    e.g. ``"{field} {boat}"``."""
+    pieces = []
+    for part in re.split(r"(\{\w+\})", template):
+        if re.fullmatch(r"\{\w+\}", part):
+            pieces.append(F.coalesce(F.col(part[1:-1]).cast("string"), F.lit("")))
+        elif part:
+            pieces.append(F.lit(part))
+    return points.withColumn("field", F.concat(*pieces))
+
+
 def downsample_last(points: DataFrame, every: str = "1 second") -> DataFrame:
     """Last value per series and aligned bucket, stamped with the bucket end;
     empty buckets give no row."""

@@ -157,6 +157,24 @@ def read_landed_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
+def merge_feeds(*feeds: DataFrame) -> DataFrame:
+    """Bag union of feeds with the same meaning, missing columns as NULL."""
+    merged = feeds[0]
+    for other in feeds[1:]:
+        merged = merged.unionByName(other, allowMissingColumns=True)
+    return merged
+
+
+def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None
+                      ) -> DataFrame:
+    """A table folder (for example a rollup sink) read as a stream from its
+    oldest file."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
+
+
 def encode_json(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One JSON object per row (NULL fields written as null), as the topic
     sinks expect."""
