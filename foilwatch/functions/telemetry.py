@@ -34,32 +34,44 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_decimal(c: Column | str) -> Column:
-    """Text holding a decimal number as a double; other text gives NULL."""
-    c = _col(c)
-    return F.when(c.rlike(DECIMAL_PATTERN), F.trim(c).try_cast("double"))
+def sql_text(pattern: str) -> str:
+    """A regular expression as the body of a SQL string literal."""
+    return pattern.replace("\\", "\\\\").replace("'", "\\'")
 
 
-def _utc_instant(text: Column) -> Column:
-    """Normalise accepted ISO text to an explicit-UTC form, then cast.
+def decimal_sql(expr: str) -> str:
+    """SQL: text holding a decimal number as a double, other text NULL."""
+    return (f"CASE WHEN {expr} RLIKE '{sql_text(DECIMAL_PATTERN)}' "
+            f"THEN try_cast(trim({expr}) AS DOUBLE) END")
 
-    Appending the zone makes the result independent of the session time zone.
-    """
-    body = F.regexp_replace(F.regexp_replace(text, "Z$", ""), " ", "T")
-    return F.date_trunc("millisecond", F.concat(body, F.lit("Z")).try_cast("timestamp"))
 
+def _instant_sql(expr: str) -> str:
+    # Normalised to an explicit UTC form, so the session time zone plays no part.
+    return (f"date_trunc('millisecond', try_cast(concat(regexp_replace(regexp_replace("
+            f"{expr}, 'Z$', ''), ' ', 'T'), 'Z') AS TIMESTAMP))")
 
-def parse_iso_time(c: Column | str) -> Column:
-    """ISO-8601 UTC text (T or space, optional Z) to a millisecond timestamp."""
-    c = _col(c)
-    return F.when(c.rlike(ISO_INSTANT_PATTERN), _utc_instant(c))
 
+def iso_time_sql(expr: str) -> str:
+    """SQL: ISO-8601 UTC text (T or space, optional Z) as a millisecond timestamp."""
+    return f"CASE WHEN {expr} RLIKE '{sql_text(ISO_INSTANT_PATTERN)}' THEN {_instant_sql(expr)} END"
 
-def parse_event_time(c: Column | str) -> Column:
-    """The timestamp text of a message as event time, NULL when it is not one
-    of the two wire forms."""
-    c = _col(c)
-    return F.when(c.rlike(EVENT_TIME_PATTERN), _utc_instant(c))
+
+def event_time_sql(expr: str) -> str:
+    """SQL: the timestamp text of a message as event time, NULL unless it is
+    one of the two wire forms."""
+    return f"CASE WHEN {expr} RLIKE '{sql_text(EVENT_TIME_PATTERN)}' THEN {_instant_sql(expr)} END"
+
+
+def parse_decimal(column: str) -> Column:
+    return F.expr(decimal_sql(f"`{column}`"))
+
+
+def parse_iso_time(column: str) -> Column:
+    return F.expr(iso_time_sql(f"`{column}`"))
+
+
+def parse_event_time(column: str) -> Column:
+    return F.expr(event_time_sql(f"`{column}`"))
 
 
 def foiling_flag(c: Column | str) -> Column:
@@ -87,11 +99,6 @@ def utc_date(c: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
 
 
-def epoch_millis(c: Column | str) -> Column:
-    """Milliseconds since the epoch of a timestamp."""
-    return F.unix_millis(_col(c))
-
-
 def from_epoch_nanos(c: Column | str) -> Column:
     """Epoch nanoseconds (number or integer text) as a timestamp, truncated
     to microseconds."""

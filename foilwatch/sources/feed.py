@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foilwatch.functions.telemetry import DECIMAL_PATTERN, ISO_INSTANT_PATTERN
+from foilwatch.functions.telemetry import decimal_sql, iso_time_sql
 from foilwatch.schema import FEED_COLUMNS, FEED_SCHEMA, TELEMETRY_COLUMNS, TELEMETRY_FIELDS
 
 TELEMETRY_TOPIC = "boat_data"
@@ -55,20 +55,12 @@ def is_json_object(payload: Column) -> Column:
             & F.rtrim(payload).endswith("}"))
 
 
-def _sql_text(pattern: str) -> str:
-    """A regular expression as a SQL string literal body."""
-    return pattern.replace("\\", "\\\\").replace("'", "\\'")
-
-
 def _typed_field_sql(name: str, kind: str) -> str:
     raw = f"msg.`{name}`"
     if kind == "double":
-        return (f"CASE WHEN {raw} RLIKE '{_sql_text(DECIMAL_PATTERN)}' "
-                f"THEN try_cast(trim({raw}) AS DOUBLE) END AS `{name}`")
+        return f"{decimal_sql(raw)} AS `{name}`"
     if kind == "timestamp":
-        instant = (f"date_trunc('millisecond', try_cast(concat(regexp_replace(regexp_replace("
-                   f"{raw}, 'Z$', ''), ' ', 'T'), 'Z') AS TIMESTAMP))")
-        return f"CASE WHEN {raw} RLIKE '{_sql_text(ISO_INSTANT_PATTERN)}' THEN {instant} END AS `{name}`"
+        return f"{iso_time_sql(raw)} AS `{name}`"
     return f"{raw} AS `{name}`"
 
 
@@ -120,16 +112,6 @@ def decode_feed(feed: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return decode_records(feed.select(*FEED_COLUMNS), columns).distinct()
 
 
-def arrival_order() -> list[Column]:
-    """Arrival order of decoded rows: arrival time, then broker position."""
-    return [F.col("arrival_time"), F.col("kafka_partition"), F.col("kafka_offset")]
-
-
-def arrival_key() -> Column:
-    """A single orderable value for arrival order, usable with ``max_by``."""
-    return F.struct(F.col("arrival_time"), F.col("kafka_partition"), F.col("kafka_offset"))
-
-
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str,
                       topic: str = TELEMETRY_TOPIC, **options: str) -> DataFrame:
     """The telemetry topic as a stream of landed records, from the earliest
@@ -173,10 +155,3 @@ def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trig
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
-
-
-def encode_json(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One JSON object per row (NULL fields written as null), as the topic
-    sinks expect."""
-    cols = columns or df.columns
-    return df.select(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("value"))
