@@ -67,10 +67,20 @@ def explode_to_grid(samples: DataFrame, grid: Grid, range_: timedelta) -> DataFr
             .drop("_k"))
 
 
+def within_grid(samples: DataFrame, grid: Grid, range_: timedelta) -> DataFrame:
+    """Only the samples some grid point can see: ts in (start - range, end].
+
+    The time filter reaches the Parquet scan, so evaluating a short span or a
+    single instant reads only the matching row groups.
+    """
+    return samples.filter((F.col("ts") > F.lit(grid.start - range_)) & (F.col("ts") <= F.lit(grid.end)))
+
+
 def align(samples: DataFrame, grid: Grid, lookback: timedelta = timedelta(minutes=5)) -> DataFrame:
     """Each series evaluated on the grid: the newest sample with ts in
     (t - lookback, t].  Points without one give no row; repeated samples
     count once."""
+    samples = within_grid(samples, grid, lookback)
     expanded = explode_to_grid(samples.select(*SERIES, "ts", "value"), grid, lookback)
     return (expanded.groupBy(*SERIES, "t")
             .agg(F.max_by("value", "ts").alias("value"))
@@ -117,7 +127,9 @@ def counter_rate(samples: DataFrame, grid: Grid, range_: timedelta = timedelta(m
     and towards the start never past the point where the counter would have
     been zero.
     """
-    s = with_previous(samples.filter(F.col("metric").isin(*counters)))
+    # Dropping samples no range can see leaves every used predecessor in
+    # place: a delta counts only when the previous sample is inside the range.
+    s = with_previous(within_grid(samples.filter(F.col("metric").isin(*counters)), grid, range_))
     delta = F.when(F.col("value") >= F.col("prev_value"), F.col("value") - F.col("prev_value")) \
         .otherwise(F.col("value"))
     s = s.withColumn("_delta", F.when(F.col("prev_ts").isNotNull(), delta))
