@@ -61,11 +61,6 @@ def _watermarked(rows: DataFrame, clock: str, delay_seconds: float) -> DataFrame
             .dropDuplicatesWithinWatermark(POSITION))
 
 
-def decoded_stream(records: DataFrame) -> DataFrame:
-    """Decoded telemetry of a stream of landed records."""
-    return decode_records(records)
-
-
 def _start(df: DataFrame, path: str, settings: StreamSettings, partition_by: list[str] | None = None,
            query_name: str | None = None) -> StreamingQuery:
     writer = (df.writeStream.outputMode("append").format("parquet")
@@ -146,9 +141,20 @@ def start_feed_landing(records: DataFrame, table_path: str, rejected_path: str,
     return landed, _start(rejected, rejected_path, side, None, None)
 
 
-def passthrough_stream(records: DataFrame) -> DataFrame:
-    """asset_id and timestamp of every decodable message, stateless."""
-    return decode_records(records).select("kafka_partition", "kafka_offset", "asset_id", "timestamp")
+def passthrough_stream(records: DataFrame, settings: StreamSettings) -> DataFrame:
+    """asset_id and timestamp of every decodable message, unchanged, one row
+    per record.  The only state is the copy detection, bounded by the
+    arrival watermark."""
+    delay = f"{int(settings.arrival_delay_seconds * 1000)} milliseconds"
+    unique = records.withWatermark("record_time", delay).dropDuplicatesWithinWatermark(POSITION)
+    return decode_records(unique, ["asset_id", "timestamp"]).select(
+        "kafka_partition", "kafka_offset", "asset_id", "timestamp")
+
+
+def start_passthrough(records: DataFrame, path: str, settings: StreamSettings) -> StreamingQuery:
+    """Land the passthrough stream as a table (the topic form is
+    :func:`start_topic_sink` with topic ``test``)."""
+    return _start(passthrough_stream(records, settings), path, settings)
 
 
 def start_topic_sink(df: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str,

@@ -120,3 +120,39 @@ def test_landing_keeps_each_record_once_and_rejects_aside(spark, sf01, chunks, s
     assert expected.exceptAll(landed.select(expected.columns)).count() == 0
     rejected = spark.read.parquet(os.path.join(scratch, "rejected"))
     assert rejected.count() == telemetry.rejected_feed(spark, sf01).count()
+
+
+def test_passthrough_stream_keeps_each_record_once(spark, sf01, chunks, scratch):
+    source = os.path.join(scratch, "pass_src")
+    _copy(chunks, source, CHUNKS)
+    settings = jobs.StreamSettings(os.path.join(scratch, "pass_ck"), trigger={"availableNow": True})
+    jobs.start_passthrough(_stream(spark, source), os.path.join(scratch, "pass_out"),
+                           settings).awaitTermination()
+    streamed = spark.read.parquet(os.path.join(scratch, "pass_out"))
+    batch = telemetry.feed_passthrough(spark, sf01)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_points_stream_matches_batch_points(spark, sf01, chunks, scratch):
+    from foilwatch.operators.timeseries import read_points
+    from foilwatch.plans import dashboards
+    from foilwatch.sources.feed import read_table_stream
+
+    source = os.path.join(scratch, "pts_src")
+    _copy(chunks, source, CHUNKS)
+    sinks = {}
+    for name, fn in [("nav", jobs.navigation_rollup_arrival_stream), ("race", jobs.race_rollup_stream)]:
+        sinks[name] = os.path.join(scratch, f"pts_{name}")
+        _run(spark, fn, source, sinks[name], os.path.join(scratch, f"pts_{name}_ck"))
+    rollups = {name: read_table_stream(spark, path, spark.read.parquet(path).schema).drop("event_date")
+               for name, path in sinks.items()}
+    store = os.path.join(scratch, "pts_store")
+    settings = jobs.StreamSettings(os.path.join(scratch, "pts_store_ck"), trigger={"availableNow": True})
+    jobs.start_points_store(jobs.points_stream(rollups["nav"], rollups["race"]), store,
+                            settings).awaitTermination()
+    streamed = read_points(spark, store)
+    batch = dashboards.rollup_points_store(spark, sf01)
+    keys = ["measurement", "boat", "race_number", "opponent", "field", "time"]
+    assert streamed.count() > 0
+    matched = _match(batch, streamed.select(keys), keys, "left_semi")
+    assert _rounded(streamed).exceptAll(_rounded(matched)).count() == 0
