@@ -89,3 +89,45 @@ def head_to_head(rollup: DataFrame) -> DataFrame:
         side("a", "latitude").alias("latitude_a"), side("a", "longitude").alias("longitude_a"),
         side("b", "latitude").alias("latitude_b"), side("b", "longitude").alias("longitude_b"))
     return out.withColumn("speed_gap", F.col("speed_a") - F.col("speed_b"))
+
+
+def leg_split_gaps(transitions: DataFrame) -> DataFrame:
+    """Per match, unordered pair of boats and leg: when each side first
+    reached the leg and the gap in seconds (later minus earlier side).
+
+    Pairs are formed by grouping on the unordered pair, as in
+    :func:`head_to_head`; a leg reached by only one side keeps that side.
+    """
+    a = F.least("boat", "opponent")
+    b = F.greatest("boat", "opponent")
+    keyed = transitions.select("race_number", a.alias("boat_a"), b.alias("boat_b"), "leg_number",
+                               "leg_label", "boat", "reached_at")
+    out = keyed.groupBy("race_number", "boat_a", "boat_b", "leg_number").agg(
+        F.max("leg_label").alias("leg_label"),
+        F.min(F.when(F.col("boat") == F.col("boat_a"), F.col("reached_at"))).alias("reached_a"),
+        F.min(F.when(F.col("boat") == F.col("boat_b"), F.col("reached_at"))).alias("reached_b"))
+    gap = (F.unix_micros("reached_b") - F.unix_micros("reached_a")) / F.lit(1e6)
+    return out.withColumn("gap_seconds", gap)
+
+
+# Band widths of the performance polar: knots of true wind speed, degrees of
+# true wind angle magnitude.
+POLAR_WIND_STEP = 2.0
+POLAR_ANGLE_STEP = 10.0
+
+
+def vmg_polar(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per boat, true-wind-speed band and true-wind-angle band: samples, best
+    and mean VMG, and the sketch median of VMG, over rows with both wind
+    values and VMG set."""
+    angle = F.abs(F.coalesce(F.col("TWAvalue"), F.col("TWA")))
+    banded = (rows.filter(F.col("true_wind_speed_value").isNotNull() & angle.isNotNull()
+                          & F.col("VMG").isNotNull())
+              .select("boat", "VMG",
+                      (F.floor(F.col("true_wind_speed_value") / POLAR_WIND_STEP) * POLAR_WIND_STEP)
+                      .alias("tws_band"),
+                      (F.floor(angle / POLAR_ANGLE_STEP) * POLAR_ANGLE_STEP).alias("twa_band")))
+    return banded.groupBy("boat", "tws_band", "twa_band").agg(
+        F.count(F.lit(1)).alias("samples"), F.max("VMG").alias("best_vmg"),
+        F.avg("VMG").alias("mean_vmg"),
+        F.percentile_approx("VMG", 0.5, accuracy).alias("median_vmg"))

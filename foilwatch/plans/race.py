@@ -6,10 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from foilwatch.operators import race as ops
-from foilwatch.operators.filters import race_rows
+from foilwatch.operators.filters import race_rows, valid_sensors
 from foilwatch.plans.telemetry import RACE_INPUT, decoded_feed
 from foilwatch.plans.telemetry import race_rollup as race_rollup_rows
 
+# Fields the polar reads (sensor checks included).
+POLAR_INPUT = ["boat", "speed_over_ground_value", "heading_value", "true_wind_speed_value",
+               "true_wind_direction_value", "TWA", "TWAvalue", "VMG"]
+
 
 def race_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per boat and match: time span, samples, distance sailed, furthest leg,
@@ -41,3 +45,15 @@ def wind_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 def head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per match and second, both boats side by side."""
     return ops.head_to_head(race_rollup_rows(spark, tables_dir))
+
+
+def leg_split_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per match and leg, when each boat reached it and the gap between them."""
+    return ops.leg_split_gaps(ops.leg_transitions(race_rollup_rows(spark, tables_dir)))
+
+
+def vmg_polar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per boat, wind-speed band and wind-angle band: the fleet's VMG polar
+    over rows passing the sensor checks."""
+    rows = valid_sensors(decoded_feed(spark, tables_dir, POLAR_INPUT))
+    return ops.vmg_polar(rows)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from foilwatch.plans.telemetry_sql import (FOILING_FLAG_SQL, LEG_ORDINAL_SQL, RACE_ROLLUP_SQL,
-                                           RACE_ROWS_SQL)
+from foilwatch.plans.telemetry_sql import (DECODED_FEED_SQL, FOILING_FLAG_SQL, LEG_ORDINAL_SQL,
+                                           RACE_ROLLUP_SQL, RACE_ROWS_SQL)
 
 LEG_LABEL_SQL = ("CASE leg_number WHEN -1 THEN 'Unknown' WHEN 0 THEN 'prestart' "
                  "WHEN 1 THEN 'Upwind 1' WHEN 2 THEN 'Downwind 1' WHEN 3 THEN 'Upwind 2' "
@@ -69,3 +69,14 @@ HEAD_TO_HEAD_SQL = (
     "max(longitude) FILTER (WHERE boat = greatest(boat, opponent)) AS longitude_b "
     f"FROM ({RACE_ROLLUP_SQL}) GROUP BY race_number, least(boat, opponent), "
     "greatest(boat, opponent), window_start)")
+
+# Leg reach times of both sides of each match and the gap between them.
+LEG_SPLIT_GAPS_SQL = (
+    "SELECT race_number, boat_a, boat_b, leg_number, leg_label, reached_a, reached_b, "
+    "(epoch_us(reached_b) - epoch_us(reached_a)) / 1e6 AS gap_seconds FROM ("
+    "SELECT race_number, least(boat, opponent) AS boat_a, greatest(boat, opponent) AS boat_b, "
+    "leg_number, max(leg_label) AS leg_label, "
+    "min(reached_at) FILTER (WHERE boat = least(boat, opponent)) AS reached_a, "
+    "min(reached_at) FILTER (WHERE boat = greatest(boat, opponent)) AS reached_b "
+    f"FROM ({LEG_TRANSITIONS_SQL}) GROUP BY race_number, least(boat, opponent), "
+    "greatest(boat, opponent), leg_number)")

@@ -68,3 +68,25 @@ def test_profile_median_approx_ranks(spark, sf01):
             continue
         for q, v in [(0.25, r.q25), (0.5, r.q50), (0.75, r.q75)]:
             assert _rank_ok(values, v, q), (r.source_file, r.column, q)
+
+
+def test_vmg_polar_against_brute_force(spark, sf01):
+    from foilwatch.operators.filters import valid_sensors
+    from foilwatch.plans import race
+
+    got = {(r.boat, r.tws_band, r.twa_band): r for r in race.vmg_polar(spark, sf01).collect()}
+    rows = valid_sensors(decoded_feed(spark, sf01)).select(
+        "boat", "true_wind_speed_value", "TWA", "TWAvalue", "VMG").collect()
+    cells: dict = {}
+    for r in rows:
+        angle = r.TWAvalue if r.TWAvalue is not None else r.TWA
+        if r.true_wind_speed_value is None or angle is None or r.VMG is None:
+            continue
+        key = (r.boat, math.floor(r.true_wind_speed_value / 2) * 2.0, math.floor(abs(angle) / 10) * 10.0)
+        cells.setdefault(key, []).append(r.VMG)
+    assert set(got) == set(cells)
+    for key, values in cells.items():
+        r = got[key]
+        assert r.samples == len(values) and r.best_vmg == max(values)
+        assert r.mean_vmg == pytest.approx(sum(values) / len(values))
+        assert _rank_ok(values, r.median_vmg, 0.5)
