@@ -27,7 +27,8 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
             fn = getattr(module, name)
             if (callable(fn) and getattr(fn, "__module__", "") == module.__name__
                     and not name.startswith("_")
-                    and fn.__code__.co_varnames[:2] == ("spark", "tables_dir")):
+                    and fn.__code__.co_varnames[:2] == ("spark", "tables_dir")
+                    and fn.__code__.co_argcount - len(fn.__defaults__ or ()) == 2):
                 found[name] = fn
     return dict(sorted(found.items()))
 

@@ -15,6 +15,7 @@ from foilwatch.operators.rollups import (arrival_ordering, navigation_rollup,
                                          race_rollup as race_rollup_op)
 from foilwatch.sources.feed import decode_feed as decode_landed_feed
 from foilwatch.sources.feed import distinct_records, rejected_records
+from foilwatch.sources.sinks import write_table
 from foilwatch.sources.tables import read_table
 
 
@@ -103,3 +104,11 @@ def decoded_feed_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Side output of the landing job: distinct records that do not decode."""
     return rejected_records(distinct_records(read_table(spark, tables_dir, "boat_feed")))
+
+
+def write_landing(spark: SparkSession, tables_dir: str, table_path: str, rejected_path: str) -> None:
+    """Batch landing: decoded rows as a table partitioned by UTC arrival date
+    and undecodable records as a side table (the streaming form is
+    :func:`foilwatch.streaming.jobs.start_feed_landing`)."""
+    write_table(decoded_feed_landing(spark, tables_dir), table_path, ["event_date"])
+    write_table(rejected_feed(spark, tables_dir), rejected_path)

@@ -11,6 +11,7 @@ from foilwatch.operators.filters import race_rows
 from foilwatch.operators.rollups import navigation_rollup, race_rollup, sample_time_ordering
 from foilwatch.sources.sinks import write_table
 from foilwatch.sources.tables import read_table
+from foilwatch.sources.tracks import list_track_files, read_tracks
 
 # Text form of the sample time in the track files.
 TRACK_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$"
@@ -79,10 +80,14 @@ def profile_boolean_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_outputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The eight profile tables of the track folder."""
-    rows = track_rows(spark, tables_dir)
-    raw = read_table(spark, tables_dir, "track_rows")
+    return _outputs(spark, read_table(spark, tables_dir, "track_rows"),
+                    read_table(spark, tables_dir, "track_files"))
+
+
+def _outputs(spark: SparkSession, raw: DataFrame, files: DataFrame) -> dict[str, DataFrame]:
+    rows = ops.file_rows(raw, files)
     return {
-        "row_counts": ops.row_counts(raw, read_table(spark, tables_dir, "track_files")),
+        "row_counts": ops.row_counts(raw, files),
         "leg_distribution": ops.leg_distribution(rows),
         "column_types": ops.column_types(spark, raw),
         "numeric_stats": ops.numeric_stats(rows),
@@ -111,6 +116,18 @@ def track_dataset_profile(spark: SparkSession, tables_dir: str,
         (F.col("kept_rows") > 0).alias("profiled"))
 
 
+def profile_track_folder(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
+    """Profile a folder of track CSV files directly: the eight profile tables
+    are written under ``output_dir`` and one row per listed '.csv' file
+    reports its row counts and whether it was profiled.  Unreadable values
+    become NULL rather than failing the file."""
+    outputs = _outputs(spark, read_tracks(spark, folder), list_track_files(spark, folder))
+    for name, df in outputs.items():
+        write_table(df, f"{output_dir.rstrip('/')}/{name}")
+    return outputs["row_counts"].select(
+        "source_file", "original_rows", "kept_rows", (F.col("kept_rows") > 0).alias("profiled"))
+
+
 def track_clock_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per track file: rows whose nanosecond tstamp or timestamp text
     disagree with the typed time, and rows without time."""

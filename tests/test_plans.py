@@ -24,8 +24,10 @@ def _jobs():
         plan = importlib.import_module(f"foilwatch.plans.{module}")
         for name in dir(plan):
             fn = getattr(plan, name)
-            if callable(fn) and getattr(fn, "__module__", "") == plan.__name__ \
-                    and not name.startswith("_") and fn.__code__.co_varnames[:2] == ("spark", "tables_dir"):
+            if (callable(fn) and getattr(fn, "__module__", "") == plan.__name__
+                    and not name.startswith("_")
+                    and fn.__code__.co_varnames[:2] == ("spark", "tables_dir")
+                    and fn.__code__.co_argcount - len(fn.__defaults__ or ()) == 2):
                 out.append((module, name))
     return out
 

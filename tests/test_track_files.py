@@ -58,3 +58,25 @@ def test_text_read_keeps_every_value_as_text(spark, folder):
 def test_listing_has_every_file(spark, folder):
     names = {os.path.basename(r.path) for r in list_track_files(spark, folder).collect()}
     assert "notes.txt" in names and "spare.csv" in names
+
+
+def test_folder_profile_writes_the_tables(spark, folder, scratch):
+    from foilwatch.plans.tracks import profile_track_folder
+
+    out = os.path.join(scratch, "folder_profile")
+    files = {os.path.basename(r.source_file): r for r in profile_track_folder(spark, folder, out).collect()}
+    assert "notes.txt" not in files and files["spare.csv"].original_rows == 0
+    assert not files["spare.csv"].profiled
+    assert any(r.profiled for r in files.values())
+    for name in ("row_counts", "leg_distribution", "column_types", "numeric_stats", "quartiles",
+                 "string_stats", "top_values", "boolean_counts"):
+        assert spark.read.parquet(os.path.join(out, name)).count() > 0
+
+
+def test_batch_landing_writes_partitioned_tables(spark, sf001, scratch):
+    from foilwatch.plans import telemetry
+
+    table, rejected = os.path.join(scratch, "landed_batch"), os.path.join(scratch, "rejected_batch")
+    telemetry.write_landing(spark, sf001, table, rejected)
+    assert any(name.startswith("event_date=") for name in os.listdir(table))
+    assert spark.read.parquet(table).count() == telemetry.decode_feed(spark, sf001).count()
