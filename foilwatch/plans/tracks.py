@@ -3,6 +3,8 @@ of the per-second rollups for days the stream never saw."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,24 +82,37 @@ def profile_boolean_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_outputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The eight profile tables of the track folder."""
-    return _outputs(spark, read_table(spark, tables_dir, "track_rows"),
-                    read_table(spark, tables_dir, "track_files"))
+    return {name: build() for name, build in _builders(
+        spark, read_table(spark, tables_dir, "track_rows"),
+        read_table(spark, tables_dir, "track_files")).items()}
 
 
-def _outputs(spark: SparkSession, raw: DataFrame, files: DataFrame) -> dict[str, DataFrame]:
+def _builders(spark: SparkSession, raw: DataFrame, files: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each profile table; building some runs small sizing jobs,
+    so tables are built only when wanted."""
     rows = ops.file_rows(raw, files)
     return {
-        "row_counts": ops.row_counts(raw, files),
-        "leg_distribution": ops.leg_distribution(rows),
-        "column_types": ops.column_types(spark, raw),
-        "numeric_stats": ops.numeric_stats(rows),
-        "quartiles": ops.quartiles(rows),
-        "string_stats": ops.string_stats(rows),
-        "top_values": ops.top_values(rows, 5),
-        "boolean_counts": ops.boolean_counts(rows),
+        "row_counts": lambda: ops.row_counts(raw, files),
+        "leg_distribution": lambda: ops.leg_distribution(rows),
+        "column_types": lambda: ops.column_types(spark, raw),
+        "numeric_stats": lambda: ops.numeric_stats(rows),
+        "quartiles": lambda: ops.quartiles(rows),
+        "string_stats": lambda: ops.string_stats(rows),
+        "top_values": lambda: ops.top_values(rows, 5),
+        "boolean_counts": lambda: ops.boolean_counts(rows),
     }
 
 
+def _profiled(spark: SparkSession, raw: DataFrame, files: DataFrame,
+              output_dir: str | None) -> DataFrame:
+    builders = _builders(spark, raw, files)
+    if output_dir is not None:
+        for name, build in builders.items():
+            write_table(build(), f"{output_dir.rstrip('/')}/{name}")
+    return builders["row_counts"]().select(
+        "source_file", "original_rows", "kept_rows", (F.col("kept_rows") > 0).alias("profiled"))
+
+
 def track_dataset_profile(spark: SparkSession, tables_dir: str,
                           output_dir: str | None = None) -> DataFrame:
     """Profile the whole track folder; one row per file with its row counts
@@ -107,13 +122,8 @@ def track_dataset_profile(spark: SparkSession, tables_dir: str,
     Parquet table each.  A file whose rows cannot be read contributes no rows
     and is reported as not profiled; it does not stop the others.
     """
-    outputs = profile_outputs(spark, tables_dir)
-    if output_dir is not None:
-        for name, df in outputs.items():
-            write_table(df, f"{output_dir.rstrip('/')}/{name}")
-    return outputs["row_counts"].select(
-        "source_file", "original_rows", "kept_rows",
-        (F.col("kept_rows") > 0).alias("profiled"))
+    return _profiled(spark, read_table(spark, tables_dir, "track_rows"),
+                     read_table(spark, tables_dir, "track_files"), output_dir)
 
 
 def profile_track_folder(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
@@ -121,11 +131,7 @@ def profile_track_folder(spark: SparkSession, folder: str, output_dir: str) -> D
     are written under ``output_dir`` and one row per listed '.csv' file
     reports its row counts and whether it was profiled.  Unreadable values
     become NULL rather than failing the file."""
-    outputs = _outputs(spark, read_tracks(spark, folder), list_track_files(spark, folder))
-    for name, df in outputs.items():
-        write_table(df, f"{output_dir.rstrip('/')}/{name}")
-    return outputs["row_counts"].select(
-        "source_file", "original_rows", "kept_rows", (F.col("kept_rows") > 0).alias("profiled"))
+    return _profiled(spark, read_tracks(spark, folder), list_track_files(spark, folder), output_dir)
 
 
 def track_clock_check(spark: SparkSession, tables_dir: str) -> DataFrame:
