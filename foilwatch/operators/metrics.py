@@ -17,7 +17,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foilwatch.functions.labels import band
 
 SERIES = ["metric", "labels"]
 
@@ -183,75 +182,96 @@ def aggregate_series(aligned: DataFrame, by_label: str | None = None) -> DataFra
         F.avg("value").alias("mean"))
 
 
-# Health signal bands, lowest step first: (name, lower bound).
-IDLE_BANDS = [("red", None), ("yellow", 10.0), ("green", 20.0)]
-WORKER_CPU_BANDS = [("green", None), ("yellow", 0.7), ("red", 0.9)]
-STORE_CPU_BANDS = [("green", None), ("yellow", 80.0), ("red", 90.0)]
-HOST_WORKER_CPU_BANDS = [("green", None), ("red", 0.8)]
-SYSTEM_CPU_BANDS = [("green", None), ("red", 80.0)]
-
-
-def _signal(df: DataFrame, name: str, value: Column, bands=None, labels: Column | None = None
-            ) -> DataFrame:
-    lab = labels if labels is not None else F.col("labels")
-    b = band(value, bands) if bands else F.lit(None).cast("string")
-    return df.select(F.lit(name).alias("signal"), lab.alias("labels"), "t",
-                     value.alias("value"), b.alias("band"))
-
-
-def banded_signals(aligned: DataFrame) -> list[DataFrame]:
-    """The health signals that carry colour bands, per series and grid point."""
-    m = F.col("metric")
-    v = F.col("value")
-    idle = aligned.filter(m == "kafka_network_processor_avg_idle_percent")
-    worker = aligned.filter(m == "flink_taskmanager_Status_JVM_CPU_Load")
-    store = aligned.filter(m == "cpu_usage_idle")
-    system = aligned.filter((m == "cpu_usage_system") & (label("cpu") == "cpu-total"))
-    return [
-        _signal(idle, "idle", v * 100, IDLE_BANDS),
-        _signal(worker, "worker_cpu", v, WORKER_CPU_BANDS),
-        _signal(store, "store_cpu", F.lit(100.0) - v, STORE_CPU_BANDS),
-        _signal(worker.filter(label("host").isNotNull()), "host_worker_cpu", v,
-                HOST_WORKER_CPU_BANDS),
-        _signal(system, "system_cpu", v, SYSTEM_CPU_BANDS),
-    ]
+# Health signals: (name, source, condition, value, labels, combine).  Source is
+# the aligned value or the counter rate at a grid point; combine is "one" for
+# a per-series signal, "sum" or "avg" for signals combined across series under
+# the given labels.  Conditions and values are SQL over (metric, labels, value).
+def _label_sql(name: str) -> str:
+    return f"try_element_at(str_to_map(labels, ',', '='), '{name}')"
+
+
+HEALTH_SIGNALS = [
+    ("idle", "aligned", "metric = 'kafka_network_processor_avg_idle_percent'", "100 * value",
+     "labels", "one"),
+    ("messages_in", "aligned", "metric = 'kafka_messages_in_per_sec'", "value", "labels", "one"),
+    ("worker_cpu", "aligned", "metric = 'flink_taskmanager_Status_JVM_CPU_Load'", "value",
+     "labels", "one"),
+    ("records_in", "aligned", "metric = 'flink_taskmanager_job_task_operator_numRecordsIn'",
+     "value", "labels", "one"),
+    ("store_write_rate", "rate",
+     f"metric = 'internal_write_metrics_written' AND {_label_sql('output')} = 'influxdb_v2'",
+     "value", "labels", "one"),
+    ("store_write_seconds", "rate",
+     f"metric = 'internal_write_write_time_ns' AND {_label_sql('output')} = 'influxdb_v2'",
+     "value / 1e9", "labels", "one"),
+    ("store_cpu", "aligned", "metric = 'cpu_usage_idle'", "100 - value", "labels", "one"),
+    ("head_series", "aligned", "metric = 'prometheus_tsdb_head_series'", "value", "labels", "one"),
+    ("messages_in_total", "aligned", "metric = 'kafka_messages_in_per_sec'", "value", "''", "sum"),
+    ("queue_time", "aligned", "metric = 'kafka_request_queue_time_ms'", "value",
+     f"coalesce(concat('job=', {_label_sql('job')}), '')", "sum"),
+    ("produce_latency", "aligned", "metric = 'kafka_produce_request_latency_ms'", "value", "''",
+     "avg"),
+    ("host_worker_cpu", "aligned",
+     f"metric = 'flink_taskmanager_Status_JVM_CPU_Load' AND {_label_sql('host')} IS NOT NULL",
+     "value", "labels", "one"),
+    ("system_cpu", "aligned",
+     f"metric = 'cpu_usage_system' AND {_label_sql('cpu')} = 'cpu-total'", "value", "labels",
+     "one"),
+]
+
+# Colour bands of the banded signals, lowest step first: (name, lower bound).
+SIGNAL_BANDS = {
+    "idle": [("red", None), ("yellow", 10.0), ("green", 20.0)],
+    "worker_cpu": [("green", None), ("yellow", 0.7), ("red", 0.9)],
+    "store_cpu": [("green", None), ("yellow", 80.0), ("red", 90.0)],
+    "host_worker_cpu": [("green", None), ("red", 0.8)],
+    "system_cpu": [("green", None), ("red", 80.0)],
+}
+
+
+def _band_sql() -> str:
+    cases = []
+    for name, steps in SIGNAL_BANDS.items():
+        branch = " ".join(f"WHEN value >= {bound} THEN '{step}'"
+                          for step, bound in reversed(steps) if bound is not None)
+        lowest = steps[0][0]
+        cases.append(f"WHEN signal = '{name}' THEN CASE {branch} ELSE '{lowest}' END")
+    return f"CASE WHEN value IS NULL THEN NULL {' '.join(cases)} END"
+
+
+def signal_values(aligned: DataFrame, rates: DataFrame | None, names: list[str] | None = None
+                  ) -> DataFrame:
+    """The health signals at each grid point of the inputs: signal, labels,
+    t, value and band (NULL for unbanded signals).
+
+    One pass: aligned values and counter rates are stacked, each row is
+    expanded into the signals it feeds, and one aggregate combines the
+    signals summed or averaged across series.
+    """
+    chosen = [d for d in HEALTH_SIGNALS if names is None or d[0] in names]
+    inputs = aligned.select("metric", "labels", "t", "value", F.lit("aligned").alias("source"))
+    if rates is not None and any(d[1] == "rate" for d in chosen):
+        inputs = inputs.unionByName(rates.select("metric", "labels", "t", F.col("rate").alias("value"),
+                                                 F.lit("rate").alias("source")))
+    entries = ", ".join(
+        f"CASE WHEN source = '{src}' AND {cond} THEN named_struct('signal', '{name}', "
+        f"'labels', {labels}, 'value', CAST({value} AS DOUBLE), 'combine', '{combine}') END"
+        for name, src, cond, value, labels, combine in chosen)
+    expanded = inputs.selectExpr("t", f"inline(filter(array({entries}), e -> e IS NOT NULL))")
+    combined = expanded.groupBy("signal", "labels", "t").agg(
+        F.sum("value").alias("_sum"), F.avg("value").alias("_avg"), F.max("combine").alias("_how"))
+    value = F.when(F.col("_how") == "avg", F.col("_avg")).otherwise(F.col("_sum"))
+    return (combined.select("signal", "labels", "t", value.alias("value"))
+            .withColumn("band", F.expr(_band_sql())))
 
 
 def health_signals(aligned: DataFrame, rates: DataFrame) -> DataFrame:
     """The thirteen health signals at each grid point of the inputs, with
     their value and colour band (NULL for unbanded signals)."""
-    m = F.col("metric")
-    v = F.col("value")
-    out = banded_signals(aligned)
-    out.append(_signal(aligned.filter(m == "kafka_messages_in_per_sec"), "messages_in", v))
-    out.append(_signal(aligned.filter(m == "flink_taskmanager_job_task_operator_numRecordsIn"),
-                       "records_in", v))
-    influx = label("output") == "influxdb_v2"
-    r = F.col("rate")
-    out.append(_signal(rates.filter((m == "internal_write_metrics_written") & influx),
-                       "store_write_rate", r))
-    out.append(_signal(rates.filter((m == "internal_write_write_time_ns") & influx),
-                       "store_write_seconds", r / 1e9))
-    out.append(_signal(aligned.filter(m == "prometheus_tsdb_head_series"), "head_series", v))
-    total = aligned.filter(m == "kafka_messages_in_per_sec").groupBy("t").agg(F.sum("value").alias("value"))
-    out.append(_signal(total, "messages_in_total", v, labels=F.lit("")))
-    queue = (aligned.filter(m == "kafka_request_queue_time_ms")
-             .groupBy(label("job").alias("job"), "t").agg(F.sum("value").alias("value")))
-    out.append(_signal(queue, "queue_time", v,
-                       labels=F.when(F.col("job").isNull(), F.lit(""))
-                       .otherwise(F.concat(F.lit("job="), F.col("job")))))
-    latency = (aligned.filter(m == "kafka_produce_request_latency_ms")
-               .groupBy("t").agg(F.avg("value").alias("value")))
-    out.append(_signal(latency, "produce_latency", v, labels=F.lit("")))
-    result = out[0]
-    for df in out[1:]:
-        result = result.unionByName(df)
-    return result
+    return signal_values(aligned, rates)
 
 
 def health_alerts(aligned: DataFrame) -> DataFrame:
     """Every grid point at which a banded signal was not green."""
-    result = None
-    for df in banded_signals(aligned):
-        result = df if result is None else result.unionByName(df)
-    return result.filter(F.col("band") != "green").select("signal", "labels", "t", "value", "band")
+    return (signal_values(aligned, None, list(SIGNAL_BANDS))
+            .filter(F.col("band") != "green").select("signal", "labels", "t", "value", "band"))

@@ -59,3 +59,14 @@ def test_track_scans_prune_columns(spark, sf001):
     scan = [line for line in plan.splitlines() if "ReadSchema" in line and "track_rows" in line]
     assert scan and all("VMC" not in line for line in scan)
     assert all("ReadSchema: struct<source_file:string,leg:string>" in line for line in scan)
+
+
+def test_health_signals_read_the_samples_at_most_twice(spark, sf001):
+    from foilwatch.plans import metrics
+
+    signals = metrics.health_signals(spark, sf001)
+    signals.collect()
+    assert _plan(signals).count("FileScan") <= 2
+    alerts = metrics.health_alerts(spark, sf001)
+    alerts.collect()
+    assert _plan(alerts).count("FileScan") == 1
