@@ -15,7 +15,8 @@ PLAN_MODULES = ["telemetry", "race", "feed_quality", "tracks", "metrics", "dashb
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan; after execution only its final form."""
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def _jobs():
