@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from foilwatch.functions.telemetry import parse_event_time
 from foilwatch.operators.filters import (DIRECTION_RANGE, SPEED_RANGE, has_boat, in_range,
                                          valid_position_condition)
-from foilwatch.operators.ordered import exact_percentiles, running_max_before
+from foilwatch.operators.ordered import percentiles_of_counts, running_max_before
 from foilwatch.schema import FEED_COLUMNS
 from foilwatch.sources.feed import is_json_object, parse_payloads
 
@@ -89,16 +89,20 @@ def speed_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def arrival_delay_profile(rows: DataFrame) -> DataFrame:
     """Per boat, the exact distribution of arrival delay in whole milliseconds
-    (arrival truncated to the millisecond minus the sample time)."""
-    delays = (rows.filter(F.col("time").isNotNull())
-              .select("boat", (F.unix_millis("arrival_time") - F.unix_millis("time"))
-                      .alias("delay_ms")))
-    counts = delays.groupBy("boat").agg(
-        F.count(F.lit(1)).alias("rows"), F.max("delay_ms").alias("max_ms"),
-        F.count_if(F.col("delay_ms") > 1000).alias("over_1s"))
-    pct = exact_percentiles(delays.withColumn("delay_ms", F.col("delay_ms").cast("double")),
-                            ["boat"], "delay_ms",
-                            {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99})
+    (arrival truncated to the millisecond minus the sample time).
+
+    Delays are counted per (boat, delay) once; the row counts, the maximum,
+    the count over one second and the exact percentiles all come from that
+    one table.
+    """
+    delay = (F.unix_millis("arrival_time") - F.unix_millis("time")).cast("double")
+    counted = (rows.filter(F.col("time").isNotNull())
+               .groupBy("boat", delay.alias("delay_ms")).agg(F.count(F.lit(1)).alias("_c")))
+    counts = counted.groupBy("boat").agg(
+        F.sum("_c").alias("rows"), F.max("delay_ms").cast("bigint").alias("max_ms"),
+        F.coalesce(F.sum(F.when(F.col("delay_ms") > 1000, F.col("_c"))), F.lit(0)).alias("over_1s"))
+    pct = percentiles_of_counts(counted, ["boat"], "delay_ms",
+                                {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99})
     joined = counts.alias("c").join(pct.alias("p"), F.col("c.boat").eqNullSafe(F.col("p.boat")))
     return joined.select("c.boat", "c.rows", "p.p50_ms", "p.p95_ms", "p.p99_ms", "c.max_ms",
                          "c.over_1s")
