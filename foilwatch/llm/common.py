@@ -8,18 +8,24 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """`df` written once to the shared checkpoint folder and read from there, so that lost
-    executors cost no recomputation. A session without such a folder gets a temporary one, which
-    suits a local master only."""
-    context = df.sparkSession.sparkContext
+def shared_folder(spark: SparkSession) -> str:
+    """Where the session keeps checkpoints, which all its machines can reach. A session without such a
+    folder gets a temporary one, which suits a local master only."""
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = context.getConf().get("spark.checkpoint.dir")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` written once to the shared folder and read from there, so that lost executors cost no
+    recomputation."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 

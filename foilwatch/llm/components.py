@@ -47,4 +47,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _with_least(links: DataFrame) -> DataFrame:
-    return links.join(links.groupBy("a").agg(F.min("b").alias("least")), "a")
+    # The node comes out of an aggregate function: Spark then shuffles both sides for the join, and can
+    # split the links of a node that has very many.
+    least = links.groupBy("a").agg(F.max("a").alias("node"), F.min("b").alias("least")).select("node", "least")
+    return links.join(least, F.col("a") == F.col("node")).drop("node")

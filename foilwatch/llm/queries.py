@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foilwatch.llm import language_id, line_dedup, ngram_join, rank_files, sharding, token_lengths, vector_dedup
+from foilwatch.llm import (
+    byte_bpe,
+    decontaminate,
+    interpolated_lm,
+    language_id,
+    licenses,
+    line_dedup,
+    ngram_join,
+    rank_files,
+    sharding,
+    token_lengths,
+    vector_dedup,
+)
 
 #: Languages that the corpus is made for.
 LANGUAGES = ["de", "en", "es", "fr"]
@@ -31,6 +43,41 @@ def boilerplate_free_documents(spark: SparkSession, tables_dir: str) -> DataFram
     return cleaned.select("doc_id", "source", "lines_dropped", "text")
 
 
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where documents hold the notice of a known license, and how much of it."""
+    found = licenses.licenses_in(F.col("text"), licenses.NOTICES)
+    return _table(spark, tables_dir, "documents").select("doc_id", F.inline(found))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's token ids, and digests of them and of the text that they decode to."""
+    path = rank_file()
+    ids = byte_bpe.tokenized(_table(spark, tables_dir, "documents"), path)
+    return ids.select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decoded(F.col("token_ids"), path), 256).alias("decoded_sha256"),
+        "token_ids",
+    )
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's probability under a language model that four fifths of the documents teach."""
+    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5
+    scores = interpolated_lm.scored(_table(spark, tables_dir, "documents"), train=fold != 1)
+    return scores.select(
+        "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark items that documents hold, with the place and the number of changed words."""
+    leaks = decontaminate.leaks_in(F.col("text"), _table(spark, tables_dir, "benchmark"))
+    found = _table(spark, tables_dir, "documents").select("doc_id", F.inline(leaks))
+    return found.withColumnRenamed("item", "item_id")
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's class of equal texts, links to similar ones, and group."""
     return ngram_join.duplicate_groups(_table(spark, tables_dir, "documents"))
