@@ -21,8 +21,8 @@ from foilwatch.llm.common import checkpointed, runs
 
 #: Ends each text and stands before its first word.
 END = np.uint64(0x9E3779B97F4A7C15)
-#: Tokens after which a chunk is full.
-CHUNK = 4_000_000
+#: Tokens after which a chunk is full, and tokens that are scored at once.
+CHUNK, SLICE = 3_000_000, 1 << 18
 #: Of a chunk's training texts, every so many-th is held out when the weights are learnt.
 HELD_OUT = 4
 #: Steps in an octave to which ratios of estimates are rounded when the weights are learnt.
@@ -212,21 +212,25 @@ def learn_weights(events: pd.DataFrame, rounds: int = 60) -> np.ndarray:
 def _scores(tokens: int, types: int, weights: np.ndarray):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, words, pairs in _answered(batches):
-            word, context = words[chunk.now].astype(float), words[chunk.before].astype(float)
-            share = weights[_level(context)]
-            # Where the context is new, the bigram estimate is nothing and its weight goes to the others.
-            known = np.where(context > 0, 1.0, 1 - share[:, 0])
-            chance = share[:, 0] * pairs[chunk.pair] / np.maximum(context, 1) + share[:, 1] * word / max(tokens, 1)
-            chance += share[:, 2] / (types + 1) + share[:, 3] * (word == 0)
+            base, own = np.empty(len(chunk.now)), np.empty(len(chunk.now))
+            for first in range(0, len(base), SLICE):
+                part = slice(first, first + SLICE)
+                word, context = words[chunk.now[part]].astype(float), words[chunk.before[part]].astype(float)
+                share = weights[_level(context)]
+                # Where the context is new, the bigram estimate is nothing and its weight goes to the others.
+                known = np.where(context > 0, 1.0, 1 - share[:, 0])
+                chance = share[:, 0] * pairs[chunk.pair[part]] / np.maximum(context, 1)
+                chance += share[:, 1] * word / max(tokens, 1) + share[:, 2] / (types + 1) + share[:, 3] * (word == 0)
+                own[part] = np.log10(chance / known)
+                base[part] = np.log10((word + 0.5) / (tokens + 0.5 * (types + 1)))
             firsts = np.cumsum(chunk.lengths) - chunk.lengths
-            base = np.log10((word + 0.5) / (tokens + 0.5 * (types + 1)))
             yield pa.RecordBatch.from_pydict({
                 "id": pa.array(chunk.ids, pa.string()),
                 "train": chunk.train,
                 "n_tokens": chunk.lengths,
-                "n_known": np.add.reduceat((word > 0).astype(np.int64), firsts),
+                "n_known": np.add.reduceat((words > 0)[chunk.now].astype(np.int64), firsts),
                 "base_score": np.add.reduceat(base, firsts),
-                "score": np.add.reduceat(np.log10(chance / known), firsts),
+                "score": np.add.reduceat(own, firsts),
             })
 
     return score
