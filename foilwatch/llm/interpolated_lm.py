@@ -23,7 +23,7 @@ from foilwatch.llm.common import checkpointed, runs
 END = np.uint64(0x9E3779B97F4A7C15)
 #: Tokens after which a chunk is full, and tokens that are scored at once.
 CHUNK, SLICE = 3_000_000, 1 << 18
-#: Of a chunk's training texts, every so many-th is held out when the weights are learnt.
+#: The weights are learnt on every so many-th text of one in so many chunks.
 HELD_OUT = 4
 #: Steps in an octave to which ratios of estimates are rounded when the weights are learnt.
 FINE = 4
@@ -236,6 +236,10 @@ def _scores(tokens: int, types: int, weights: np.ndarray):
     return score
 
 
+def _by_chunk(answered: DataFrame) -> DataFrame:
+    return answered.repartition("chunk").sortWithinPartitions("chunk", "kind", "bucket")
+
+
 def scored(documents: DataFrame, train: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Learns a bigram model from the documents for which `train` holds and scores all documents.
 
@@ -259,16 +263,18 @@ def scored(documents: DataFrame, train: Column, id_column: str = "doc_id", text_
         .sortWithinPartitions("kind", "bucket")
         .mapInArrow(_answers, "chunk long, kind int, bucket int, totals binary, tokens long, types long")
     )
-    tokens, types = (x or 0 for x in answers.where("kind = 1").agg(F.sum("tokens"), F.sum("types")).first())
-    answered = (
-        chunks.withColumns({"kind": F.lit(0), "bucket": F.lit(0)})
-        .unionByName(answers.drop("tokens", "types"), allowMissingColumns=True)
-        .repartition("chunk")
-        .sortWithinPartitions("chunk", "kind", "bucket")
+    sums = answers.where("kind = 1").agg(F.sum("tokens"), F.sum("types"), F.min("chunk")).first()
+    tokens, types, some_chunk = (x or 0 for x in sums)
+    answered = chunks.withColumns({"kind": F.lit(0), "bucket": F.lit(0)}).unionByName(
+        answers.drop("tokens", "types"), allowMissingColumns=True
+    )
+    fold = F.pmod(F.xxhash64("chunk"), F.lit(HELD_OUT))
+    held_out = answered.where(fold == F.pmod(F.xxhash64(F.lit(some_chunk).cast("long")), F.lit(HELD_OUT)))
+    events = _by_chunk(held_out).mapInArrow(
+        _held_out_events(tokens, types), "level int, bigram int, uniform int, seen long"
     )
-    events = answered.mapInArrow(_held_out_events(tokens, types), "level int, bigram int, uniform int, seen long")
     weights = learn_weights(events.groupBy("level", "bigram", "uniform").agg(F.sum("seen").alias("seen")).toPandas())
-    result = answered.mapInArrow(
+    result = _by_chunk(answered).mapInArrow(
         _scores(tokens, types, weights), "id string, train boolean, n_tokens long, n_known long, base_score double, score double"
     )
     return result.select(
