@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from foilwatch.llm.rank_files import SPLIT_PATTERN, read_ranks
 
 #: White space as Unicode has it, which is what the vocabularies' split pattern means by \s.
 _BLANK = r"\t-\r \x85\xa0  -     　"
 #: Parts of texts whose tokens a Python worker remembers, and their greatest length.
-REMEMBERED, SHORT = 400_000, 40
+REMEMBERED, SHORT = 200_000, 40
+#: Rows that are encoded or decoded at once.
+TOGETHER = 256
 
 
 class ByteBpe(dict):
@@ -126,32 +127,40 @@ def _parts() -> regex.Pattern:
     return regex.compile(SPLIT_PATTERN.replace(r"[^\s", rf"[^{_BLANK}").replace(r"\s", f"[{_BLANK}]").replace(r"\S", f"[^{_BLANK}]"))
 
 
-def encoded(text: Column, rank_file: str) -> Column:
-    """A text's token ids as packed little-endian unsigned 32-bit integers, without special tokens.
-    A null text has none."""
+def _mapped(rows: DataFrame, worker: Callable[[], Callable[[object], bytes]], given: str, made: str) -> DataFrame:
+    """`rows` with the binary column `made` in place of `given`. A few rows at a time are turned, so
+    that memory holds no more than these and a batch of the input."""
+    schema = rows.drop(given, made).schema.add(made, "binary")
+    others = schema.names[:-1]
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens, split = tokenizer(rank_file), _parts()
-        for texts in batches:
-            yield pd.Series([b"".join(map(tokens.__getitem__, split.findall(text or ""))) for text in texts], dtype=object)
+    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        function = worker()
+        for batch in batches:
+            for first in range(0, batch.num_rows, TOGETHER):
+                part = batch.slice(first, TOGETHER)
+                values = pa.array([function(x.as_py()) for x in part[given]], pa.binary())
+                yield pa.RecordBatch.from_arrays([*(part[x] for x in others), values], schema.names)
 
-    return encode(text)
+    return rows.mapInArrow(turn, schema)
 
 
-def decoded(ids: Column, rank_file: str) -> Column:
-    """The bytes that packed token ids stand for."""
+def tokenized(documents: DataFrame, rank_file: str, text_column: str = "text", ids_column: str = "token_ids") -> DataFrame:
+    """The documents with token ids in place of their text: packed little-endian unsigned 32-bit
+    integers, without special tokens. Rows and other columns stay, but for one that is named like the
+    ids. A null or empty text has no tokens, and an empty value."""
 
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = {rank: token for token, rank in read_ranks(rank_file).items()}
-        for packed in batches:
-            ids = (np.frombuffer(x or b"", "<u4").tolist() for x in packed)
-            yield pd.Series([b"".join(map(tokens.__getitem__, x)) for x in ids], dtype=object)
+    def encoder() -> Callable[[str | None], bytes]:
+        tokens, split = tokenizer(rank_file), _parts()
+        return lambda text: b"".join(map(tokens.__getitem__, split.findall(text or "")))
 
-    return decode(ids)
+    return _mapped(documents, encoder, text_column, ids_column)
 
 
-def tokenized(documents: DataFrame, rank_file: str, text_column: str = "text", ids_column: str = "token_ids") -> DataFrame:
-    """The documents with their packed token ids instead of their text. Rows and other columns stay."""
-    return documents.withColumn(ids_column, encoded(F.col(text_column), rank_file)).drop(text_column)
+def detokenized(encoded: DataFrame, rank_file: str, ids_column: str = "token_ids", bytes_column: str = "bytes") -> DataFrame:
+    """The rows of `encoded` with the bytes that their packed token ids stand for in place of the ids."""
+
+    def decoder() -> Callable[[bytes | None], bytes]:
+        tokens = {rank: token for token, rank in read_ranks(rank_file).items()}
+        return lambda ids: b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+
+    return _mapped(encoded, decoder, ids_column, bytes_column)

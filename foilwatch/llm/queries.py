@@ -52,13 +52,13 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's token ids, and digests of them and of the text that they decode to."""
     path = rank_file()
-    ids = byte_bpe.tokenized(_table(spark, tables_dir, "documents"), path)
-    return ids.select(
-        "doc_id",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded(F.col("token_ids"), path), 256).alias("decoded_sha256"),
-        "token_ids",
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    ids = byte_bpe.tokenized(documents, path).withColumns({
+        "n_tokens": (F.octet_length("token_ids") / 4).cast("long"),
+        "ids_sha256": F.sha2("token_ids", 256),
+    })
+    return byte_bpe.detokenized(ids, path).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256")
     )
 
 
