@@ -66,12 +66,12 @@ def boat_sessions(rows: DataFrame, gap_seconds: int = 30) -> DataFrame:
             .drop("_session"))
 
 
-def active_boats(rows: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Per arrival minute, approximate distinct boats (HyperLogLog++) and
-    exact row count."""
+def active_boats(rows: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Per arrival minute, approximate distinct boats (a HyperLogLog sketch,
+    which keeps small sets exactly) and exact row count."""
     return (rows.filter(has_boat())
             .groupBy(F.window("arrival_time", "1 minute"))
-            .agg(F.approx_count_distinct("boat", relative_sd).alias("approx_boats"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("boat", log_buckets)).alias("approx_boats"),
                  F.count(F.lit(1)).alias("rows"))
             .select(F.col("window.start").alias("minute"), "approx_boats", "rows"))
 
@@ -157,7 +157,7 @@ def feed_redelivery_audit(feed: DataFrame) -> DataFrame:
     digests = (parse_payloads(feed.select(*FEED_COLUMNS), columns=[])
                .select("kafka_partition", "kafka_offset", "record_time",
                        F.sha2("payload", 256).alias("_digest"),
-                       is_json_object(F.col("payload")).alias("_decodable"))
+                       is_json_object().alias("_decodable"))
                .distinct())
     per_partition = digests.groupBy("kafka_partition").agg(
         F.count(F.lit(1)).alias("records"), F.count_if(~F.col("_decodable")).alias("undecodable"))

@@ -12,7 +12,7 @@ does not end up in one task.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,11 +30,21 @@ COUNTER_METRICS = [
 
 @dataclass(frozen=True)
 class Grid:
-    """Evaluation instants ``start + k * step`` up to ``end``."""
+    """Evaluation instants ``start + k * step`` up to ``end``.
+
+    Times without a zone are local ones.  They are kept in UTC, where a day
+    of clock change has no gap and no repeated hour.
+    """
     start: datetime
     end: datetime
     step: timedelta
 
+    def __post_init__(self) -> None:
+        for name in ("start", "end"):
+            value = getattr(self, name)
+            if value is not None:
+                object.__setattr__(self, name, value.astimezone(timezone.utc))
+
     @property
     def points(self) -> int:
         return int((self.end - self.start) // self.step) + 1

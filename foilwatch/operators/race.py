@@ -61,7 +61,8 @@ def wind_by_minute(race_rows: DataFrame) -> DataFrame:
                     F.avg("true_wind_direction_value").alias("avg_twd"),
                     F.sum(F.sin(twd)).alias("_s"), F.sum(F.cos(twd)).alias("_c")))
     direction = F.pmod(F.degrees(F.atan2("_s", "_c")), F.lit(360.0))
-    cancelled = (F.col("_s") == 0) & (F.col("_c") == 0)
+    # Opposite unit vectors leave a rounding error in place of nothing.
+    cancelled = F.hypot("_s", "_c") < 1e-9 * F.col("samples")
     circ = F.when(F.col("_s").isNull() | cancelled, F.lit(None).cast("double")).otherwise(
         F.when(direction >= 360.0, F.lit(0.0)).otherwise(direction))
     return grouped.select("race_number", F.col("window.start").alias("minute"), "samples",

@@ -17,7 +17,7 @@ from foilwatch.functions.telemetry import decimal_sql, iso_time_sql
 from foilwatch.schema import FEED_COLUMNS, FEED_SCHEMA, TELEMETRY_COLUMNS, TELEMETRY_FIELDS
 
 TELEMETRY_TOPIC = "boat_data"
-_CORRUPT = "_corrupt_record"
+_FRAME = "framed_payload"
 
 
 def distinct_records(feed: DataFrame) -> DataFrame:
@@ -31,28 +31,36 @@ def distinct_records(feed: DataFrame) -> DataFrame:
 
 
 def _parse_sql(payload: str, columns: Sequence[str]) -> str:
-    fields = ", ".join(f"`{n}` STRING" for n in columns)
-    sep = ", " if fields else ""
-    return (f"inline(array(struct(from_json({payload}, '{fields}{sep}`{_CORRUPT}` STRING', "
-            f"map('columnNameOfCorruptRecord', '{_CORRUPT}')) AS msg)))")
+    """Parses the payload as the only element of an array that another field follows.
+
+    The parser stops after a first complete value.  What follows the object,
+    be it text, brackets or a second object, breaks the frame, and ``end`` is
+    then missing.
+    """
+    fields = ", ".join(f"`{n}`: STRING" for n in columns or ["_none"])
+    framed = f"""concat('{{"{_FRAME}":[', {payload}, '],"end":1}}')"""
+    return (f"inline(array(struct(from_json({framed}, '`{_FRAME}` ARRAY<STRUCT<{fields}>>, `end` INT', "
+            "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')) AS _framed)))")
 
 
 def parse_payloads(records: DataFrame, payload: str = "payload",
                    columns: Sequence[str] = TELEMETRY_COLUMNS) -> DataFrame:
-    """Attach the parsed message, restricted to ``columns``, as struct ``msg``.
+    """Attach the parsed message, restricted to ``columns``, as struct ``msg``;
+    it is NULL unless the payload is exactly one JSON object.
 
     The parse sits inside a generator so the optimizer cannot copy it into
     the filters that follow; each payload is parsed exactly once.  Fields
     outside ``columns`` are skipped by the parser, though the whole message
     is still checked to be well-formed.
     """
-    return records.selectExpr("*", _parse_sql(payload, columns))
+    whole = f"_framed.end = 1 AND size(_framed.{_FRAME}) = 1"
+    return (records.selectExpr("*", _parse_sql(payload, columns))
+            .selectExpr("* except (_framed)", f"if({whole}, _framed.{_FRAME}[0], NULL) AS msg"))
 
 
-def is_json_object(payload: Column) -> Column:
-    """Parsed cleanly as one JSON object (nothing trailing after it)."""
-    return (F.col("msg").isNotNull() & F.col(f"msg.{_CORRUPT}").isNull()
-            & F.rtrim(payload).endswith("}"))
+def is_json_object() -> Column:
+    """The payload parsed as exactly one JSON object."""
+    return F.col("msg").isNotNull()
 
 
 def _typed_field_sql(name: str, kind: str) -> str:
@@ -65,7 +73,6 @@ def _typed_field_sql(name: str, kind: str) -> str:
 
 
 _KINDS = dict(TELEMETRY_FIELDS)
-_IS_OBJECT_SQL = f"msg IS NOT NULL AND msg.{_CORRUPT} IS NULL AND endswith(rtrim(payload), '}}')"
 
 
 def _field_order(columns: Sequence[str] | None) -> list[str]:
@@ -90,13 +97,13 @@ def decode_records(records: DataFrame, columns: Sequence[str] | None = None) ->
     fields = _field_order(columns)
     projection = (["kafka_partition", "kafka_offset", "record_time AS arrival_time"]
                   + [_typed_field_sql(n, _KINDS[n]) for n in fields])
-    return (parse_payloads(records, columns=fields).filter(_IS_OBJECT_SQL)
+    return (parse_payloads(records, columns=fields).filter(is_json_object())
             .selectExpr(*projection))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """Records whose payload is not a JSON object, unchanged."""
-    return (parse_payloads(records, columns=[]).filter(f"payload IS NULL OR NOT ({_IS_OBJECT_SQL})")
+    return (parse_payloads(records, columns=[]).filter(~is_json_object())
             .select(*FEED_COLUMNS))
 
 

@@ -8,15 +8,17 @@ append mode: each window is written once, when the watermark passes its end,
 and its state is dropped.  Every query has its own checkpoint, so a restart
 resumes from the last committed offsets; the file sinks commit exactly once.
 
-Copies of a record (same partition and offset, landed twice) are removed with
-watermark-bounded deduplication on the broker position.
+In the rollups, copies of a record (same partition and offset, landed twice)
+are removed with watermark-bounded deduplication on the broker position.
+Landing and passthrough keep no state and drop nothing, however far a topic
+partition lags.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,7 +26,7 @@ from foilwatch.functions.telemetry import parse_event_time, utc_date
 from foilwatch.operators.filters import race_rows, valid_sensors
 from foilwatch.operators.rollups import arrival_ordering, bucket_end, navigation_rollup, race_rollup
 from foilwatch.operators.timeseries import NAVIGATION_MEASUREMENT, RACE_MEASUREMENT, to_points
-from foilwatch.sources.feed import decode_records, is_json_object, parse_payloads
+from foilwatch.sources.feed import decode_records, rejected_records
 
 POSITION = ["kafka_partition", "kafka_offset"]
 WINDOW_END = "_window_end"
@@ -125,36 +127,37 @@ def start_rollup(rollup: DataFrame, path: str, settings: StreamSettings,
 def start_feed_landing(records: DataFrame, table_path: str, rejected_path: str,
                        settings: StreamSettings, rejected_checkpoint: str) -> tuple[StreamingQuery,
                                                                                     StreamingQuery]:
-    """Land decoded telemetry partitioned by UTC arrival date, one row per
-    broker position, and keep undecodable records in a side table.
+    """Land decoded telemetry partitioned by UTC arrival date, and keep
+    undecodable records in a side table.
 
     Two queries with their own checkpoints, so each sink commits exactly once
-    and a restart adds no duplicates.
+    and a restart adds no duplicates.  The broker gives each record once; a
+    folder of landed files can hold copies, which land as equal rows that
+    :func:`read_landing` counts once.
     """
-    unique = (records.withWatermark("record_time", f"{int(settings.arrival_delay_seconds * 1000)} milliseconds")
-              .dropDuplicatesWithinWatermark(POSITION))
-    decoded = decode_records(unique).withColumn("event_date", utc_date("arrival_time"))
-    rejected = parse_payloads(unique).filter(~is_json_object(F.col("payload"))) \
-        .select("kafka_partition", "kafka_offset", "record_time", "payload")
+    decoded = decode_records(records).withColumn("event_date", utc_date("arrival_time"))
+    rejected = rejected_records(records)
     landed = _start(decoded, table_path, settings, ["event_date"], None)
     side = StreamSettings(rejected_checkpoint, settings.arrival_delay_seconds, settings.trigger)
     return landed, _start(rejected, rejected_path, side, None, None)
 
 
-def passthrough_stream(records: DataFrame, settings: StreamSettings) -> DataFrame:
-    """asset_id and timestamp of every decodable message, unchanged, one row
-    per record.  The only state is the copy detection, bounded by the
-    arrival watermark."""
-    delay = f"{int(settings.arrival_delay_seconds * 1000)} milliseconds"
-    unique = records.withWatermark("record_time", delay).dropDuplicatesWithinWatermark(POSITION)
-    return decode_records(unique, ["asset_id", "timestamp"]).select(
+def read_landing(spark: SparkSession, table_path: str) -> DataFrame:
+    """The landed table with each record once; copies are equal rows."""
+    return spark.read.parquet(table_path).distinct()
+
+
+def passthrough_stream(records: DataFrame) -> DataFrame:
+    """asset_id and timestamp of every decodable message, unchanged: a
+    stateless selection, a row for each record read."""
+    return decode_records(records, ["asset_id", "timestamp"]).select(
         "kafka_partition", "kafka_offset", "asset_id", "timestamp")
 
 
 def start_passthrough(records: DataFrame, path: str, settings: StreamSettings) -> StreamingQuery:
     """Land the passthrough stream as a table (the topic form is
     :func:`start_topic_sink` with topic ``test``)."""
-    return _start(passthrough_stream(records, settings), path, settings)
+    return _start(passthrough_stream(records), path, settings)
 
 
 def start_topic_sink(df: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str,

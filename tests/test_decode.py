@@ -24,6 +24,17 @@ CASES = [
     (10, '{"time":"2024-01-01 00:00:00.250","timestamp":"not-a-time"}'),
     (11, '{"time":"2024/01/01","heading_value":"1d","X":" 12.5 ","Y":"1e3"}'),
     (12, '{"boat":"FRA"} trailing'),
+    (13, '{"boat":"FRA"}\n'),
+    (14, '\t{"boat":"FRA"}\t\r\n'),
+    (15, '{"boat":"FRA"} {"boat":"ITA"}'),
+    (16, '{"boat":"FRA"} junk}'),
+    (17, "{'boat':'FRA'}"),
+    (18, '{"VMC":NaN}'),
+    (19, '{}'),
+    (20, '{"boat":"FRA"}] ['),
+    (21, '{"boat":"FRA"}] [{"boat":"ITA"}'),
+    (22, '{"boat":"FRA"},{"boat":"ITA"}'),
+    (23, '"FRA"'),
 ]
 
 
@@ -65,7 +76,7 @@ def test_keys_are_case_sensitive_and_unknown_keys_ignored(decoded):
 
 def test_only_json_objects_give_rows_and_copies_count_once(decoded):
     rows, _ = decoded
-    assert sorted(rows) == [0, 1, 2, 3, 4, 5, 10, 11]
+    assert sorted(rows) == [0, 1, 2, 3, 4, 5, 10, 11, 13, 14, 19]
 
 
 def test_time_forms(decoded):
@@ -83,4 +94,4 @@ def test_decimal_text_rules(decoded):
 def test_rejected_side_output(decoded):
     _, feed = decoded
     rejected = {r.kafka_offset for r in rejected_records(distinct_records(feed)).collect()}
-    assert rejected == {6, 7, 8, 9, 12}
+    assert rejected == {6, 7, 8, 9, 12, 15, 16, 17, 18, 20, 21, 22, 23}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,11 +115,11 @@ def test_landing_keeps_each_record_once_and_rejects_aside(spark, sf01, chunks, s
         settings, os.path.join(scratch, "rejected_ck"))
     landed_q.awaitTermination()
     rejected_q.awaitTermination()
-    landed = spark.read.parquet(os.path.join(scratch, "landed"))
+    landed = jobs.read_landing(spark, os.path.join(scratch, "landed"))
     expected = telemetry.decoded_feed_landing(spark, sf01)
     assert landed.select(expected.columns).exceptAll(expected).count() == 0
     assert expected.exceptAll(landed.select(expected.columns)).count() == 0
-    rejected = spark.read.parquet(os.path.join(scratch, "rejected"))
+    rejected = spark.read.parquet(os.path.join(scratch, "rejected")).distinct()
     assert rejected.count() == telemetry.rejected_feed(spark, sf01).count()
 
 
@@ -128,7 +129,7 @@ def test_passthrough_stream_keeps_each_record_once(spark, sf01, chunks, scratch)
     settings = jobs.StreamSettings(os.path.join(scratch, "pass_ck"), trigger={"availableNow": True})
     jobs.start_passthrough(_stream(spark, source), os.path.join(scratch, "pass_out"),
                            settings).awaitTermination()
-    streamed = spark.read.parquet(os.path.join(scratch, "pass_out"))
+    streamed = spark.read.parquet(os.path.join(scratch, "pass_out")).distinct()
     batch = telemetry.feed_passthrough(spark, sf01)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
@@ -156,3 +157,30 @@ def test_points_stream_matches_batch_points(spark, sf01, chunks, scratch):
     assert streamed.count() > 0
     matched = _match(batch, streamed.select(keys), keys, "left_semi")
     assert _rounded(streamed).exceptAll(_rounded(matched)).count() == 0
+
+
+def test_records_of_a_lagging_partition_land_once(spark, scratch):
+    # Made-up messages: partition 1 is minutes behind when its records arrive in the second batch.
+    source = os.path.join(scratch, "lag_src")
+
+    def land(name, partition, minute):
+        rows = [(partition, k, datetime(2026, 1, 1, 12, minute, k), '{"asset_id":"a"}') for k in range(2)]
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(source, name))
+
+    def run():
+        settings = jobs.StreamSettings(os.path.join(scratch, "lag_ck"), trigger={"availableNow": True})
+        queries = jobs.start_feed_landing(_stream(spark, source), os.path.join(scratch, "lag_out"),
+                                          os.path.join(scratch, "lag_rejected"), settings,
+                                          os.path.join(scratch, "lag_rejected_ck"))
+        copy = jobs.StreamSettings(os.path.join(scratch, "lag_pass_ck"), trigger={"availableNow": True})
+        passed = jobs.start_passthrough(_stream(spark, source), os.path.join(scratch, "lag_pass"), copy)
+        for query in (*queries, passed):
+            query.awaitTermination()
+
+    land("a", 0, 30)
+    run()
+    land("b", 1, 20)
+    run()
+    for sink in ("lag_out", "lag_pass"):
+        found = spark.read.parquet(os.path.join(scratch, sink)).select("kafka_partition", "kafka_offset")
+        assert sorted(map(tuple, found.collect())) == [(0, 0), (0, 1), (1, 0), (1, 1)]
