@@ -1,16 +1,19 @@
 """Bottleneck detection over pipeline health metrics.
 
 Normal load is learned from the monitored period itself: for each health
-feature the mean and standard deviation over all grid points.  A grid point
-is a bottleneck when at least two pressure features (request queue time,
-produce latency, worker CPU, broker network idleness, consumer lag) are two
-or more standard deviations on the bad side of normal while message
-throughput is not above its normal level: work piles up although no more
-work arrives.
+feature its median, and a spread taken from the quiet side of the median.
+Trouble moves neither as long as it fills less than half of the period, so a
+long bottleneck does not come to look normal.  A grid point is a bottleneck
+when work queues up (queue time, produce latency or consumer lag) and
+processors are busy (worker CPU or broker idleness), both far beyond normal,
+while message throughput is not: work piles up although no more arrives.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +31,15 @@ FEATURES = {
 }
 
 # Pressure features and the direction in which they mean trouble.
-PRESSURE = {"queue_ms": 1, "produce_latency_ms": 1, "worker_cpu": 1, "broker_idle": -1,
-            "consumer_lag": 1}
-Z_THRESHOLD = 2.0
-MIN_PRESSURE_SIGNALS = 2
+QUEUES = {"queue_ms": 1, "produce_latency_ms": 1, "consumer_lag": 1}
+PROCESSORS = {"worker_cpu": 1, "broker_idle": -1}
+# Spreads from normal that count as abnormal, and the least spread as a share
+# of the median, so that a very steady feature does not raise alarms.
+Z_THRESHOLD = 3.0
+LEAST_SPREAD = 0.05
+# Distance of a normal distribution's 10th percentile from its median, in
+# standard deviations.
+TENTH = 1.2816
 
 
 def _combine(fn: str, c: Column) -> Column:
@@ -40,8 +48,11 @@ def _combine(fn: str, c: Column) -> Column:
 
 def health_features(samples: DataFrame, beans: DataFrame, grid: Grid) -> DataFrame:
     """One row per grid point with each feature's value (NULL when no series
-    of it has an aligned value there)."""
-    exported = export_metrics(beans)
+    of it has an aligned value there).  Broker beans stand in for metrics that
+    were not scraped; where both exist they describe the same brokers, so only
+    the scraped samples count."""
+    scraped = samples.select("metric").distinct()
+    exported = export_metrics(beans).join(scraped, "metric", "left_anti")
     wanted = [metric for metric, _ in FEATURES.values()]
     combined = (samples.select("metric", "labels", "ts", "value")
                 .unionByName(exported.select("metric", "labels", "ts", "value"))
@@ -53,26 +64,27 @@ def health_features(samples: DataFrame, beans: DataFrame, grid: Grid) -> DataFra
 
 
 def detect_bottlenecks(samples: DataFrame, beans: DataFrame, grid: Grid) -> DataFrame:
-    """Per grid point: the features, their deviation from normal in standard
-    deviations, how many pressure features are abnormal, and the verdict."""
+    """Per grid point: the features, their distance from normal in spreads,
+    how many pressure features are abnormal, and the verdict."""
     features = health_features(samples, beans, grid)
-    # The learned baseline is one row of means and deviations.
-    stats_row = features.agg(*[x for name in FEATURES for x in (
-        F.avg(name).alias(f"{name}_mean"), F.stddev_samp(name).alias(f"{name}_sd"))]).first()
+    # Normal is one row: the 10th, 50th and 90th percentile of each feature.
+    normal = features.agg(*[F.percentile(name, F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9))).alias(name)
+                            for name in FEATURES]).first()
 
     def z(name: str) -> Column:
-        mean, sd = stats_row[f"{name}_mean"], stats_row[f"{name}_sd"]
-        if mean is None or not sd:
+        if normal[name] is None:
             return F.lit(None).cast("double")
-        return (F.col(name) - F.lit(mean)) / F.lit(sd)
+        low, median, high = normal[name]
+        quiet = high - median if PROCESSORS.get(name) == -1 else median - low
+        spread = max(quiet / TENTH, LEAST_SPREAD * abs(median)) or 1.0
+        return (F.col(name) - F.lit(median)) / F.lit(spread)
+
+    def abnormal(signs: dict[str, int]) -> Column:
+        flags = [F.coalesce(F.col(f"{name}_z") * sign >= Z_THRESHOLD, F.lit(False)).cast("int")
+                 for name, sign in signs.items()]
+        return reduce(add, flags)
 
     scored = features.select("t", *FEATURES, *[z(name).alias(f"{name}_z") for name in FEATURES])
-    abnormal = [F.coalesce(F.col(f"{name}_z") * F.lit(sign) >= Z_THRESHOLD, F.lit(False)).cast("int")
-                for name, sign in PRESSURE.items()]
-    pressure = abnormal[0]
-    for flag in abnormal[1:]:
-        pressure = pressure + flag
-    throughput_flat = F.coalesce(F.col("throughput_z") <= 1.0, F.lit(True))
-    return (scored.withColumn("pressure_signals", pressure)
-            .withColumn("bottleneck", (F.col("pressure_signals") >= MIN_PRESSURE_SIGNALS)
-                        & throughput_flat))
+    no_more_work = F.coalesce(F.col("throughput_z") < Z_THRESHOLD, F.lit(True))
+    return (scored.withColumn("pressure_signals", abnormal({**QUEUES, **PROCESSORS}))
+            .withColumn("bottleneck", (abnormal(QUEUES) > 0) & (abnormal(PROCESSORS) > 0) & no_more_work))

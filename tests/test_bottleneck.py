@@ -6,6 +6,8 @@ from __future__ import annotations
 import math
 from datetime import datetime, timedelta
 
+import pytest
+
 from foilwatch.operators.bottleneck import detect_bottlenecks
 from foilwatch.operators.metrics import Grid
 
@@ -68,3 +70,19 @@ def test_no_flag_when_throughput_rises_with_load(spark):
     grid = Grid(T0, T0 + timedelta(minutes=59), timedelta(minutes=1))
     result = detect_bottlenecks(samples, spark.createDataFrame([], BEANS), grid)
     assert result.filter("bottleneck").count() == 0
+
+
+@pytest.mark.parametrize("minutes", [4, 15, 25])
+def test_long_stretches_are_flagged_for_most_of_their_length(spark, minutes):
+    samples = _samples(spark, range(30, 30 + minutes))
+    grid = Grid(T0, T0 + timedelta(minutes=59), timedelta(minutes=1))
+    result = detect_bottlenecks(samples, spark.createDataFrame([], BEANS), grid)
+    flagged = {int((r.t - T0).total_seconds() // 60) for r in result.filter("bottleneck").collect()}
+    assert len(flagged & set(range(30, 30 + minutes))) >= 0.75 * minutes
+    assert flagged <= set(range(30, 31 + minutes))
+
+
+def test_steady_load_is_never_flagged(spark):
+    grid = Grid(T0, T0 + timedelta(minutes=59), timedelta(minutes=1))
+    result = detect_bottlenecks(_samples(spark, range(0)), spark.createDataFrame([], BEANS), grid)
+    assert result.count() == 60 and result.filter("bottleneck").count() == 0
