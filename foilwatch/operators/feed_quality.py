@@ -151,23 +151,24 @@ def feed_redelivery_audit(feed: DataFrame) -> DataFrame:
     same payload bytes.  Within each payload only the first record is not a
     re-send, so per partition ``resent = records - first records``; that
     needs two aggregations and no join back to the records.  Payloads are
-    reduced to a SHA-256 digest and a decodable flag before any shuffle.
+    reduced to a SHA-256 digest and a decodable flag before any shuffle, and
+    copies are counted in the aggregate that removes them.
     """
-    landed = feed.groupBy("kafka_partition").agg(F.count(F.lit(1)).alias("landed_rows"))
     digests = (parse_payloads(feed.select(*FEED_COLUMNS), columns=[])
                .select("kafka_partition", "kafka_offset", "record_time",
                        F.sha2("payload", 256).alias("_digest"),
                        is_json_object().alias("_decodable"))
-               .distinct())
+               .groupBy("kafka_partition", "kafka_offset", "record_time", "_digest", "_decodable")
+               .agg(F.count(F.lit(1)).alias("_copies")))
     per_partition = digests.groupBy("kafka_partition").agg(
-        F.count(F.lit(1)).alias("records"), F.count_if(~F.col("_decodable")).alias("undecodable"))
+        F.sum("_copies").alias("landed_rows"), F.count(F.lit(1)).alias("records"),
+        F.count_if(~F.col("_decodable")).alias("undecodable"))
     first_of_payload = (digests.groupBy("_digest")
                         .agg(F.min(F.struct("record_time", "kafka_partition", "kafka_offset"))
                              .alias("_first"))
                         .groupBy(F.col("_first.kafka_partition").alias("kafka_partition"))
                         .agg(F.count(F.lit(1)).alias("_firsts")))
-    return (landed.join(per_partition, "kafka_partition")
-            .join(first_of_payload, "kafka_partition", "left")
+    return (per_partition.join(first_of_payload, "kafka_partition", "left")
             .select("kafka_partition", "landed_rows", "records",
                     (F.col("landed_rows") - F.col("records")).alias("relanded"),
                     "undecodable",
