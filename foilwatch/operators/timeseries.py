@@ -10,7 +10,7 @@ numeric field.
 from __future__ import annotations
 
 import re
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,10 +57,26 @@ def store_points(points: DataFrame) -> DataFrame:
             .select(*POINT_COLUMNS))
 
 
-def read_points(spark, path: str) -> DataFrame:
+def read_points(spark, path: str, measurement: str | None = None, start: datetime | None = None,
+                end: datetime | None = None) -> DataFrame:
     """Stored points as written by the points stream, a repeated series and
-    time resolved so the write of the latest window wins."""
-    return store_points(spark.read.parquet(path))
+    time resolved so the write of the latest window wins.
+
+    Only the partitions of ``measurement`` and of the dates from ``start`` to
+    ``end`` (both included) are read, when given.
+    """
+    points = spark.read.parquet(path)
+    if measurement is not None:
+        points = points.filter(F.col("measurement") == measurement)
+    if start is not None:
+        points = points.filter((F.col("date") >= _utc_day(start)) & (F.col("time") >= F.lit(start)))
+    if end is not None:
+        points = points.filter((F.col("date") <= _utc_day(end)) & (F.col("time") <= F.lit(end)))
+    return store_points(points)
+
+
+def _utc_day(moment: datetime) -> Column:
+    return F.lit(moment.astimezone(timezone.utc).date())
 
 
 def select_series(points: DataFrame, measurement: str, fields: list[str] | None = None,

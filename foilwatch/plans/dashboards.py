@@ -8,32 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foilwatch.operators import timeseries as ops
 from foilwatch.plans.feed_quality import latest_arrival
-from foilwatch.session import checkpoint_dir
-from foilwatch.operators.filters import race_rows
-from foilwatch.operators.rollups import arrival_ordering, navigation_rollup
-from foilwatch.operators.rollups import race_rollup as race_rollup_op
-from foilwatch.plans.telemetry import (NAVIGATION_INPUT, RACE_INPUT, decoded_feed,
-                                       navigation_rollup_arrival, race_rollup)
+from foilwatch.plans.telemetry import navigation_rollup_arrival, race_rollup
 
 # Race fields shown on the race map and side-by-side panels.
 RACE_PANEL_FIELDS = ["latitude", "longitude", "avg_speed", "avg_vmg", "is_foiling", "leg_number"]
 
 
+def race_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The race rollup as stored time-series points."""
+    return ops.store_points(ops.to_points(race_rollup(spark, tables_dir), ops.RACE_MEASUREMENT))
+
+
 def rollup_points_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Navigation and race rollups as stored time-series points, the write
-    of the latest window winning for a repeated series and time.
-
-    Both rollups come from one decoded feed: the narrow decoded rows are
-    checkpointed once (to ``spark.checkpoint.dir``), so the scan, the JSON
-    parse and the deduplication shuffle run once for the two measurements.
-    """
-    checkpoint_dir(spark)
-    rows = decoded_feed(spark, tables_dir,
-                        sorted(set(NAVIGATION_INPUT) | set(RACE_INPUT))).checkpoint(eager=True)
-    navigation = navigation_rollup(rows, clock="arrival_time")
-    race = race_rollup_op(race_rows(rows), clock="arrival_time", order=arrival_ordering)
-    return ops.store_points(ops.to_points(navigation, ops.NAVIGATION_MEASUREMENT)
-                            .unionByName(ops.to_points(race, ops.RACE_MEASUREMENT)))
+    of the latest window winning for a repeated series and time."""
+    navigation = ops.to_points(navigation_rollup_arrival(spark, tables_dir), ops.NAVIGATION_MEASUREMENT)
+    return ops.store_points(navigation).unionByName(race_points(spark, tables_dir))
 
 
 def points_downsample_last(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,9 +33,7 @@ def points_downsample_last(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def race_points_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Race points back to one row per series and time, a column per field."""
-    points = rollup_points_store(spark, tables_dir)
-    race = points.filter(points.measurement == ops.RACE_MEASUREMENT)
-    return ops.pivot_fields(race, RACE_PANEL_FIELDS)
+    return ops.pivot_fields(race_points(spark, tables_dir), RACE_PANEL_FIELDS)
 
 
 def latest_point_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +69,7 @@ def match_snapshot(spark: SparkSession, tables_dir: str, now: datetime | None =
 def match_track(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:
     """Both boats' positions second by second over the last three minutes."""
     now = now or latest_arrival(spark, tables_dir)
-    return ops.match_track(rollup_points_store(spark, tables_dir), now)
+    return ops.match_track(race_points(spark, tables_dir), now)
 
 
 def speed_history(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:

@@ -3,7 +3,8 @@ of the per-second rollups for days the stream never saw."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,13 @@ from pyspark.sql import functions as F
 from foilwatch.operators import profile as ops
 from foilwatch.operators.filters import race_rows
 from foilwatch.operators.rollups import navigation_rollup, race_rollup, sample_time_ordering
+from foilwatch.session import checkpoint_dir
 from foilwatch.sources.sinks import write_table
 from foilwatch.sources.tables import read_table
 from foilwatch.sources.tracks import list_track_files, read_tracks
 
+logger = logging.getLogger(__name__)
+
 # Text form of the sample time in the track files.
 TRACK_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$"
 # Epoch nanoseconds as integer text.
@@ -80,37 +84,26 @@ def profile_boolean_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.boolean_counts(track_rows(spark, tables_dir))
 
 
-def profile_outputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The eight profile tables of the track folder."""
-    return {name: build() for name, build in _builders(
-        spark, read_table(spark, tables_dir, "track_rows"),
-        read_table(spark, tables_dir, "track_files")).items()}
-
-
-def _builders(spark: SparkSession, raw: DataFrame, files: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """How to build each profile table; building some runs small sizing jobs,
-    so tables are built only when wanted."""
+def profile_outputs(spark: SparkSession, raw: DataFrame, files: DataFrame) -> dict[str, DataFrame]:
+    """The eight profile tables of a track folder."""
     rows = ops.file_rows(raw, files)
     return {
-        "row_counts": lambda: ops.row_counts(raw, files),
-        "leg_distribution": lambda: ops.leg_distribution(rows),
-        "column_types": lambda: ops.column_types(spark, raw),
-        "numeric_stats": lambda: ops.numeric_stats(rows),
-        "quartiles": lambda: ops.quartiles(rows),
-        "string_stats": lambda: ops.string_stats(rows),
-        "top_values": lambda: ops.top_values(rows, 5),
-        "boolean_counts": lambda: ops.boolean_counts(rows),
+        "row_counts": ops.row_counts(raw, files),
+        "leg_distribution": ops.leg_distribution(rows),
+        "column_types": ops.column_types(spark, raw),
+        "numeric_stats": ops.numeric_stats(rows),
+        "quartiles": ops.quartiles(rows),
+        "string_stats": ops.string_stats(rows),
+        "top_values": ops.top_values(rows, 5),
+        "boolean_counts": ops.boolean_counts(rows),
     }
 
 
-def _profiled(spark: SparkSession, raw: DataFrame, files: DataFrame,
-              output_dir: str | None) -> DataFrame:
-    builders = _builders(spark, raw, files)
-    if output_dir is not None:
-        for name, build in builders.items():
-            write_table(build(), f"{output_dir.rstrip('/')}/{name}")
-    return builders["row_counts"]().select(
-        "source_file", "original_rows", "kept_rows", (F.col("kept_rows") > 0).alias("profiled"))
+def _profiled(spark: SparkSession, raw: DataFrame, files: DataFrame, output_dir: str) -> DataFrame:
+    for name, table in profile_outputs(spark, raw, files).items():
+        write_table(table, f"{output_dir.rstrip('/')}/{name}")
+    counts = spark.read.parquet(f"{output_dir.rstrip('/')}/row_counts")
+    return counts.select("source_file", "original_rows", "kept_rows", (F.col("kept_rows") > 0).alias("profiled"))
 
 
 def track_dataset_profile(spark: SparkSession, tables_dir: str,
@@ -118,10 +111,13 @@ def track_dataset_profile(spark: SparkSession, tables_dir: str,
     """Profile the whole track folder; one row per file with its row counts
     and whether it was profiled (it has kept rows).
 
-    With ``output_dir`` the eight profile tables are written there, one
-    Parquet table each.  A file whose rows cannot be read contributes no rows
-    and is reported as not profiled; it does not stop the others.
+    The eight profile tables are written to ``output_dir``, one Parquet table
+    each.  Without it they go to a new folder ``track-profile-<id>`` beside
+    the session's checkpoints (``spark.checkpoint.dir``), whose path is logged.
     """
+    if output_dir is None:
+        output_dir = f"{checkpoint_dir(spark)}/track-profile-{uuid.uuid4().hex}"
+        logger.info("track profile tables: %s", output_dir)
     return _profiled(spark, read_table(spark, tables_dir, "track_rows"),
                      read_table(spark, tables_dir, "track_files"), output_dir)
 
@@ -130,7 +126,7 @@ def profile_track_folder(spark: SparkSession, folder: str, output_dir: str) -> D
     """Profile a folder of track CSV files directly: the eight profile tables
     are written under ``output_dir`` and one row per listed '.csv' file
     reports its row counts and whether it was profiled.  Unreadable values
-    become NULL rather than failing the file."""
+    become NULL, and a file that cannot be read counts as one without rows."""
     return _profiled(spark, read_tracks(spark, folder), list_track_files(spark, folder), output_dir)
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                mode: str = "overwrite") -> None:
-    """Write ``df`` as a Parquet table, optionally partitioned."""
+                mode: str = "error") -> None:
+    """Write ``df`` as a Parquet table, optionally partitioned.  A table that
+    exists is left alone unless ``mode`` says otherwise."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

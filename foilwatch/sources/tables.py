@@ -4,19 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Landed tables are immutable inputs, so a session lists and reads each
-# folder's footers once and every job builds on the same relation.
-_OPENED: dict[tuple[str, str], DataFrame] = {}
 
-
-def read_table(spark: SparkSession, tables_dir: str, name: str, refresh: bool = False) -> DataFrame:
-    """One landed table, ``<tables_dir>/<name>.parquet``.
-
-    The relation is remembered per session; pass ``refresh=True`` after
-    files were added to the folder.
-    """
-    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    key = (spark.sparkContext.applicationId, path)
-    if refresh or key not in _OPENED:
-        _OPENED[key] = spark.read.parquet(path)
-    return _OPENED[key]
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One landed table, ``<tables_dir>/<name>.parquet``, with the files that
+    it holds now."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

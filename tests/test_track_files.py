@@ -80,3 +80,15 @@ def test_batch_landing_writes_partitioned_tables(spark, sf001, scratch):
     telemetry.write_landing(spark, sf001, table, rejected)
     assert any(name.startswith("event_date=") for name in os.listdir(table))
     assert spark.read.parquet(table).count() == telemetry.decode_feed(spark, sf001).count()
+
+
+def test_dataset_profile_writes_its_tables_beside_the_checkpoints(spark, sf001):
+    from foilwatch.plans.tracks import track_dataset_profile
+    from foilwatch.session import checkpoint_dir
+
+    base = checkpoint_dir(spark).removeprefix("file:")
+    before = set(os.listdir(base)) if os.path.isdir(base) else set()
+    tally = track_dataset_profile(spark, sf001).count()
+    (made,) = [d for d in os.listdir(base) if d.startswith("track-profile-") and d not in before]
+    assert len([d for d in os.listdir(os.path.join(base, made)) if not d.startswith(".")]) == 8
+    assert spark.read.parquet(os.path.join(base, made, "row_counts")).count() == tally
