@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foilwatch.functions.labels import leg_label
@@ -132,3 +132,59 @@ def vmg_polar(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.count(F.lit(1)).alias("samples"), F.max("VMG").alias("best_vmg"),
         F.avg("VMG").alias("mean_vmg"),
         F.percentile_approx("VMG", 0.5, accuracy).alias("median_vmg"))
+
+
+def maneuver_loss(rows: DataFrame, seconds: int = 10) -> DataFrame:
+    """Per tack or gybe, mean speed and VMG in the ``seconds`` before and
+    after it, the losses, and its rank by VMG lost among the boat's maneuvers
+    of that kind.
+
+    Samples meet maneuvers in slices of ``seconds``: a maneuver looks at its
+    own slice and the two beside it, so a boat's samples spread over tasks.
+    """
+    span = seconds * 1_000_000
+    timed = rows.filter(F.col("time").isNotNull() & F.col("boat").isNotNull())
+    piece = F.floor(F.unix_micros("time") / span)
+    maneuvers = (timed.filter(F.col("maneuver").isin("tack", "gybe")).select("boat", "time", "maneuver").distinct()
+                 .withColumn("_slice", F.explode(F.sequence(piece - 1, piece + 1))))
+    samples = timed.select("boat", piece.alias("_slice"), F.unix_micros("time").alias("_at"),
+                           F.col("speed_over_ground_value").alias("_speed"), F.abs("VMG").alias("_vmg"))
+    ahead = F.col("_at") - F.unix_micros("time")
+    before, after = (ahead >= -span) & (ahead < 0), (ahead > 0) & (ahead <= span)
+    means = maneuvers.join(samples, ["boat", "_slice"]).groupBy("boat", "time", "maneuver").agg(
+        *[F.avg(F.when(when, F.col(f"_{name}"))).alias(f"{name}_{side}")
+          for name in ("speed", "vmg") for side, when in (("before", before), ("after", after))])
+    lost = means.withColumns({f"{name}_loss": F.round(F.col(f"{name}_before") - F.col(f"{name}_after"), 9)
+                              for name in ("speed", "vmg")})
+    costliest = Window.partitionBy("boat", "maneuver").orderBy(F.desc_nulls_last("vmg_loss"))
+    rank = F.when(F.col("vmg_loss").isNotNull(), F.rank().over(costliest)).cast("bigint")
+    return lost.select("boat", "time", "maneuver", "speed_before", "speed_after", "speed_loss",
+                       "vmg_before", "vmg_after", "vmg_loss", rank.alias("cost_rank"))
+
+
+def match_standings(rows: DataFrame) -> DataFrame:
+    """Per boat, its place by wins, and its matches won, lost, drawn and
+    undecided, with the mean lead in seconds where both boats finished.
+
+    A boat finishes at its first sample after the race; the earlier or only
+    finisher wins.  Names are compared without case and outer spaces.
+    """
+    names = {name: F.upper(F.trim(name)) for name in ("boat", "race_number", "opponent")}
+    named = rows.withColumns(names).filter(
+        "time IS NOT NULL AND boat != '' AND race_number != '' AND opponent != '' AND boat != opponent")
+    first, second = F.least("boat", "opponent"), F.greatest("boat", "opponent")
+    finish = F.when(F.col("leg") == "postrace", F.unix_micros("time"))
+    matches = named.groupBy("race_number", first.alias("a"), second.alias("b")).agg(
+        F.min(F.when(F.col("boat") == first, finish)).alias("finish_a"),
+        F.min(F.when(F.col("boat") == second, finish)).alias("finish_b"))
+    sides = matches.selectExpr("stack(2, a, finish_a, finish_b, b, finish_b, finish_a) AS (boat, own, other)")
+    boats = sides.groupBy("boat").agg(
+        F.count("*").alias("matches"),
+        F.expr("count_if(own < other OR (own IS NOT NULL AND other IS NULL))").alias("wins"),
+        F.expr("count_if(own > other OR (own IS NULL AND other IS NOT NULL))").alias("losses"),
+        F.expr("count_if(own = other)").alias("draws"),
+        F.expr("count_if(own IS NULL AND other IS NULL)").alias("undecided"),
+        F.expr("avg(CASE WHEN own < other THEN (other - own) / 1000000 END)").alias("mean_margin_s"))
+    # One row per boat of the fleet passes through this window.
+    place = F.rank().over(Window.orderBy(F.desc("wins"))).cast("bigint")
+    return boats.select("boat", place.alias("place"), "matches", "wins", "losses", "draws", "undecided", "mean_margin_s")

@@ -57,3 +57,15 @@ def vmg_polar(spark: SparkSession, tables_dir: str) -> DataFrame:
     over rows passing the sensor checks."""
     rows = valid_sensors(decoded_feed(spark, tables_dir, POLAR_INPUT))
     return ops.vmg_polar(rows)
+
+
+def maneuver_loss(spark: SparkSession, tables_dir: str, seconds: int = 10) -> DataFrame:
+    """Per tack or gybe, the speed and VMG lost between the seconds before
+    and after it, ranked by cost."""
+    fields = ["boat", "time", "maneuver", "speed_over_ground_value", "VMG"]
+    return ops.maneuver_loss(decoded_feed(spark, tables_dir, fields), seconds)
+
+
+def match_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fleet's standings over all matches: wins, losses and margins."""
+    return ops.match_standings(decoded_feed(spark, tables_dir, ["boat", "time", "race_number", "opponent", "leg"]))

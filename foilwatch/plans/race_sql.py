@@ -80,3 +80,41 @@ LEG_SPLIT_GAPS_SQL = (
     "min(reached_at) FILTER (WHERE boat = greatest(boat, opponent)) AS reached_b "
     f"FROM ({LEG_TRANSITIONS_SQL}) GROUP BY race_number, least(boat, opponent), "
     "greatest(boat, opponent), leg_number)")
+
+# Speed and VMG lost per tack or gybe over ten seconds on either side.
+MANEUVER_LOSS_SQL = (
+    f"WITH d AS (SELECT * FROM ({DECODED_FEED_SQL}) WHERE \"time\" IS NOT NULL AND boat IS NOT NULL), "
+    "m AS (SELECT DISTINCT boat, \"time\", maneuver FROM d WHERE maneuver IN ('tack', 'gybe')), "
+    "w AS (SELECT m.boat, m.\"time\", m.maneuver, "
+    "avg(speed_over_ground_value) FILTER (WHERE d.\"time\" < m.\"time\") AS speed_before, "
+    "avg(speed_over_ground_value) FILTER (WHERE d.\"time\" > m.\"time\") AS speed_after, "
+    "avg(abs(VMG)) FILTER (WHERE d.\"time\" < m.\"time\") AS vmg_before, "
+    "avg(abs(VMG)) FILTER (WHERE d.\"time\" > m.\"time\") AS vmg_after "
+    "FROM m JOIN d ON d.boat = m.boat AND d.\"time\" BETWEEN m.\"time\" - INTERVAL 10 SECOND "
+    "AND m.\"time\" + INTERVAL 10 SECOND GROUP BY ALL), "
+    "l AS (SELECT *, round(speed_before - speed_after, 9) AS speed_loss, "
+    "round(vmg_before - vmg_after, 9) AS vmg_loss FROM w) "
+    "SELECT boat, \"time\", maneuver, speed_before, speed_after, speed_loss, vmg_before, vmg_after, vmg_loss, "
+    "CASE WHEN vmg_loss IS NOT NULL THEN rank() OVER (PARTITION BY boat, maneuver "
+    "ORDER BY vmg_loss DESC NULLS LAST) END AS cost_rank FROM l")
+
+# Wins, losses and margins per boat over all matches.
+MATCH_STANDINGS_SQL = (
+    "WITH d AS (SELECT upper(trim(boat, ' ')) AS boat, upper(trim(race_number, ' ')) AS race, "
+    "upper(trim(opponent, ' ')) AS opponent, \"time\", leg "
+    f"FROM ({DECODED_FEED_SQL}) WHERE \"time\" IS NOT NULL), "
+    "s AS (SELECT race, boat, opponent, \"time\", leg = 'postrace' AS done FROM d "
+    "WHERE boat <> '' AND race <> '' AND opponent <> '' AND boat <> opponent "
+    "UNION ALL SELECT race, opponent, boat, NULL, false FROM d "
+    "WHERE boat <> '' AND race <> '' AND opponent <> '' AND boat <> opponent), "
+    "f AS (SELECT race, boat, opponent, min(\"time\") FILTER (WHERE done) AS at FROM s GROUP BY ALL), "
+    "p AS (SELECT x.boat, x.at AS own, y.at AS other FROM f x JOIN f y "
+    "ON x.race = y.race AND x.boat = y.opponent AND x.opponent = y.boat), "
+    "b AS (SELECT boat, count(*) AS matches, "
+    "count(*) FILTER (WHERE own < other OR (own IS NOT NULL AND other IS NULL)) AS wins, "
+    "count(*) FILTER (WHERE own > other OR (own IS NULL AND other IS NOT NULL)) AS losses, "
+    "count(*) FILTER (WHERE own = other) AS draws, "
+    "count(*) FILTER (WHERE own IS NULL AND other IS NULL) AS undecided, "
+    "avg(epoch(other - own)) FILTER (WHERE own < other) AS mean_margin_s FROM p GROUP BY boat) "
+    "SELECT boat, rank() OVER (ORDER BY wins DESC) AS place, matches, wins, losses, draws, undecided, "
+    "mean_margin_s FROM b")

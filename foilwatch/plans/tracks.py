@@ -15,6 +15,7 @@ from foilwatch.operators.rollups import navigation_rollup, race_rollup, sample_t
 from foilwatch.session import checkpoint_dir
 from foilwatch.sources.sinks import write_table
 from foilwatch.sources.tables import read_table
+from foilwatch.sources.track_lines import numbered_cells, text_fields, typed_fields
 from foilwatch.sources.tracks import list_track_files, read_tracks
 
 logger = logging.getLogger(__name__)
@@ -106,6 +107,28 @@ def _profiled(spark: SparkSession, raw: DataFrame, files: DataFrame, output_dir:
     return counts.select("source_file", "original_rows", "kept_rows", (F.col("kept_rows") > 0).alias("profiled"))
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> str:
+    folder = f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+    logger.info("%s tables: %s", purpose, folder)
+    return folder
+
+
+def track_file_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Raw track lines as one typed table, fields taken by header name.
+
+    Writes ``tracks`` and ``rejected`` (lines that do not fit their file's
+    header) under ``output_dir`` and returns the first.  Without it they go to
+    a new folder ``track-ingest-<id>`` beside the session's checkpoints, whose
+    path is logged.
+    """
+    output_dir = (output_dir or _new_folder(spark, "track-ingest")).rstrip("/")
+    cells = numbered_cells(read_table(spark, tables_dir, "track_lines"))
+    keys = ["source_file", "line_number"]
+    write_table(typed_fields(text_fields(cells, *keys), *keys), f"{output_dir}/tracks")
+    write_table(cells.filter("_cells IS NULL").select(*keys, "line"), f"{output_dir}/rejected")
+    return spark.read.parquet(f"{output_dir}/tracks")
+
+
 def track_dataset_profile(spark: SparkSession, tables_dir: str,
                           output_dir: str | None = None) -> DataFrame:
     """Profile the whole track folder; one row per file with its row counts
@@ -115,9 +138,7 @@ def track_dataset_profile(spark: SparkSession, tables_dir: str,
     each.  Without it they go to a new folder ``track-profile-<id>`` beside
     the session's checkpoints (``spark.checkpoint.dir``), whose path is logged.
     """
-    if output_dir is None:
-        output_dir = f"{checkpoint_dir(spark)}/track-profile-{uuid.uuid4().hex}"
-        logger.info("track profile tables: %s", output_dir)
+    output_dir = output_dir or _new_folder(spark, "track-profile")
     return _profiled(spark, read_table(spark, tables_dir, "track_rows"),
                      read_table(spark, tables_dir, "track_files"), output_dir)
 

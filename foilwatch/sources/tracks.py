@@ -2,23 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from foilwatch.schema import TELEMETRY_FIELDS
-
-# Types of the track file columns; tack and gybe are booleans in files.
-_TRACK_TYPES = {"double": T.DoubleType(), "string": T.StringType(), "timestamp": T.TimestampType()}
-
-
-def track_schema() -> T.StructType:
-    fields = []
-    for name, kind in TELEMETRY_FIELDS:
-        dtype = T.BooleanType() if name in ("tack", "gybe") else _TRACK_TYPES[kind]
-        fields.append(T.StructField(name, dtype))
-    return T.StructType(fields)
 
+from foilwatch.sources.track_lines import SEPARATORS, text_fields, typed_fields, with_cells
 
 def list_track_files(spark: SparkSession, folder: str) -> DataFrame:
     """The folder listing: path, length and modification time of every file
@@ -27,20 +16,25 @@ def list_track_files(spark: SparkSession, folder: str) -> DataFrame:
             .select("path", "length", F.col("modificationTime").alias("modification_time")))
 
 
-def read_tracks(spark: SparkSession, folder: str, as_text: bool = False) -> DataFrame:
+def read_tracks(spark: SparkSession, folder: str, as_text: bool = False,
+                separators: Sequence[str] = SEPARATORS) -> DataFrame:
     """Rows of every '.csv' file of ``folder`` with ``source_file`` (full
-    path) first.
+    path) first and the telemetry fields by header name.
 
-    Typed reading applies the fixed track schema and turns unreadable values
-    into NULL; text reading keeps every value as a string with '' for empty
-    cells, as the fleet replay publishes them.
+    Fields that a file lacks are NULL and columns of other names are ignored.
+    The separator is the first of ``separators`` that a file's header holds.
+    Typed reading turns unreadable values into NULL; text reading keeps every
+    value as a string with '' for empty cells, as the fleet replay publishes
+    them.  Lines that do not fit their header and damaged files give no row.
     """
-    reader = (spark.read.option("header", "true").option("pathGlobFilter", "*.csv")
-              .option("mode", "PERMISSIVE"))
+    lines = (spark.read.option("pathGlobFilter", "*.csv").option("ignoreCorruptFiles", "true").text(folder)
+             .select(F.col("_metadata.file_path").alias("source_file"),
+                     F.col("_metadata.file_block_start").alias("_start"), F.col("value").alias("line")))
+    headers = (lines.filter("_start = 0").withColumn("_order", F.monotonically_increasing_id())
+               .groupBy("source_file").agg(F.min_by("line", "_order").alias("header")))
+    cells = with_cells(lines.drop("_start"), headers, separators)
+    rows = text_fields(cells.filter("line != header"), "source_file")
     if as_text:
-        schema = T.StructType([T.StructField(n, T.StringType()) for n, _ in TELEMETRY_FIELDS])
-        df = reader.schema(schema).csv(folder)
-        df = df.fillna("")
-    else:
-        df = reader.schema(track_schema()).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX").csv(folder)
-    return df.select(F.col("_metadata.file_path").alias("source_file"), *df.columns)
+        return rows.fillna("")
+    flags = {name: F.lower(name) for name in ("tack", "gybe")}  # some writers capitalise them
+    return typed_fields(rows.withColumns(flags), "source_file")

@@ -17,7 +17,7 @@ JOBS = [
 ] + [
     ("race", n) for n in [
         "race_summary", "foiling_time_by_leg", "leg_transitions", "maneuver_counts",
-        "wind_by_minute", "head_to_head", "leg_split_gaps"]
+        "wind_by_minute", "head_to_head", "leg_split_gaps", "maneuver_loss", "match_standings"]
 ] + [
     ("feed_quality", n) for n in [
         "sensor_validity_counts", "silent_boats", "boat_sessions", "active_boats_approx",

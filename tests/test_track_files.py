@@ -92,3 +92,51 @@ def test_dataset_profile_writes_its_tables_beside_the_checkpoints(spark, sf001):
     (made,) = [d for d in os.listdir(base) if d.startswith("track-profile-") and d not in before]
     assert len([d for d in os.listdir(os.path.join(base, made)) if not d.startswith(".")]) == 8
     assert spark.read.parquet(os.path.join(base, made, "row_counts")).count() == tally
+
+
+HEADERS_AND_LINES = {
+    # Made-up lines: reordered columns, a missing and an unknown one, quotes, and lines that do not fit.
+    "a.csv": ["VMC,boat,VMG,firmware,tack", '1.5,"A ""one"", x",-2,v9,true', "3,,4,v9,yes", "5,B", '6,"open,7,v9,false'],
+    "b.csv": ["boat|VMG|VMC|boat", "C|1|2|no", '"D|d"|x|""|no', '"E"e|1|2|no'],
+}
+
+
+def _expected(name):
+    return {"a.csv": [('A "one", x', -2.0, 1.5, True), (None, 4.0, 3.0, None)],
+            "b.csv": [("C", 1.0, 2.0, None), ("D|d", None, None, None)]}[name]
+
+
+def test_fields_are_taken_by_header_name(spark, scratch):
+    folder = os.path.join(scratch, "mixed_layouts")
+    os.makedirs(folder)
+    for name, lines in HEADERS_AND_LINES.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    rows = read_tracks(spark, folder).collect()
+    for name in HEADERS_AND_LINES:
+        got = [(r.boat, r.VMG, r.VMC, r.tack) for r in rows if r.source_file.endswith(name)]
+        assert sorted(got, key=str) == sorted(_expected(name), key=str)
+
+
+def test_ingest_keeps_lines_that_do_not_fit_aside(spark, scratch):
+    from foilwatch.plans.tracks import track_file_ingest
+
+    tables, out = os.path.join(scratch, "lines_tables"), os.path.join(scratch, "ingested")
+    lines = [(name, k + 1, line) for name, lines in HEADERS_AND_LINES.items() for k, line in enumerate(lines)]
+    lines.append(lines[1])  # a copy
+    spark.createDataFrame(lines, "source_file string, line_number long, line string").write.parquet(
+        os.path.join(tables, "track_lines.parquet"))
+    rows = track_file_ingest(spark, tables, out).orderBy("source_file", "line_number").collect()
+    assert [(r.boat, r.VMG, r.VMC, r.tack) for r in rows] == _expected("a.csv") + _expected("b.csv")
+    aside = spark.read.parquet(os.path.join(out, "rejected")).collect()
+    assert {(r.source_file, r.line_number) for r in aside} == {("a.csv", 4), ("a.csv", 5), ("b.csv", 4)}
+
+
+def test_a_damaged_file_does_not_stop_the_others(spark, scratch):
+    folder = os.path.join(scratch, "damaged")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "good.csv"), "w") as fh:
+        fh.write("boat,VMG\nA,1\n")
+    with open(os.path.join(folder, "bad.csv"), "wb") as fh:
+        fh.write(bytes(range(256)) * 4)
+    assert [r.boat for r in read_tracks(spark, folder).filter("VMG = 1").collect()] == ["A"]
