@@ -100,8 +100,11 @@ def near_texts(
     )
     hashed = checkpointed(hashed).select("text_key", F.explode("bands").alias("band"))
     shared = hashed.groupBy("band").agg(F.min("text_key").alias("hub"), F.max("text_key").alias("last")).where("hub != last")
+    # A text has a hub for each band at most. Linking it and its hubs to the least of them connects the
+    # same texts, and links among hubs are the same for all texts of a group.
+    hubs = hashed.join(shared, "band").groupBy("text_key").agg(F.collect_set("hub").alias("hubs"))
     candidates = connected_components(
-        hashed.join(shared, "band").select(F.col("text_key").alias("a"), F.col("hub").alias("b"))
+        hubs.select(F.explode(F.array_append("hubs", F.col("text_key"))).alias("a"), F.array_min("hubs").alias("b"))
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
