@@ -23,7 +23,7 @@ from foilwatch.llm.common import checkpointed, runs
 END = np.uint64(0x9E3779B97F4A7C15)
 #: Tokens after which a chunk is full, and tokens that are scored at once.
 CHUNK, SLICE = 3_000_000, 1 << 18
-#: The weights are learnt on every so many-th text of one in so many chunks.
+#: The weights are learnt on every so many-th training text.
 HELD_OUT = 4
 #: Steps in an octave to which ratios of estimates are rounded when the weights are learnt.
 FINE = 4
@@ -55,26 +55,32 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts (id, train, text) as chunks. Results are checkpointed, so their numbers hold from then on."""
-    number = TaskContext.get().partitionId() << 32
+    """Texts (id, train, text) as chunks. Every HELD_OUT-th training text goes to chunks with odd numbers,
+    so that the weights can be learnt without the others. Results are checkpointed, so the numbers hold
+    from then on."""
+    first = TaskContext.get().partitionId() << 32
     schema = pa.schema([("chunk", pa.int64()), ("ids", pa.list_(pa.string())), *((x, pa.binary()) for x in ("train", "lengths", "words", "hashes"))])
-    held, size = [], 0
+    texts, sizes, numbers, trained = ([], []), [0, 0], [first, first + 1], 0
 
-    def full() -> pa.RecordBatch:
-        ids, train, tokens = zip(*held, strict=True)
+    def full(odd: int) -> pa.RecordBatch:
+        ids, train, tokens = zip(*texts[odd], strict=True)
         hashes, words = np.unique(np.concatenate(tokens), return_inverse=True)
-        row = [number, list(ids), np.array(train, np.uint8), np.array([len(x) for x in tokens], np.int64), words.astype(np.uint32), hashes]
+        row = [numbers[odd], list(ids), np.array(train, np.uint8), np.array([len(x) for x in tokens], np.int64), words.astype(np.uint32), hashes]
         return pa.RecordBatch.from_arrays([pa.array([_packed(x) if isinstance(x, np.ndarray) else x], f.type) for x, f in zip(row, schema, strict=True)], schema=schema)
 
     for batch in batches:
         for name, train, text in zip(*(batch[x] for x in ("id", "train", "text")), strict=True):
-            held.append((name.as_py(), train.as_py(), _tokens(text.as_py())))
-            size += len(held[-1][2])
-            if size >= CHUNK:
-                yield full()
-                held, size, number = [], 0, number + 1
-    if held:
-        yield full()
+            odd = int(train.as_py() and trained % HELD_OUT == 0)
+            trained += train.as_py()
+            texts[odd].append((name.as_py(), train.as_py(), _tokens(text.as_py())))
+            sizes[odd] += len(texts[odd][-1][2])
+            if sizes[odd] >= CHUNK:
+                yield full(odd)
+                texts[odd].clear()
+                sizes[odd], numbers[odd] = 0, numbers[odd] + 2
+    for odd in (0, 1):
+        if texts[odd]:
+            yield full(odd)
 
 
 class _Chunk:
@@ -160,24 +166,21 @@ def _level(context: np.ndarray) -> np.ndarray:
 
 
 def _held_out_events(tokens: int, types: int):
-    """Counts of held-out pairs by context level and by how the estimates for them compare, when the
-    held-out texts' own counts are taken away."""
+    """Counts of the pairs in chunks of held-out texts by context level and by how the estimates for them
+    compare, when the chunk's own counts are taken away."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, words, pairs in _answered(batches):
-            held = chunk.train & (np.arange(len(chunk.train)) % HELD_OUT == 0)
-            own_words, own_pairs = chunk.counts(held)
-            chosen = np.repeat(held, chunk.lengths)
-            _, first = np.unique(chunk.pair[chosen], return_index=True)
-            at = np.flatnonzero(chosen)[first]
-            words, pairs = words.astype(np.int64) - own_words, pairs.astype(np.int64) - own_pairs
-            pair, context, word = pairs[chunk.pair[at]], words[chunk.before[at]], words[chunk.now[at]]
+            own_words, own_pairs = chunk.counts(chunk.train)
+            _, at = np.unique(chunk.pair, return_index=True)
+            words, pair = words.astype(np.int64) - own_words, pairs.astype(np.int64) - own_pairs
+            context, word = words[chunk.before[at]], words[chunk.now[at]]
             rest = max(tokens - own_words.sum(), 1)
             with np.errstate(divide="ignore", invalid="ignore"):
                 bigram = np.where(pair > 0, np.rint(FINE * np.log2(pair / context * rest / word)), -999)
                 uniform = np.where(word > 0, np.rint(FINE * np.log2(rest / word / (types + 1))), -999)
             events = pd.DataFrame({"level": _level(context), "bigram": bigram, "uniform": uniform}).astype("int32")
-            events["seen"] = own_pairs[chunk.pair[at]].astype("int64")
+            events["seen"] = own_pairs.astype("int64")
             yield pa.RecordBatch.from_pandas(events.groupby(["level", "bigram", "uniform"], as_index=False)["seen"].sum(), preserve_index=False)
 
     return count
@@ -263,14 +266,11 @@ def scored(documents: DataFrame, train: Column, id_column: str = "doc_id", text_
         .sortWithinPartitions("kind", "bucket")
         .mapInArrow(_answers, "chunk long, kind int, bucket int, totals binary, tokens long, types long")
     )
-    sums = answers.where("kind = 1").agg(F.sum("tokens"), F.sum("types"), F.min("chunk")).first()
-    tokens, types, some_chunk = (x or 0 for x in sums)
+    tokens, types = (x or 0 for x in answers.where("kind = 1").agg(F.sum("tokens"), F.sum("types")).first())
     answered = chunks.withColumns({"kind": F.lit(0), "bucket": F.lit(0)}).unionByName(
         answers.drop("tokens", "types"), allowMissingColumns=True
     )
-    fold = F.pmod(F.xxhash64("chunk"), F.lit(HELD_OUT))
-    held_out = answered.where(fold == F.pmod(F.xxhash64(F.lit(some_chunk).cast("long")), F.lit(HELD_OUT)))
-    events = _by_chunk(held_out).mapInArrow(
+    events = _by_chunk(answered.where("chunk % 2 = 1")).mapInArrow(
         _held_out_events(tokens, types), "level int, bigram int, uniform int, seen long"
     )
     weights = learn_weights(events.groupBy("level", "bigram", "uniform").agg(F.sum("seen").alias("seen")).toPandas())

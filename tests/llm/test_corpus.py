@@ -114,6 +114,14 @@ def test_model_beats_word_counts_on_held_out_text(spark):
     assert held[0] > 0.6 * held[1] and scores.where("doc_id = 500").first().n_tokens == 1 and scores.count() == 201
 
 
+def test_held_out_texts_come_from_all_partitions(spark, monkeypatch):
+    learn, seen = interpolated_lm.learn_weights, []
+    monkeypatch.setattr(interpolated_lm, "learn_weights", lambda events: seen.append(events["seen"].sum()) or learn(events))
+    rows = spark.range(0, 160, 1, 8).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("a b"), F.col("id")).alias("text"))
+    assert interpolated_lm.scored(rows, F.lit(True)).count() == 160
+    assert seen == [160 // interpolated_lm.HELD_OUT * 4]
+
+
 def test_license_notices():
     index = licenses.NoticeIndex(licenses.NOTICES)
     changed = licenses.NOTICES["MIT"].replace("free of charge", "at no charge")
