@@ -30,7 +30,7 @@ FINE = 4
 #: Weights are learnt for contexts of each power of two of occurrences.
 LEVELS = 64
 
-_CHUNK_COLUMNS = "chunk long, ids array<string>, train binary, lengths binary, words binary, hashes binary"
+_CHUNK_COLUMNS = "chunk long, size long, ids array<string>, train binary, lengths binary, words binary, hashes binary"
 
 
 def _tokens(text: str | None) -> np.ndarray:
@@ -59,13 +59,13 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     so that the weights can be learnt without the others. Results are checkpointed, so the numbers hold
     from then on."""
     first = TaskContext.get().partitionId() << 32
-    schema = pa.schema([("chunk", pa.int64()), ("ids", pa.list_(pa.string())), *((x, pa.binary()) for x in ("train", "lengths", "words", "hashes"))])
+    schema = pa.schema([("chunk", pa.int64()), ("size", pa.int64()), ("ids", pa.list_(pa.string())), *((x, pa.binary()) for x in ("train", "lengths", "words", "hashes"))])
     texts, sizes, numbers, trained = ([], []), [0, 0], [first, first + 1], 0
 
     def full(odd: int) -> pa.RecordBatch:
         ids, train, tokens = zip(*texts[odd], strict=True)
         hashes, words = np.unique(np.concatenate(tokens), return_inverse=True)
-        row = [numbers[odd], list(ids), np.array(train, np.uint8), np.array([len(x) for x in tokens], np.int64), words.astype(np.uint32), hashes]
+        row = [numbers[odd], sizes[odd], list(ids), np.array(train, np.uint8), np.array([len(x) for x in tokens], np.int64), words.astype(np.uint32), hashes]
         return pa.RecordBatch.from_arrays([pa.array([_packed(x) if isinstance(x, np.ndarray) else x], f.type) for x, f in zip(row, schema, strict=True)], schema=schema)
 
     for batch in batches:
@@ -106,6 +106,12 @@ class _Chunk:
         return np.bincount(self.now[chosen], minlength=len(self.hashes)), np.bincount(self.pair[chosen], minlength=len(self.pairs))
 
 
+def bucket_count(tokens: int, tasks: int) -> int:
+    """Buckets for a corpus of so many tokens: enough for all tasks, and so many that a bucket holds about
+    as much as a chunk, however large the corpus. A task takes its buckets one after another."""
+    return max(tasks, -(-tokens // CHUNK))
+
+
 def _questions(buckets: int):
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         borders = np.array([(k << 64) // buckets for k in range(1, buckets)], np.uint64)
@@ -114,13 +120,14 @@ def _questions(buckets: int):
                 chunk = _Chunk(row)
                 for kind, keys, own in zip((1, 2), (chunk.hashes, chunk.pairs), chunk.counts(chunk.train), strict=True):
                     cuts = np.searchsorted(keys, borders)
-                    parts = [(np.diff(k, prepend=np.uint64(0)), c) for k, c in zip(np.split(keys, cuts), np.split(own.astype(np.uint32), cuts), strict=True)]
+                    split = enumerate(zip(np.split(keys, cuts), np.split(own.astype(np.uint32), cuts), strict=True))
+                    parts = [(bucket, np.diff(k, prepend=np.uint64(0)), c) for bucket, (k, c) in split if len(k)]
                     yield pa.RecordBatch.from_pydict({
-                        "chunk": [row["chunk"]] * buckets,
-                        "kind": pa.array([kind] * buckets, pa.int32()),
-                        "bucket": pa.array(range(buckets), pa.int32()),
-                        "keys": [_packed(k) for k, _ in parts],
-                        "own": [_packed(c) for _, c in parts],
+                        "chunk": [row["chunk"]] * len(parts),
+                        "kind": pa.array([kind] * len(parts), pa.int32()),
+                        "bucket": pa.array([bucket for bucket, _, _ in parts], pa.int32()),
+                        "keys": [_packed(k) for _, k, _ in parts],
+                        "own": [_packed(c) for _, _, c in parts],
                     })
 
     return ask
@@ -257,9 +264,10 @@ def scored(documents: DataFrame, train: Column, id_column: str = "doc_id", text_
     A null text is an empty one. Ids may be null or repeat. Without training documents every token is new.
     """
     spark = documents.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select(F.col(id_column).cast("string").alias("id"), F.coalesce(train, F.lit(False)).alias("train"), F.col(text_column).alias("text"))
     chunks = checkpointed(rows.mapInArrow(_chunks, _CHUNK_COLUMNS))
+    size = chunks.agg(F.sum("size")).first()[0] or 0
+    buckets = bucket_count(size, int(spark.conf.get("spark.sql.shuffle.partitions")))
     answers = checkpointed(
         chunks.mapInArrow(_questions(buckets), "chunk long, kind int, bucket int, keys binary, own binary")
         .repartition("kind", "bucket")
@@ -267,7 +275,7 @@ def scored(documents: DataFrame, train: Column, id_column: str = "doc_id", text_
         .mapInArrow(_answers, "chunk long, kind int, bucket int, totals binary, tokens long, types long")
     )
     tokens, types = (x or 0 for x in answers.where("kind = 1").agg(F.sum("tokens"), F.sum("types")).first())
-    answered = chunks.withColumns({"kind": F.lit(0), "bucket": F.lit(0)}).unionByName(
+    answered = chunks.drop("size").withColumns({"kind": F.lit(0), "bucket": F.lit(0)}).unionByName(
         answers.drop("tokens", "types"), allowMissingColumns=True
     )
     events = _by_chunk(answered.where("chunk % 2 = 1")).mapInArrow(

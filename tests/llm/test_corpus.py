@@ -122,6 +122,15 @@ def test_held_out_texts_come_from_all_partitions(spark, monkeypatch):
     assert seen == [160 // interpolated_lm.HELD_OUT * 4]
 
 
+def test_buckets_stay_small_in_a_large_corpus(spark, monkeypatch):
+    assert all(tokens / interpolated_lm.bucket_count(tokens, 8) <= interpolated_lm.CHUNK for tokens in (0, 10**6, 10**9, 10**12))
+    rows = spark.range(40).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("a b"), F.col("id") % 7).alias("text"))
+    few = {r.doc_id: r.score for r in interpolated_lm.scored(rows, F.lit(True)).collect()}
+    monkeypatch.setattr(interpolated_lm, "CHUNK", 2)
+    many = {r.doc_id: r.score for r in interpolated_lm.scored(rows, F.lit(True)).collect()}
+    assert few == pytest.approx(many)
+
+
 def test_license_notices():
     index = licenses.NoticeIndex(licenses.NOTICES)
     changed = licenses.NOTICES["MIT"].replace("free of charge", "at no charge")
