@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
 
 import numpy as np
@@ -48,6 +48,25 @@ NOTICES = {
     "CC0-1.0": "This work is dedicated to the public domain under CC0 1.0.",
 }
 
+_GPL = ("GNU General Public License version 3", "GNU General Public License v3", "GNU GPL version 3", "GNU GPL v3", "GNU GPLv3",
+        "GPL version 3", "GPL v3", "GPLv3", "GNU General Public License 3.0", "GNU GPL 3.0", "GPL 3.0")
+_LATER = ("or later", "or newer", "or any later version", "or at your option any later version")
+
+#: What a short statement such as "Released under the MIT License" calls a license, by SPDX identifier.
+#: The identifiers themselves count too.
+NAMES = {
+    "Apache-2.0": ("Apache License Version 2.0", "Apache License v2.0", "Apache License 2.0", "Apache Version 2.0", "Apache v2.0"),
+    "MIT": ("Expat",),
+    "BSD-3-Clause": ("3-Clause BSD", "Three-Clause BSD", "New BSD", "Modified BSD", "Revised BSD"),
+    "GPL-3.0-or-later": tuple(f"{name}{zero} {later}" for name in _GPL for zero in ("", ".0") for later in _LATER),
+    "GPL-3.0-only": (*_GPL, *(f"{name}.0" for name in _GPL)),
+    "MPL-2.0": ("Mozilla Public License Version 2.0", "Mozilla Public License v. 2.0", "Mozilla Public License v2.0", "Mozilla Public License 2.0"),
+    "CC-BY-4.0": ("Creative Commons Attribution 4.0",),
+    "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0",),
+    "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0",),
+    "CC0-1.0": ("CC0", "Creative Commons Zero 1.0", "Creative Commons Zero v1.0"),
+}
+
 #: Words in a fingerprint, and neighbouring fingerprints of which the least is kept: any five words
 #: that a text shares with a notice show.
 GRAM, WINDOW = 3, 3
@@ -59,6 +78,33 @@ MATCHES = "array<struct<license:string,coverage:double,matched_words:int,begin:i
 _WORD = regex.compile(r"[\p{L}\p{N}]+")
 
 
+_GAP = r"[^\p{L}\p{N}]+"
+
+
+def _phrase(text: str) -> str:
+    """The words of a text, lower-cased, with one blank between them."""
+    return " ".join(_WORD.findall(text.lower())).replace("licence", "license")
+
+
+#: The license that each name stands for.
+_NAMED = {_phrase(name): license for license, names in NAMES.items() for name in (license, *names)}
+
+
+def _any(phrases: Iterable[str]) -> str:
+    """A pattern for any of the phrases, the longest that fits."""
+    longest = sorted(phrases, key=len, reverse=True)
+    return "(?:" + "|".join(x.replace("license", "licen[cs]e").replace(" ", _GAP) for x in longest) + ")"
+
+
+#: A statement holds every word of the name: one word tells many licenses apart.
+_STATEMENT = regex.compile(
+    rf"\b(?:(?:licen[cs]ed|released|distributed|published|provided|available|shared){_GAP}under|spdx{_GAP}license{_GAP}identifier)"
+    rf"(?:{_GAP}the{_GAP}terms{_GAP}(?:and{_GAP}conditions{_GAP})?of)?(?:{_GAP}(?:the|an?))?{_GAP}(?P<name>{_any(_NAMED)})"
+    rf"(?:{_GAP}(?:international|universal))?(?:{_GAP}(?:public{_GAP})?licen[cs]e)?(?!\+|-?[\p{{L}}\p{{N}}]|\s+no\s+attribution)",
+    regex.IGNORECASE,
+)
+
+
 def _words(text: str) -> np.ndarray:
     words = [word.lower() for word in _WORD.findall(text)]
     return pd.util.hash_array(np.array(words, dtype=object), categorize=False)
@@ -102,9 +148,10 @@ def aligned(notice: np.ndarray, words: np.ndarray, shift: int) -> list[tuple[int
 
 
 class NoticeIndex:
-    """An inverted index of the notices' fingerprints."""
+    """An inverted index of the notices' fingerprints. Short statements are found for the same licenses."""
 
     def __init__(self, notices: Mapping[str, str]):
+        self.names = set(notices)
         self.notices = [(name, _words(text)) for name, text in notices.items()]
         self.places: dict[int, list[tuple[int, int]]] = {}
         for number, (_, words) in enumerate(self.notices):
@@ -134,9 +181,13 @@ class NoticeIndex:
                 if len(pairs) >= least * len(notice):
                     found.append((len(pairs) / len(notice), len(pairs), pairs[0][1], pairs[-1][1], name))
         spans = [m.span() for m in _WORD.finditer(text)] if found else []
+        places = [(coverage, matched, spans[first][0], spans[end][1], name) for coverage, matched, first, end, name in found]
+        for m in _STATEMENT.finditer(text):
+            name = _NAMED[_phrase(m["name"])]
+            if name in self.names:
+                places.append((1.0, len(_WORD.findall(m[0])), *m.span(), name))
         kept: list[dict] = []
-        for coverage, matched, first, end, name in sorted(found, key=lambda x: (-x[1], -x[0], x[2], x[4])):
-            begin, stop = spans[first][0], spans[end][1]
+        for coverage, matched, begin, stop, name in sorted(places, key=lambda x: (-x[1], -x[0], x[2], x[4])):
             if all(stop <= x["begin"] or begin >= x["end"] for x in kept):
                 kept.append({"license": name, "coverage": coverage, "matched_words": matched, "begin": begin, "end": stop})
         return sorted(kept, key=lambda x: x["begin"])
@@ -149,6 +200,7 @@ def _index(notices: tuple[tuple[str, str], ...]) -> NoticeIndex:
 
 def licenses_in(text: Column, notices: Mapping[str, str], least: float = 0.8) -> Column:
     """The license notices that a text holds, in order: (license, coverage, matched_words, begin, end).
+    Short statements that name one of these licenses, like "Released under the MIT License", count as well.
 
     `coverage` is the share of the notice's words that the text has in the same order, `least` or more;
     `begin` and `end` are the places in characters of the first and last of them. Case and punctuation

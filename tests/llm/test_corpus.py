@@ -139,6 +139,26 @@ def test_license_notices():
     assert index.find(_text(1), 0.8) == []
 
 
+def test_short_license_statements():
+    index = licenses.NoticeIndex(licenses.NOTICES)
+    stated = {
+        "Released under the MIT License.": "MIT",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "Distributed under the terms of the 3-Clause BSD licence.": "BSD-3-Clause",
+        "Licensed under the GNU GPL v3 or later.": "GPL-3.0-or-later",
+        "Available under the GPLv3.": "GPL-3.0-only",
+        "Licensed under the Mozilla Public License 2.0.": "MPL-2.0",
+        "Shared under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "Released under CC0.": "CC0-1.0",
+        "SPDX-License-Identifier: CC-BY-4.0": "CC-BY-4.0",
+    }
+    for text, name in stated.items():
+        found = index.find(f"Some words. {text} More words.", 0.8)
+        assert [(x["license"], x["coverage"], x["begin"]) for x in found] == [(name, 1.0, 12)], text
+    assert all(not index.find(x, 0.8) for x in ("Released under the BSD License.", "SPDX-License-Identifier: MIT-0", "Released under pressure."))
+    assert [x["license"] for x in index.find(licenses.NOTICES["Apache-2.0"], 0.8)] == ["Apache-2.0"]
+
+
 def test_language_of_documents(spark, data_root):
     known = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
     odd = spark.createDataFrame([(-1, None, None, None, 0), (-2, "", "en", "src0", 0)], DOCS)
