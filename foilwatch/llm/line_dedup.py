@@ -20,7 +20,7 @@ def _line_keys(host: Column, text: Column) -> Column:
 
 
 def boilerplate_lines(
-    pages: DataFrame, host_column: str, text_column: str, ratio: float = 0.1, min_pages: int = 10
+    pages: DataFrame, host_column: str, text_column: str, ratio: float = 0.1, min_pages: int = 3
 ) -> DataFrame:
     """(host, line_key, pages, site_pages): the lines that are on more than `ratio` of their site's
     pages and on `min_pages` at least. A null host is a site of its own."""
@@ -43,13 +43,13 @@ def without_boilerplate(
     host_column: str = "source",
     text_column: str = "text",
     ratio: float = 0.1,
-    min_pages: int = 10,
+    min_pages: int = 3,
     dropped_column: str | None = None,
 ) -> DataFrame:
     """The pages without their boilerplate lines; rows and other columns stay as they are.
 
     A line goes from every page of a site if more than `ratio` of the site's pages hold it, and
-    `min_pages` at least, so that a small site's few pages don't condemn each other. A page counts
+    `min_pages` at least, since a line on one or two pages of a tiny site is no pattern yet. A page counts
     once for a line that it repeats. Blank lines stay. A page of boilerplate alone is left with an
     empty text, a null text stays null. `dropped_column` names a column for the number of lines
     dropped, if it is wanted.

@@ -65,6 +65,12 @@ def test_boilerplate_goes_where_it_is_common(spark):
     assert found[3] == "page 3" and found[50] == "menu\nother" and found[51] is None and len(found) == 22
 
 
+def test_boilerplate_goes_from_small_sites(spark):
+    rows = [(k, f"footer\n{'pair' if k < 2 else 'page'} {k // 2 if k < 2 else k}", "en", "s", 1) for k in range(9)]
+    found = {r.doc_id: r.text for r in line_dedup.without_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found[5] == "page 5" and found[0] == found[1] == "pair 0"
+
+
 def test_tokens_equal_the_reference_and_decode(spark, docs):
     path = rank_file()
     reference, tokens = rank_files.reference_encoder(path), byte_bpe.tokenizer(path)
