@@ -24,7 +24,10 @@ STRIDE = 4
 #: Independent walks, samples of places taken from each, and places in a sample. With one word in ten
 #: replaced, dropped or added, 98 % of items meet in at least one sample; with one in seven, 89 %.
 WALKS, SAMPLES, PLACES = 4, 8, 4
-#: Items that travel to the executors at once; more take further columns, not more memory.
+#: Samples find fewer of the longer items, so items of more than LONG words are entered as windows of WINDOW
+#: words. One window that is found leads to the whole item.
+LONG, WINDOW = 60, 40
+#: Items that travel to the executors at once, long ones counted by their length; more take further columns, not more memory.
 ITEMS_AT_ONCE = 20_000
 #: Windows that walk side by side.
 TOGETHER = 1 << 15
@@ -38,7 +41,8 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int | None, np.ndarray]], most_edits: float):
         self.items, self.most_edits = items, most_edits
         self.different = [set(words.tolist()) for _, words in items]
-        lengths = [max(len(words) - STRIDE + 1, 1) for _, words in items]
+        windows = [(number, *window) for number, (_, words) in enumerate(items) for window in self._windows(len(words))]
+        lengths = [max(length - STRIDE + 1, 1) for _, _, length in windows]
         self.sizes = sorted({self._size(n) for n in lengths})
         draw = np.random.default_rng(5)
         steps = self._steps(max(self.sizes, default=1))
@@ -48,18 +52,24 @@ class ItemIndex:
             for walk in range(WALKS)
             for size in self.sizes
         }
-        entries: dict[tuple[int, int, int], list[tuple[int, int]]] = {}
-        for number, (_, words) in enumerate(items):
-            size = self._size(lengths[number])
-            padded = np.concatenate([short(words), np.zeros(steps + STRIDE, np.uint32)])
-            for sample, hashes in self._samples(padded, np.arange(STRIDE), [size]):
+        entries: dict[tuple[int, int, int], list[tuple[int, int, int]]] = {}
+        for (number, start, _), length in zip(windows, lengths, strict=True):
+            padded = np.concatenate([short(items[number][1][start:]), np.zeros(steps + STRIDE, np.uint32)])
+            for sample, hashes in self._samples(padded, np.arange(STRIDE), [self._size(length)]):
                 for offset, value in enumerate(hashes.tolist()):
-                    entries.setdefault((*sample, value), []).append((number, offset))
+                    entries.setdefault((*sample, value), []).append((number, start, offset))
         self.entries = entries
         self.seen: dict[tuple[int, int, int], np.ndarray] = {}
         for *sample, value in entries:
             self.seen.setdefault(tuple(sample), np.zeros(1 << 18, bool))[value >> 14] = True
 
+    @staticmethod
+    def _windows(words: int) -> list[tuple[int, int]]:
+        """(start, length) of the windows by which an item of so many words is found."""
+        if words <= LONG:
+            return [(0, words)]
+        return [(int(start), WINDOW) for start in np.linspace(0, words - WINDOW, -(-words // WINDOW))]
+
     @staticmethod
     def _size(words: int) -> int:
         """Items are grouped by the power of 1.5 that their length reaches."""
@@ -102,23 +112,26 @@ class ItemIndex:
             begins = np.arange(begin, min(begin + STRIDE * TOGETHER, int(bounds[-1])), STRIDE)
             for sample, hashes in self._samples(line, begins, self.sizes):
                 for k in np.flatnonzero(self.seen[sample][hashes >> np.uint32(14)]).tolist():
-                    for number, offset in self.entries.get((*sample, int(hashes[k])), ()):
-                        candidates.add((number, int(begins[k]) - offset))
+                    for number, start, offset in self.entries.get((*sample, int(hashes[k])), ()):
+                        candidates.add((number, start, int(begins[k]) - offset))
+        places: dict[tuple[int, int], set[int]] = {}
+        for number, start, place in candidates:
+            text = int(np.searchsorted(bounds, place + min(STRIDE, len(self.items[number][1])) - 1, side="right")) - 1
+            if text < len(texts):
+                places.setdefault((text, number), set()).add(place - start - int(bounds[text]))
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for number, begin in candidates:
+        for (text, number), begins in places.items():
             item = self.items[number][1]
-            text = int(np.searchsorted(bounds, begin + min(STRIDE, len(item)) - 1, side="right")) - 1
-            if text >= len(texts):
-                continue
             most = int(self.most_edits * len(item))
-            first = max(begin - bounds[text] - most - STRIDE, 0)
-            near = words[text][first : first + len(item) + 2 * (most + STRIDE)]
-            if len(self.different[number].difference(near.tolist())) > most:
-                continue  # each word that is missing takes an edit
-            edits, start, end = best_place(item, near)
-            if edits <= most:
-                found = (edits, int(first) + start, end - start)
-                best[text, number] = min(best.get((text, number), found), found)
+            for low, high in joined(sorted(begins), most + STRIDE):
+                first = max(low - most - STRIDE, 0)
+                near = words[text][first : high + len(item) + most + STRIDE]
+                if len(self.different[number].difference(near.tolist())) > most:
+                    continue  # each word that is missing takes an edit
+                edits, start, end = best_place(item, near)
+                if edits <= most:
+                    found = (edits, first + start, end - start)
+                    best[text, number] = min(best.get((text, number), found), found)
         for (text, number), (edits, start, length) in sorted(best.items()):
             leaks[text].append((self.items[number][0], edits, start, length))
         return leaks
@@ -134,6 +147,12 @@ def short(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(32)).astype(np.uint32)
 
 
+def joined(places: list[int], gap: int) -> list[tuple[int, int]]:
+    """The first and last of each run of ascending places that are at most `gap` apart."""
+    cuts = [k for k in range(1, len(places)) if places[k] - places[k - 1] > gap]
+    return [(places[a], places[b - 1]) for a, b in zip([0, *cuts], [*cuts, len(places)], strict=True)]
+
+
 def best_place(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
     """(edits, start, end) of the stretch of `words` that takes the fewest word edits to become the item."""
     unit = 1 << 32  # a cell holds its edits in the upper half and where its stretch starts in the lower
@@ -155,7 +174,8 @@ def leaks_in(text: Column, benchmark: DataFrame, min_words: int = 8, most_edits:
     Items of fewer than `min_words` words are common phrases and match nothing, like null ones. Items
     that repeat are reported as often. A null or empty text holds nothing.
     """
-    rounds = -(-benchmark.count() // ITEMS_AT_ONCE) or 1
+    share = F.greatest(F.lit(1), F.ceil(F.size(F.split("text", r"\s+")) / LONG))
+    rounds = -(-(benchmark.agg(F.sum(share)).first()[0] or 0) // ITEMS_AT_ONCE) or 1
     found = []
     for k in range(rounds):
         part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(rounds)) == k).select("item_id", "text")

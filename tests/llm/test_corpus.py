@@ -104,6 +104,20 @@ def test_edited_items_are_found(spark, docs):
     assert {r.doc_id for r in decontaminate.without_leaks(docs, benchmark).collect()} == {1, 2, 3, 5, 6, None, 7, 8}
 
 
+def test_long_edited_items_are_found():
+    items = [(k, word_hashes(_text(3000 + k, 100 + 5 * k))) for k in range(40)]
+    index, draw, texts = decontaminate.ItemIndex(items, 0.2), random.Random(3), []
+    for k in range(40):
+        words = _text(3000 + k, 100 + 5 * k).split()
+        for _ in range(int(0.19 * len(words))):
+            place = draw.randrange(len(words))
+            words[place : place + draw.randint(0, 1)] = draw.choice([[], ["changed"]])
+        texts.append(" ".join([_text(4000 + k, k), *words, _text(5000 + k, 30)]))
+    found = index.find(texts)
+    assert sum(any(x[0] == k for x in one) for k, one in enumerate(found)) >= 38
+    assert all(x[0] == k for k, one in enumerate(found) for x in one)
+
+
 def test_model_beats_word_counts_on_held_out_text(spark):
     draw = random.Random(4)
     follow = {w: draw.sample(range(50), 3) for w in range(50)}
