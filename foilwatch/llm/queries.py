@@ -14,6 +14,7 @@ from foilwatch.llm import (
     language_id,
     licenses,
     line_dedup,
+    main_text,
     ngram_join,
     rank_files,
     sharding,
@@ -127,3 +128,9 @@ def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_id.with_language(documents.unionByName(pages), LANGUAGES).select(
         "doc_id", "page_id", "host", "declared", "language", "confidence"
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = main_text.with_main_text(_table(spark, tables_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
