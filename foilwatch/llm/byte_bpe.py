@@ -11,12 +11,13 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from foilwatch.llm.common import kept
 from foilwatch.llm.rank_files import SPLIT_PATTERN, read_ranks
 
 #: White space as Unicode has it, which is what the vocabularies' split pattern means by \s.
 _BLANK = r"\t-\r \x85\xa0  -     　"
-#: Parts of texts whose tokens a Python worker remembers, and their greatest length.
-REMEMBERED, SHORT = 200_000, 40
+#: Parts of texts whose tokens a Python worker remembers, and pairs of tokens; the parts' greatest length.
+REMEMBERED, SHORT = 100_000, 40
 #: Rows that are encoded or decoded at once.
 TOGETHER = 256
 
@@ -29,7 +30,7 @@ class ByteBpe(dict):
         super().__init__()
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.neighbours: dict[int, bool] = {}
         # Tokens that merges lead to, from the single byte at the token's left or right edge up to itself.
         self.left_edge: dict[int, list[int]] = {}
         self.right_edge: dict[int, list[int]] = {}
@@ -74,9 +75,12 @@ class ByteBpe(dict):
                 j += 1
 
     def _can_follow(self, left: int, right: int) -> bool:
-        known = self.neighbours.get((left, right))
+        pair = left << 32 | right
+        known = self.neighbours.get(pair)
         if known is None:
-            known = self.neighbours[left, right] = self._stay_apart(left, right)
+            if len(self.neighbours) >= REMEMBERED:
+                self.neighbours.clear()
+            known = self.neighbours[pair] = self._stay_apart(left, right)
         return known
 
     def encode(self, part: bytes) -> list[int]:
@@ -117,9 +121,8 @@ class ByteBpe(dict):
         return packed
 
 
-@cache
 def tokenizer(path: str) -> ByteBpe:
-    return ByteBpe(read_ranks(path))
+    return kept(("byte-level BPE", path), lambda: ByteBpe(read_ranks(path)))
 
 
 @cache

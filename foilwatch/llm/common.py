@@ -2,30 +2,32 @@
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foilwatch.session import checkpoint_dir
 
-def shared_folder(spark: SparkSession) -> str:
-    """Where the session keeps checkpoints, which all its machines can reach. A session without such a
-    folder gets a temporary one, which suits a local master only."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = context.getConf().get("spark.checkpoint.dir")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
-    return context.getCheckpointDir()
+_kept: dict[Hashable, object] = {}
+
+
+def kept(key: Hashable, make: Callable[[], object]) -> object:
+    """What `make` gives, held for later tasks of a Python worker until they ask for something else. So a
+    worker that lives through many jobs has one large table in memory, not those of all."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """`df` written once to the shared folder and read from there, so that lost executors cost no
     recomputation."""
-    shared_folder(df.sparkSession)
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint()
 
 

@@ -7,8 +7,8 @@ edit distance become sequences that agree in most places, so that samples of pla
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foilwatch.llm.common import word_hashes
+from foilwatch.llm.common import kept, word_hashes
 
 #: Windows begin at every STRIDE-th word of the documents; items are entered once for each way to lie
 #: between those, less the words before the first such place.
@@ -137,12 +137,6 @@ class ItemIndex:
         return leaks
 
 
-@lru_cache(maxsize=4)
-def _index(items: Broadcast, most_edits: float) -> ItemIndex:
-    """An index for all tasks that a Python worker runs."""
-    return ItemIndex(items.value, most_edits)
-
-
 def short(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(32)).astype(np.uint32)
 
@@ -186,9 +180,11 @@ def leaks_in(text: Column, benchmark: DataFrame, min_words: int = 8, most_edits:
 
 
 def _finder(items: Broadcast, most_edits: float) -> Callable[[Column], Column]:
+    name = uuid.uuid4().hex
+
     @F.pandas_udf(LEAKS)
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        index = _index(items, most_edits)
+        index = kept(("benchmark items", name), lambda: ItemIndex(items.value, most_edits))
         for texts in batches:
             leaks = index.find(texts.tolist())
             yield pd.Series([[dict(zip(("item", "edits", "first_word", "words"), x, strict=True)) for x in one] for one in leaks])

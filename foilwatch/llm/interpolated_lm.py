@@ -23,8 +23,8 @@ from foilwatch.llm.common import checkpointed, runs
 END = np.uint64(0x9E3779B97F4A7C15)
 #: Tokens after which a chunk is full, and tokens that are scored at once.
 CHUNK, SLICE = 3_000_000, 1 << 18
-#: The weights are learnt on every so many-th training text.
-HELD_OUT = 4
+#: Parts of a chunk that are held out one after another when the weights are learnt.
+FOLDS = 4
 #: Steps in an octave to which ratios of estimates are rounded when the weights are learnt.
 FINE = 4
 #: Weights are learnt for contexts of each power of two of occurrences.
@@ -55,32 +55,27 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts (id, train, text) as chunks. Every HELD_OUT-th training text goes to chunks with odd numbers,
-    so that the weights can be learnt without the others. Results are checkpointed, so the numbers hold
-    from then on."""
-    first = TaskContext.get().partitionId() << 32
+    """Texts (id, train, text) as chunks. Results are checkpointed, so the numbers hold from then on."""
+    number = TaskContext.get().partitionId() << 32
     schema = pa.schema([("chunk", pa.int64()), ("size", pa.int64()), ("ids", pa.list_(pa.string())), *((x, pa.binary()) for x in ("train", "lengths", "words", "hashes"))])
-    texts, sizes, numbers, trained = ([], []), [0, 0], [first, first + 1], 0
+    texts, size = [], 0
 
-    def full(odd: int) -> pa.RecordBatch:
-        ids, train, tokens = zip(*texts[odd], strict=True)
+    def full() -> pa.RecordBatch:
+        ids, train, tokens = zip(*texts, strict=True)
         hashes, words = np.unique(np.concatenate(tokens), return_inverse=True)
-        row = [numbers[odd], sizes[odd], list(ids), np.array(train, np.uint8), np.array([len(x) for x in tokens], np.int64), words.astype(np.uint32), hashes]
+        row = [number, size, list(ids), np.array(train, np.uint8), np.array([len(x) for x in tokens], np.int64), words.astype(np.uint32), hashes]
         return pa.RecordBatch.from_arrays([pa.array([_packed(x) if isinstance(x, np.ndarray) else x], f.type) for x, f in zip(row, schema, strict=True)], schema=schema)
 
     for batch in batches:
         for name, train, text in zip(*(batch[x] for x in ("id", "train", "text")), strict=True):
-            odd = int(train.as_py() and trained % HELD_OUT == 0)
-            trained += train.as_py()
-            texts[odd].append((name.as_py(), train.as_py(), _tokens(text.as_py())))
-            sizes[odd] += len(texts[odd][-1][2])
-            if sizes[odd] >= CHUNK:
-                yield full(odd)
-                texts[odd].clear()
-                sizes[odd], numbers[odd] = 0, numbers[odd] + 2
-    for odd in (0, 1):
-        if texts[odd]:
-            yield full(odd)
+            texts.append((name.as_py(), train.as_py(), _tokens(text.as_py())))
+            size += len(texts[-1][2])
+            if size >= CHUNK:
+                yield full()
+                texts.clear()
+                size, number = 0, number + 1
+    if texts:
+        yield full()
 
 
 class _Chunk:
@@ -173,22 +168,25 @@ def _level(context: np.ndarray) -> np.ndarray:
 
 
 def _held_out_events(tokens: int, types: int):
-    """Counts of the pairs in chunks of held-out texts by context level and by how the estimates for them
-    compare, when the chunk's own counts are taken away."""
+    """Counts of the pairs in the training texts of each chunk by context level and by how the estimates for
+    them compare, when their own counts are taken away. Each text is held out once, with a part of its chunk."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, words, pairs in _answered(batches):
-            own_words, own_pairs = chunk.counts(chunk.train)
+        for chunk, corpus_words, corpus_pairs in _answered(batches):
             _, at = np.unique(chunk.pair, return_index=True)
-            words, pair = words.astype(np.int64) - own_words, pairs.astype(np.int64) - own_pairs
-            context, word = words[chunk.before[at]], words[chunk.now[at]]
-            rest = max(tokens - own_words.sum(), 1)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                bigram = np.where(pair > 0, np.rint(FINE * np.log2(pair / context * rest / word)), -999)
-                uniform = np.where(word > 0, np.rint(FINE * np.log2(rest / word / (types + 1))), -999)
-            events = pd.DataFrame({"level": _level(context), "bigram": bigram, "uniform": uniform}).astype("int32")
-            events["seen"] = own_pairs.astype("int64")
-            yield pa.RecordBatch.from_pandas(events.groupby(["level", "bigram", "uniform"], as_index=False)["seen"].sum(), preserve_index=False)
+            now, before, fold = chunk.now[at], chunk.before[at], np.arange(len(chunk.train)) % FOLDS
+            for k in range(FOLDS):
+                own_words, own_pairs = chunk.counts(chunk.train & (fold == k))
+                words, pair = corpus_words.astype(np.int64) - own_words, corpus_pairs.astype(np.int64) - own_pairs
+                held = own_pairs > 0
+                context, word, pair = words[before[held]], words[now[held]], pair[held]
+                rest = max(tokens - own_words.sum(), 1)
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    bigram = np.where(pair > 0, np.rint(FINE * np.log2(pair / context * rest / word)), -999)
+                    uniform = np.where(word > 0, np.rint(FINE * np.log2(rest / word / (types + 1))), -999)
+                events = pd.DataFrame({"level": _level(context), "bigram": bigram, "uniform": uniform}).astype("int32")
+                events["seen"] = own_pairs[held].astype("int64")
+                yield pa.RecordBatch.from_pandas(events.groupby(["level", "bigram", "uniform"], as_index=False)["seen"].sum(), preserve_index=False)
 
     return count
 
@@ -202,12 +200,12 @@ def learn_weights(events: pd.DataFrame, rounds: int = 60) -> np.ndarray:
     nothing, and for `uniform` for a new word. A level without events gets those of all levels."""
     weights = np.full((LEVELS, 4), 0.25)
     seen = events["seen"].to_numpy(float)
-    level = events["level"].to_numpy()
+    level = events["level"].to_numpy(int)
     new = events["uniform"].to_numpy() == -999
     likely = np.zeros((len(events), 4))
-    likely[:, 0] = np.where(events["bigram"] == -999, 0, 2.0 ** (events["bigram"] / FINE))
+    likely[:, 0] = np.where(events["bigram"] == -999, 0, 2.0 ** (events["bigram"].to_numpy(float) / FINE))
     likely[~new, 1] = 1
-    likely[~new, 2] = 2.0 ** (events["uniform"][~new] / FINE)
+    likely[~new, 2] = 2.0 ** (events["uniform"].to_numpy(float)[~new] / FINE)
     likely[new, 3] = 1
     for _ in range(rounds):
         share = likely * weights[level]
@@ -278,7 +276,7 @@ def scored(documents: DataFrame, train: Column, id_column: str = "doc_id", text_
     answered = chunks.drop("size").withColumns({"kind": F.lit(0), "bucket": F.lit(0)}).unionByName(
         answers.drop("tokens", "types"), allowMissingColumns=True
     )
-    events = _by_chunk(answered.where("chunk % 2 = 1")).mapInArrow(
+    events = _by_chunk(answered).mapInArrow(
         _held_out_events(tokens, types), "level int, bigram int, uniform int, seen long"
     )
     weights = learn_weights(events.groupBy("level", "bigram", "uniform").agg(F.sum("seen").alias("seen")).toPandas())

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foilwatch.llm.common import broadcast_if_small
+from foilwatch.llm.common import broadcast_if_small, checkpointed
 
 #: What a text counts as that is in none of the languages.
 UNKNOWN = "und"
@@ -101,6 +101,7 @@ def with_language(
         .groupBy("host", "suffix")
         .agg(F.expr(f"array({', '.join(known)})").alias("_votes"))
     )
+    votes = checkpointed(votes)
     summed = [f"sum(_votes[{k}])" for k in range(len(languages))]
     above = votes.groupBy(F.col("suffix").alias("_above")).agg(F.expr(f"array({', '.join(summed)})").alias("_suffix_votes"))
     overall = votes.agg(F.expr(f"array({', '.join(summed)})")).first()[0]

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foilwatch.llm.common import checkpointed, in_blocks, linked, runs, shingle_hashes, starts, text_key, word_hashes
+from foilwatch.llm.common import broadcast_if_small, checkpointed, in_blocks, linked, runs, shingle_hashes, starts, text_key, word_hashes
 from foilwatch.llm.components import connected_components
 
 #: Texts that are compared with one another in one step.
@@ -131,10 +131,11 @@ def near_texts(
                     ["text_key", "links", "other"],
                 )
 
+    few = broadcast_if_small(candidates.withColumnRenamed("node", "text_key"), 4)  # most texts meet no other
     texts = (
-        keyed.groupBy("text_key")
+        keyed.join(few, "text_key")
+        .groupBy("text_key", "component")
         .agg(F.first("text").alias("text"))
-        .join(candidates.withColumnRenamed("node", "text_key"), "text_key")
         .withColumn("group", F.xxhash64("component"))
     )
     pairs = checkpointed(

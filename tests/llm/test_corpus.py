@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -134,12 +136,12 @@ def test_model_beats_word_counts_on_held_out_text(spark):
     assert held[0] > 0.6 * held[1] and scores.where("doc_id = 500").first().n_tokens == 1 and scores.count() == 201
 
 
-def test_held_out_texts_come_from_all_partitions(spark, monkeypatch):
+def test_weights_are_learnt_on_all_training_texts(spark, monkeypatch):
     learn, seen = interpolated_lm.learn_weights, []
     monkeypatch.setattr(interpolated_lm, "learn_weights", lambda events: seen.append(events["seen"].sum()) or learn(events))
     rows = spark.range(0, 160, 1, 8).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("a b"), F.col("id")).alias("text"))
     assert interpolated_lm.scored(rows, F.lit(True)).count() == 160
-    assert seen == [160 // interpolated_lm.HELD_OUT * 4]
+    assert seen == [160 * 4]
 
 
 def test_buckets_stay_small_in_a_large_corpus(spark, monkeypatch):
@@ -184,3 +186,22 @@ def test_language_of_documents(spark, data_root):
     odd = spark.createDataFrame([(-1, None, None, None, 0), (-2, "", "en", "src0", 0)], DOCS)
     kept = language_id.in_known_language(known.unionByName(odd), ["de", "en", "es", "fr"])
     assert kept.count() == known.count() and kept.where("doc_id < 0").count() == 0
+
+
+def _base_scores(rows: list[tuple], train: set) -> dict:
+    lower = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+    tokens = {i: [*(t or "").encode().translate(lower).split(), None] for i, t in rows}
+    counts = Counter(x for i, found in tokens.items() if i in train for x in found)
+    total = sum(counts.values())
+    return {i: sum(math.log10((counts[x] + 0.5) / (total + 0.5 * (len(counts) + 1))) for x in found) for i, found in tokens.items()}
+
+
+@pytest.mark.parametrize("train", [{1, 2, 3, 5, 6}, set()])
+def test_language_model_base_score(spark, train):
+    rows = [(1, "A b a"), (2, "a B c"), (3, None), (4, "Éa new b"), (5, ""), (6, "a b " * 70_000)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").withColumn("words", F.lit("extra"))
+    found = {r.doc_id: r for r in interpolated_lm.scored(texts, F.col("doc_id").isin(train) if train else F.lit(False)).collect()}
+    for doc, score in _base_scores(rows, train).items():
+        assert found[doc].base_score == pytest.approx(score) and math.isfinite(found[doc].score)
+    assert {r.n_known > 0 for r in found.values()} == {bool(train)}
+    assert interpolated_lm.scored(texts.limit(0), F.lit(True)).collect() == []
