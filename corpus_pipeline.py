@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from foilwatch.llm import byte_bpe, decontaminate, language_id, line_dedup, ngram_join, queries
-from foilwatch.llm.common import shared_folder
+from foilwatch.session import checkpoint_dir
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,12 +49,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the documents of a folder of tables. What each stage gives stays in a folder of
-    this run beside the session's checkpoints."""
-    folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
+def _finished(spark: SparkSession, marker: str) -> str | None:
+    """The folder that a finished stage wrote, if its marker is there."""
+    try:
+        row = spark.read.schema("folder string").parquet(marker).first()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return row and row.folder
+
+
+def run(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
+    """All stages over the documents of a folder of tables. What each stage gives stays in `run_folder`, by
+    default a new one beside the session's checkpoints. A run that stopped goes on after its last
+    finished stage when it is started again with the same folder and tables."""
+    run_folder = run_folder or f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        marker = f"{run_folder}/finished-{number}"
+        folder = _finished(spark, marker)
+        if not folder:
+            folder = f"{run_folder}/{number}-{uuid.uuid4().hex}"
+            stage(spark, docs, tables_dir).write.parquet(folder)
+            spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("append").parquet(marker)
+        docs = spark.read.parquet(folder)
     return docs
