@@ -210,7 +210,7 @@ def learn_weights(events: pd.DataFrame, rounds: int = 60) -> np.ndarray:
     for _ in range(rounds):
         share = likely * weights[level]
         share *= (seen / share.sum(1))[:, None]
-        sums = np.stack([np.bincount(level, share[:, k], LEVELS) for k in range(4)], 1)
+        sums = np.stack([np.bincount(level, share[:, k], LEVELS) for k in range(4)], 1).astype(float)
         # A few events of the average kind keep each weight of a rare level above nothing.
         sums += 2 * (sums.sum(0) + 1) / (sums.sum() + 4)
         weights = sums / sums.sum(1, keepdims=True)
