@@ -55,9 +55,11 @@ def _micros(d: timedelta) -> int:
 
 
 def default_grid(samples: DataFrame, step: timedelta = timedelta(seconds=30)) -> Grid:
-    """Grid from the earliest to the latest sample time (one aggregate)."""
+    """Grid from the earliest to the latest sample time (one aggregate).
+    Without samples it has one instant, which none of them can reach."""
     lo, hi = samples.agg(F.min("ts"), F.max("ts")).first()
-    return Grid(lo, hi, step)
+    epoch = datetime.fromtimestamp(0, timezone.utc)
+    return Grid(lo or epoch, hi or epoch, step)
 
 
 def explode_to_grid(samples: DataFrame, grid: Grid, range_: timedelta) -> DataFrame:
@@ -221,9 +223,8 @@ HEALTH_SIGNALS = [
      f"coalesce(concat('job=', {_label_sql('job')}), '')", "sum"),
     ("produce_latency", "aligned", "metric = 'kafka_produce_request_latency_ms'", "value", "''",
      "avg"),
-    ("host_worker_cpu", "aligned",
-     f"metric = 'flink_taskmanager_Status_JVM_CPU_Load' AND {_label_sql('host')} IS NOT NULL",
-     "value", "labels", "one"),
+    ("host_worker_cpu", "aligned", "metric = 'flink_taskmanager_Status_JVM_CPU_Load'", "value",
+     "labels", "one"),
     ("system_cpu", "aligned",
      f"metric = 'cpu_usage_system' AND {_label_sql('cpu')} = 'cpu-total'", "value", "labels",
      "one"),
@@ -285,3 +286,35 @@ def health_alerts(aligned: DataFrame) -> DataFrame:
     """Every grid point at which a banded signal was not green."""
     return (signal_values(aligned, None, list(SIGNAL_BANDS))
             .filter(F.col("band") != "green").select("signal", "labels", "t", "value", "band"))
+
+
+# Gauges shown beside the load, by output column.
+LOAD_GAUGES = {
+    "worker_cpu": "flink_taskmanager_Status_JVM_CPU_Load",
+    "network_idle": "kafka_network_processor_avg_idle_percent",
+    "queue_time_ms": "kafka_request_queue_time_ms",
+    "produce_latency_ms": "kafka_produce_request_latency_ms",
+}
+
+
+def load_response(feed: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per UTC minute, the records and payload bytes that arrived and the mean of
+    each load gauge.  Copies count once.
+
+    Both inputs are cut down to partial sums per minute and stacked, so no
+    join multiplies rows and a minute that only one of them has still shows.
+    """
+    def minute(column: str) -> Column:
+        return F.timestamp_seconds(F.floor(F.unix_seconds(column) / 60) * 60).alias("minute")
+
+    arrived = (feed.select("kafka_partition", "kafka_offset", "record_time", F.octet_length("payload").alias("size"))
+               .distinct().groupBy(minute("record_time"))
+               .agg(F.count(F.lit(1)).alias("messages"), F.sum("size").alias("payload_bytes")))
+    gauges = samples.filter(F.col("metric").isin(*LOAD_GAUGES.values())).select("metric", "labels", "ts", "value")
+    means = gauges.distinct().groupBy(minute("ts")).agg(
+        *[F.avg(F.when(F.col("metric") == metric, F.col("value"))).alias(name) for name, metric in LOAD_GAUGES.items()])
+    stacked = arrived.unionByName(means, allowMissingColumns=True)
+    return stacked.groupBy("minute").agg(
+        F.coalesce(F.sum("messages"), F.lit(0)).alias("messages"),
+        F.coalesce(F.sum("payload_bytes"), F.lit(0)).cast("bigint").alias("payload_bytes"),
+        *[F.max(name).alias(name) for name in LOAD_GAUGES])

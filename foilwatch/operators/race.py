@@ -94,7 +94,7 @@ def head_to_head(rollup: DataFrame) -> DataFrame:
 
 def leg_split_gaps(transitions: DataFrame) -> DataFrame:
     """Per match, unordered pair of boats and leg: when each side first
-    reached the leg and the gap in seconds (later minus earlier side).
+    reached the leg and the gap in seconds, negative where ``boat_b`` came first.
 
     Pairs are formed by grouping on the unordered pair, as in
     :func:`head_to_head`; a leg reached by only one side keeps that side.
@@ -120,7 +120,8 @@ POLAR_ANGLE_STEP = 10.0
 def vmg_polar(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per boat, true-wind-speed band and true-wind-angle band: samples, best
     and mean VMG, and the sketch median of VMG, over rows with both wind
-    values and VMG set."""
+    values and VMG set.  VMG is negative downwind; the best is the fastest
+    either way."""
     angle = F.abs(F.coalesce(F.col("TWAvalue"), F.col("TWA")))
     banded = (rows.filter(F.col("true_wind_speed_value").isNotNull() & angle.isNotNull()
                           & F.col("VMG").isNotNull())
@@ -129,7 +130,7 @@ def vmg_polar(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
                       .alias("tws_band"),
                       (F.floor(angle / POLAR_ANGLE_STEP) * POLAR_ANGLE_STEP).alias("twa_band")))
     return banded.groupBy("boat", "tws_band", "twa_band").agg(
-        F.count(F.lit(1)).alias("samples"), F.max("VMG").alias("best_vmg"),
+        F.count(F.lit(1)).alias("samples"), F.max_by("VMG", F.abs("VMG")).alias("best_vmg"),
         F.avg("VMG").alias("mean_vmg"),
         F.percentile_approx("VMG", 0.5, accuracy).alias("median_vmg"))
 

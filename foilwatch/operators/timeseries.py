@@ -193,13 +193,24 @@ def match_snapshot(race: DataFrame, now: datetime) -> DataFrame:
         band("vmg", SPEED_BANDS).alias("vmg_band"))
 
 
-def match_track(points: DataFrame, now: datetime,
+def match_track(points: DataFrame, now: datetime | None = None,
                 lookback: timedelta = timedelta(minutes=3)) -> DataFrame:
     """Both boats' positions per one-second bucket over the recent minutes,
-    stamped with the bucket end."""
+    stamped with the bucket end.  Without ``now`` each match shows its own last
+    minutes, up to its latest point."""
     track = points.filter((F.col("measurement") == RACE_MEASUREMENT)
-                          & F.col("field").isin("latitude", "longitude")
-                          & lookback_condition("time", now, lookback))
+                          & F.col("field").isin("latitude", "longitude"))
+    if now is not None:
+        track = track.filter(lookback_condition("time", now, lookback))
+    else:
+        match = [F.col("race_number").alias("_race"), F.least("boat", "opponent").alias("_side_a"),
+                 F.greatest("boat", "opponent").alias("_side_b")]
+        ends = track.groupBy(*match).agg(F.max("time").alias("_end"))
+        same = (F.col("race_number").eqNullSafe(F.col("_race"))
+                & F.least("boat", "opponent").eqNullSafe(F.col("_side_a"))
+                & F.greatest("boat", "opponent").eqNullSafe(F.col("_side_b")))
+        after = F.col("_end") + F.expr("INTERVAL 1 MILLISECOND") - F.lit(lookback)
+        track = track.join(ends, same).filter(F.col("time") >= after)
 
     def last_of(field: str) -> Column:
         return F.max_by(F.col("value"), F.when(F.col("field") == field, F.col("time")))

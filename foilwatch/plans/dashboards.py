@@ -67,8 +67,8 @@ def match_snapshot(spark: SparkSession, tables_dir: str, now: datetime | None =
 
 
 def match_track(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:
-    """Both boats' positions second by second over the last three minutes."""
-    now = now or latest_arrival(spark, tables_dir)
+    """Both boats' positions second by second over the last three minutes, of
+    each match if ``now`` is not given."""
     return ops.match_track(race_points(spark, tables_dir), now)
 
 

@@ -113,12 +113,14 @@ MATCH_SNAPSHOT_SQL = (
 
 # Race positions per second over the last three minutes.
 MATCH_TRACK_SQL = (
+    f"WITH track AS (SELECT *, max(time) OVER (PARTITION BY race_number, least(boat, opponent), "
+    f"greatest(boat, opponent)) AS latest FROM ({ROLLUP_POINTS_STORE_SQL}) "
+    "WHERE measurement = 'BoatvsBoat' AND field IN ('latitude', 'longitude')) "
     "SELECT boat, race_number, opponent, date_trunc('second', time) + INTERVAL 1 SECOND AS time, "
     "arg_max(value, time) FILTER (WHERE field = 'latitude') AS latitude, "
-    "arg_max(value, time) FILTER (WHERE field = 'longitude') AS longitude "
-    f"FROM ({ROLLUP_POINTS_STORE_SQL}) WHERE measurement = 'BoatvsBoat' "
-    f"AND field IN ('latitude', 'longitude') AND time >= {_NOW} - INTERVAL 3 MINUTE "
-    f"AND time < {_NOW} GROUP BY boat, race_number, opponent, date_trunc('second', time)")
+    "arg_max(value, time) FILTER (WHERE field = 'longitude') AS longitude FROM track "
+    "WHERE time >= latest + INTERVAL 1 MILLISECOND - INTERVAL 3 MINUTE "
+    "GROUP BY boat, race_number, opponent, date_trunc('second', time)")
 
 # Average-speed points of the last hour.
 SPEED_HISTORY_SQL = (

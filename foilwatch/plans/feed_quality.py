@@ -3,7 +3,7 @@ redelivery."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,9 @@ VALIDITY_INPUT = ["timestamp", "heading_value", "gnss_position_latitude", "gnss_
 
 def latest_arrival(spark: SparkSession, tables_dir: str) -> datetime:
     """Greatest record time of the landed feed, the default 'now' of the
-    monitoring views (a single aggregate value)."""
-    return read_table(spark, tables_dir, "boat_feed").agg(F.max("record_time")).first()[0]
+    monitoring views (a single aggregate value); the epoch for an empty feed."""
+    latest = read_table(spark, tables_dir, "boat_feed").agg(F.max("record_time")).first()[0]
+    return latest or datetime.fromtimestamp(0, timezone.utc)
 
 
 def sensor_validity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,3 +84,9 @@ def bottleneck_detector(spark: SparkSession, tables_dir: str, step: timedelta =
     samples = _samples(spark, tables_dir)
     beans = read_table(spark, tables_dir, "broker_beans")
     return detect_bottlenecks(samples, beans, ops.default_grid(samples, step))
+
+
+def load_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per minute, the load on the broker beside worker CPU, idle share, queue
+    time and latency, to see at which load the pipeline slows down."""
+    return ops.load_response(read_table(spark, tables_dir, "boat_feed"), read_table(spark, tables_dir, "metric_samples"))

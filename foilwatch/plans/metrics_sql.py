@@ -75,8 +75,7 @@ def _banded(aligned: str) -> str:
         "WHEN 100 - value >= 80 THEN 'yellow' ELSE 'green' END "
         f"FROM ({aligned}) WHERE {m} = 'cpu_usage_idle'",
         "SELECT 'host_worker_cpu', labels, t, value, CASE WHEN value >= 0.8 THEN 'red' "
-        f"ELSE 'green' END FROM ({aligned}) WHERE {m} = 'flink_taskmanager_Status_JVM_CPU_Load' "
-        f"AND {_label('host')} IS NOT NULL",
+        f"ELSE 'green' END FROM ({aligned}) WHERE {m} = 'flink_taskmanager_Status_JVM_CPU_Load'",
         "SELECT 'system_cpu', labels, t, value, CASE WHEN value >= 80 THEN 'red' ELSE 'green' END "
         f"FROM ({aligned}) WHERE {m} = 'cpu_usage_system' AND {_label('cpu')} = 'cpu-total'",
     ])
@@ -147,3 +146,19 @@ TOPIC_MESSAGE_RATES_SQL = (
 METRIC_SERIES_AGGREGATE_BY_JOB_SQL = (
     f"SELECT metric, {_label('job')} AS job, t, count(*) AS series, sum(value) AS total, "
     f"avg(value) AS mean FROM ({METRIC_ALIGN_SQL}) GROUP BY metric, {_label('job')}, t")
+
+# Broker load per minute beside the pipeline's gauges.
+LOAD_RESPONSE_SQL = (
+    "WITH load AS (SELECT date_trunc('minute', record_time AT TIME ZONE 'UTC') AS minute, count(*) AS messages, "
+    "CAST(sum(strlen(payload)) AS BIGINT) AS payload_bytes FROM (SELECT DISTINCT kafka_partition, kafka_offset, "
+    "record_time, payload FROM boat_feed) GROUP BY 1), "
+    "gauges AS (SELECT date_trunc('minute', ts AT TIME ZONE 'UTC') AS minute, "
+    "avg(value) FILTER (WHERE metric = 'flink_taskmanager_Status_JVM_CPU_Load') AS worker_cpu, "
+    "avg(value) FILTER (WHERE metric = 'kafka_network_processor_avg_idle_percent') AS network_idle, "
+    "avg(value) FILTER (WHERE metric = 'kafka_request_queue_time_ms') AS queue_time_ms, "
+    "avg(value) FILTER (WHERE metric = 'kafka_produce_request_latency_ms') AS produce_latency_ms "
+    "FROM (SELECT DISTINCT * FROM metric_samples) WHERE metric IN ('flink_taskmanager_Status_JVM_CPU_Load', "
+    "'kafka_network_processor_avg_idle_percent', 'kafka_request_queue_time_ms', 'kafka_produce_request_latency_ms') "
+    "GROUP BY 1) "
+    "SELECT minute, coalesce(messages, 0) AS messages, coalesce(payload_bytes, 0) AS payload_bytes, worker_cpu, "
+    "network_idle, queue_time_ms, produce_latency_ms FROM load FULL JOIN gauges USING (minute)")

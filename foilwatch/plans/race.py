@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from foilwatch.operators import race as ops
+from foilwatch.operators.encounters import close_encounters as encounters
 from foilwatch.operators.filters import race_rows, valid_sensors
+from foilwatch.operators.speed_target import speed_against_fleet
 from foilwatch.plans.telemetry import RACE_INPUT, decoded_feed
 from foilwatch.plans.telemetry import race_rollup as race_rollup_rows
 
@@ -69,3 +71,17 @@ def maneuver_loss(spark: SparkSession, tables_dir: str, seconds: int = 10) -> Da
 def match_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fleet's standings over all matches: wins, losses and margins."""
     return ops.match_standings(decoded_feed(spark, tables_dir, ["boat", "time", "race_number", "opponent", "leg"]))
+
+
+def close_encounters(spark: SparkSession, tables_dir: str, distance_m: float = 50.0) -> DataFrame:
+    """Every stretch in which two boats sailed within ``distance_m`` of each
+    other, opponents or not, with their least distance."""
+    rows = decoded_feed(spark, tables_dir, ["time", "boat", "gnss_position_latitude", "gnss_position_longitude"])
+    return encounters(rows, distance_m)
+
+
+def speed_target_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per boat and leg, the speed reached against the speed that the other
+    boats would reach in the same wind."""
+    rows = valid_sensors(decoded_feed(spark, tables_dir, [*POLAR_INPUT, "leg"])).filter("TWA IS NOT NULL")
+    return speed_against_fleet(rows)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from foilwatch.plans.telemetry_sql import (DECODED_FEED_SQL, FOILING_FLAG_SQL, LEG_ORDINAL_SQL,
-                                           RACE_ROLLUP_SQL, RACE_ROWS_SQL)
+                                           RACE_ROLLUP_SQL, RACE_ROWS_SQL, VALID_POSITION_SQL)
 
 LEG_LABEL_SQL = ("CASE leg_number WHEN -1 THEN 'Unknown' WHEN 0 THEN 'prestart' "
                  "WHEN 1 THEN 'Upwind 1' WHEN 2 THEN 'Downwind 1' WHEN 3 THEN 'Upwind 2' "
@@ -118,3 +118,18 @@ MATCH_STANDINGS_SQL = (
     "avg(epoch(other - own)) FILTER (WHERE own < other) AS mean_margin_s FROM p GROUP BY boat) "
     "SELECT boat, rank() OVER (ORDER BY wins DESC) AS place, matches, wins, losses, draws, undecided, "
     "mean_margin_s FROM b")
+
+# Every pair of boats compared in each second, close seconds joined to runs.
+CLOSE_ENCOUNTERS_SQL = (
+    "WITH positions AS (SELECT upper(trim(boat)) AS boat, date_trunc('second', \"time\") AS second, "
+    "arg_max(ROW(gnss_position_latitude, gnss_position_longitude), "
+    "ROW(\"time\", arrival_time, kafka_partition, kafka_offset)) AS p "
+    f"FROM ({DECODED_FEED_SQL}) WHERE \"time\" IS NOT NULL AND trim(boat) <> '' AND {VALID_POSITION_SQL} GROUP BY 1, 2), "
+    "places AS (SELECT boat, second, radians(p[1]) AS lat, radians(p[2]) AS lon FROM positions), "
+    "pairs AS (SELECT a.boat AS boat_a, b.boat AS boat_b, a.second, 2 * 6371000 * asin(least(1, sqrt("
+    "power(sin((b.lat - a.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * power(sin((b.lon - a.lon) / 2), 2)))) AS metres "
+    "FROM places a JOIN places b ON a.second = b.second AND a.boat < b.boat), "
+    "runs AS (SELECT *, epoch(second) - row_number() OVER (PARTITION BY boat_a, boat_b ORDER BY second) AS run "
+    "FROM pairs WHERE metres <= 50) "
+    "SELECT boat_a, boat_b, min(second) AS started_at, max(second) AS ended_at, count(*) AS seconds, "
+    "min(metres) AS min_distance_m FROM runs GROUP BY boat_a, boat_b, run")

@@ -19,13 +19,17 @@ def _instant(text: str) -> str:
             f" || 'Z' AS TIMESTAMPTZ)) AT TIME ZONE 'UTC')")
 
 
+def iso_time_text_sql(text: str) -> str:
+    return f"CASE WHEN regexp_matches({text}, '{_ISO}') THEN {_instant(text)} END"
+
+
 def _field(name: str, kind: str) -> str:
     raw = f"json_extract_string(j, '$.\"{name}\"')"
     if kind == "double":
         return (f"CASE WHEN regexp_matches({raw}, '{_DECIMAL}') "
                 f"THEN TRY_CAST(trim({raw}) AS DOUBLE) END AS \"{name}\"")
     if kind == "timestamp":
-        return f"CASE WHEN regexp_matches({raw}, '{_ISO}') THEN {_instant(raw)} END AS \"{name}\""
+        return f"{iso_time_text_sql(raw)} AS \"{name}\""
     return f"{raw} AS \"{name}\""
 
 

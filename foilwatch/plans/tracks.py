@@ -3,23 +3,19 @@ of the per-second rollups for days the stream never saw."""
 
 from __future__ import annotations
 
-import logging
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foilwatch.operators import profile as ops
 from foilwatch.operators.filters import race_rows
+from foilwatch.operators.resample import resample_tracks
 from foilwatch.operators.rollups import navigation_rollup, race_rollup, sample_time_ordering
-from foilwatch.session import checkpoint_dir
+from foilwatch.session import new_folder
 from foilwatch.sources.sinks import write_table
 from foilwatch.sources.tables import read_table
 from foilwatch.sources.track_lines import numbered_cells, text_fields, typed_fields
 from foilwatch.sources.tracks import list_track_files, read_tracks
 
-logger = logging.getLogger(__name__)
-
 # Text form of the sample time in the track files.
 TRACK_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$"
 # Epoch nanoseconds as integer text.
@@ -107,12 +103,6 @@ def _profiled(spark: SparkSession, raw: DataFrame, files: DataFrame, output_dir:
     return counts.select("source_file", "original_rows", "kept_rows", (F.col("kept_rows") > 0).alias("profiled"))
 
 
-def _new_folder(spark: SparkSession, purpose: str) -> str:
-    folder = f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
-    logger.info("%s tables: %s", purpose, folder)
-    return folder
-
-
 def track_file_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raw track lines as one typed table, fields taken by header name.
 
@@ -121,7 +111,7 @@ def track_file_ingest(spark: SparkSession, tables_dir: str, output_dir: str | No
     a new folder ``track-ingest-<id>`` beside the session's checkpoints, whose
     path is logged.
     """
-    output_dir = (output_dir or _new_folder(spark, "track-ingest")).rstrip("/")
+    output_dir = (output_dir or new_folder(spark, "track-ingest")).rstrip("/")
     cells = numbered_cells(read_table(spark, tables_dir, "track_lines"))
     keys = ["source_file", "line_number"]
     write_table(typed_fields(text_fields(cells, *keys), *keys), f"{output_dir}/tracks")
@@ -129,6 +119,12 @@ def track_file_ingest(spark: SparkSession, tables_dir: str, output_dir: str | No
     return spark.read.parquet(f"{output_dir}/tracks")
 
 
+def track_resample(spark: SparkSession, tables_dir: str, max_gap_seconds: float = 5.0) -> DataFrame:
+    """Every recorded track at whole seconds, position and speed interpolated
+    over gaps of at most ``max_gap_seconds``."""
+    return resample_tracks(read_table(spark, tables_dir, "track_rows"), max_gap_seconds)
+
+
 def track_dataset_profile(spark: SparkSession, tables_dir: str,
                           output_dir: str | None = None) -> DataFrame:
     """Profile the whole track folder; one row per file with its row counts
@@ -138,7 +134,7 @@ def track_dataset_profile(spark: SparkSession, tables_dir: str,
     each.  Without it they go to a new folder ``track-profile-<id>`` beside
     the session's checkpoints (``spark.checkpoint.dir``), whose path is logged.
     """
-    output_dir = output_dir or _new_folder(spark, "track-profile")
+    output_dir = output_dir or new_folder(spark, "track-profile")
     return _profiled(spark, read_table(spark, tables_dir, "track_rows"),
                      read_table(spark, tables_dir, "track_files"), output_dir)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from foilwatch.plans.telemetry_sql import RACE_FILTER_SQL, navigation_rollup_sql, race_rollup_sql
+from foilwatch.plans.telemetry_sql import (RACE_FILTER_SQL, VALID_POSITION_SQL, navigation_rollup_sql,
+                                          race_rollup_sql)
 from foilwatch.schema import DOUBLE_COLUMNS, STRING_COLUMNS
 
 TRACK_STRING_COLUMNS = [c for c in STRING_COLUMNS if c not in ("tack", "gybe")]
@@ -114,3 +115,17 @@ TRACK_NAVIGATION_BACKFILL_SQL = navigation_rollup_sql(
 TRACK_RACE_BACKFILL_SQL = race_rollup_sql(
     f"SELECT * FROM ({TRACK_ROWS_SQL}) WHERE \"time\" IS NOT NULL AND {RACE_FILTER_SQL}",
     "\"time\"", lambda c: f"(\"time\", \"{c}\")")
+
+# Tracks at whole seconds: a sample's own values, or those between two neighbours.
+TRACK_RESAMPLE_SQL = (
+    "WITH samples AS (SELECT source_file, epoch_us(\"time\") AS us, avg(gnss_position_latitude) AS lat, "
+    "avg(gnss_position_longitude) AS lon, avg(speed_over_ground_value) AS speed "
+    f"FROM ({TRACK_ROWS_SQL}) WHERE \"time\" IS NOT NULL AND {VALID_POSITION_SQL} GROUP BY 1, 2), "
+    "steps AS (SELECT *, lead(us) OVER w AS us2, lead(lat) OVER w AS lat2, lead(lon) OVER w AS lon2, "
+    "lead(speed) OVER w AS speed2 FROM samples WINDOW w AS (PARTITION BY source_file ORDER BY us)), "
+    "seconds AS (SELECT *, unnest(generate_series(us // 1000000 + 1, (us2 - 1) // 1000000)) * 1000000 AS s "
+    "FROM steps WHERE us2 - us <= 5000000) "
+    "SELECT source_file, make_timestamp(us) AS \"time\", lat AS latitude, lon AS longitude, speed FROM samples "
+    "WHERE us % 1000000 = 0 UNION ALL "
+    "SELECT source_file, make_timestamp(s), lat + (lat2 - lat) * (s - us) / (us2 - us), "
+    "lon + (lon2 - lon) * (s - us) / (us2 - us), speed + (speed2 - speed) * (s - us) / (us2 - us) FROM seconds")

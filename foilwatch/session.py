@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 # Settings every job assumes: UTC wall clock for display and dates, adaptive
 # execution for runtime re-planning (partition coalescing, skew-join splits,
 # broadcast conversion from measured sizes).
@@ -51,3 +55,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a shared folder "
         "(for example an object-store or HDFS path) before running this job")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder beside the session's checkpoints for a job's tables."""
+    folder = f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+    logger.info("%s tables: %s", purpose, folder)
+    return folder

@@ -53,7 +53,11 @@ def parse_payloads(records: DataFrame, payload: str = "payload",
     outside ``columns`` are skipped by the parser, though the whole message
     is still checked to be well-formed.
     """
-    whole = f"_framed.end = 1 AND size(_framed.{_FRAME}) = 1"
+    # A payload with a square bracket could close the array itself.  What passes for one value
+    # inside an object as well as inside an array is one.
+    alone = (f"""(NOT contains({payload}, ']') OR from_json(concat('{{"{_FRAME}":', {payload}, ',"end":1}}'), """
+             "'`end` INT', map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')).end = 1)")
+    whole = f"_framed.end = 1 AND size(_framed.{_FRAME}) = 1 AND {alone}"
     return (records.selectExpr("*", _parse_sql(payload, columns))
             .selectExpr("* except (_framed)", f"if({whole}, _framed.{_FRAME}[0], NULL) AS msg"))
 

@@ -26,6 +26,7 @@ from foilwatch.functions.telemetry import parse_event_time, utc_date
 from foilwatch.operators.filters import race_rows, valid_sensors
 from foilwatch.operators.rollups import arrival_ordering, bucket_end, navigation_rollup, race_rollup
 from foilwatch.operators.timeseries import NAVIGATION_MEASUREMENT, RACE_MEASUREMENT, to_points
+from foilwatch.operators.topics import NAVIGATION_TOPIC, RACE_TOPIC, message_points, rollup_messages
 from foilwatch.sources.feed import decode_records, rejected_records
 
 POSITION = ["kafka_partition", "kafka_offset"]
@@ -185,3 +186,27 @@ def points_stream(navigation: DataFrame, race: DataFrame) -> DataFrame:
 def start_points_store(points: DataFrame, path: str, settings: StreamSettings) -> StreamingQuery:
     """Append points partitioned by measurement and date."""
     return _start(points, path, settings, ["measurement", "date"], None)
+
+
+def start_topic_points(records: DataFrame, path: str, settings: StreamSettings) -> StreamingQuery:
+    """Store the numbers of both rollup topics' messages as points partitioned
+    by measurement and date.  ``records`` is a stream of landed records with
+    their ``topic``.  Each write is kept with its broker position, so reading
+    (:func:`foilwatch.plans.topics.read_topic_points`) can tell the last one."""
+    points = message_points(records).withColumn("date", utc_date("time"))
+    return _start(points, path, settings, ["measurement", "date"], None)
+
+
+def rollup_message_stream(navigation: DataFrame, race: DataFrame) -> DataFrame:
+    """Both rollup streams as messages of their topics, keyed by boat."""
+    messages = rollup_messages(navigation, NAVIGATION_TOPIC).unionByName(rollup_messages(race, RACE_TOPIC))
+    return messages.select("topic", F.col("boat").alias("key"), "value")
+
+
+def start_rollup_topics(messages: DataFrame, bootstrap_servers: str, settings: StreamSettings) -> StreamingQuery:
+    """Publish :func:`rollup_message_stream` to the broker, each message to its
+    own topic.  Needs the Spark Kafka connector.  Delivery is at least once;
+    consumers keep the last write of a window, so repeats change nothing."""
+    writer = (messages.writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("checkpointLocation", settings.checkpoint))
+    return (writer.trigger(**settings.trigger) if settings.trigger else writer).start()

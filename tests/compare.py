@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["boat_feed", "track_rows", "track_files", "metric_samples", "broker_beans"]
+TABLES = ["boat_feed", "track_rows", "track_files", "metric_samples", "broker_beans", "rollup_feed"]
 
 
 def duckdb_views(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -17,7 +17,8 @@ JOBS = [
 ] + [
     ("race", n) for n in [
         "race_summary", "foiling_time_by_leg", "leg_transitions", "maneuver_counts",
-        "wind_by_minute", "head_to_head", "leg_split_gaps", "maneuver_loss", "match_standings"]
+        "wind_by_minute", "head_to_head", "leg_split_gaps", "maneuver_loss", "match_standings",
+        "close_encounters"]
 ] + [
     ("feed_quality", n) for n in [
         "sensor_validity_counts", "silent_boats", "boat_sessions", "active_boats_approx",
@@ -27,11 +28,14 @@ JOBS = [
         "profile_row_counts", "leg_distribution", "profile_column_types",
         "profile_numeric_stats", "profile_quartiles", "profile_string_stats",
         "top_string_values", "profile_boolean_counts", "track_dataset_profile",
-        "track_clock_check", "track_navigation_backfill", "track_race_backfill"]
+        "track_clock_check", "track_navigation_backfill", "track_race_backfill", "track_resample"]
 ] + [
     ("metrics", n) for n in [
         "metric_align", "metric_series_aggregate", "counter_rate", "counter_resets",
-        "health_signals", "health_alerts", "consumer_lag_by_topic", "topic_message_rates"]
+        "health_signals", "health_alerts", "consumer_lag_by_topic", "topic_message_rates",
+        "load_response"]
+] + [
+    ("topics", "rollup_topic_points")
 ] + [
     ("dashboards", n) for n in [
         "rollup_points_store", "points_downsample_last", "race_points_pivot",
