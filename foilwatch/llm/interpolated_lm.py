@@ -30,6 +30,7 @@ FINE = 4
 #: Weights are learnt for contexts of each power of two of occurrences.
 LEVELS = 64
 
+_CODEC = pa.Codec("zstd", compression_level=6)
 _CHUNK_COLUMNS = "chunk long, size long, ids array<string>, train binary, lengths binary, words binary, hashes binary"
 
 
@@ -43,7 +44,7 @@ def _packed(values: np.ndarray) -> bytes:
     """Compressed bytes, each byte of the values apart: high bytes are much alike."""
     kind = values.dtype.itemsize
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, kind).T
-    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), _CODEC, asbytes=True)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
@@ -276,7 +277,7 @@ def scored(documents: DataFrame, train: Column, id_column: str = "doc_id", text_
     answered = chunks.drop("size").withColumns({"kind": F.lit(0), "bucket": F.lit(0)}).unionByName(
         answers.drop("tokens", "types"), allowMissingColumns=True
     )
-    events = _by_chunk(answered).mapInArrow(
+    events = _by_chunk(answered.withColumn("ids", F.lit(None).cast("array<string>"))).mapInArrow(
         _held_out_events(tokens, types), "level int, bigram int, uniform int, seen long"
     )
     weights = learn_weights(events.groupBy("level", "bigram", "uniform").agg(F.sum("seen").alias("seen")).toPandas())
