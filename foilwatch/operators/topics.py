@@ -16,6 +16,9 @@ RACE_TOPIC = "boat_race_data"
 TOPIC_POINTS = {NAVIGATION_TOPIC: (NAVIGATION_MEASUREMENT, ["boat"]), RACE_TOPIC: (RACE_MEASUREMENT, TAGS)}
 # What orders repeated writes of a point: arrival, then broker position.
 WRITE_ORDER = ["record_time", "kafka_partition", "kafka_offset"]
+# The stored table of points.
+STORED_POINTS = ("measurement string, boat string, race_number string, opponent string, field string, time timestamp, "
+                 "value double, record_time timestamp, kafka_partition bigint, kafka_offset bigint, date date")
 
 
 def rollup_messages(rollup: DataFrame, topic: str) -> DataFrame:

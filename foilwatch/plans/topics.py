@@ -25,7 +25,7 @@ def rollup_topic_messages(spark: SparkSession, tables_dir: str, output_dir: str
     messages = ops.rollup_messages(navigation_rollup_arrival(spark, tables_dir), ops.NAVIGATION_TOPIC).unionByName(
         ops.rollup_messages(race_rollup(spark, tables_dir), ops.RACE_TOPIC))
     write_table(messages, output_dir, ["topic"])
-    return spark.read.parquet(output_dir).select(*messages.columns)
+    return spark.read.schema(messages.schema).parquet(output_dir).select(*messages.columns)
 
 
 def rollup_topic_points(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -48,4 +48,4 @@ def rollup_topic_points(spark: SparkSession, tables_dir: str, store_dir: str | N
 
 def read_topic_points(spark: SparkSession, path: str) -> DataFrame:
     """The points that the topic stream has stored, the last write of each winning."""
-    return ops.last_written(spark.read.parquet(path))
+    return ops.last_written(spark.read.schema(ops.STORED_POINTS).parquet(path))

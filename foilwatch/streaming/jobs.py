@@ -193,7 +193,8 @@ def start_topic_points(records: DataFrame, path: str, settings: StreamSettings)
     by measurement and date.  ``records`` is a stream of landed records with
     their ``topic``.  Each write is kept with its broker position, so reading
     (:func:`foilwatch.plans.topics.read_topic_points`) can tell the last one."""
-    points = message_points(records).withColumn("date", utc_date("time"))
+    positions = {c: F.col(c).cast("bigint") for c in POSITION}
+    points = message_points(records).withColumns(positions).withColumn("date", utc_date("time"))
     return _start(points, path, settings, ["measurement", "date"], None)
 
 

@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from foilwatch.schema import TELEMETRY_COLUMNS
+from foilwatch.schema import FEED_SCHEMA, TELEMETRY_COLUMNS
 from foilwatch.sources.feed import decode_feed, rejected_records, distinct_records
 
 # Messages made up for the test, one per wire-form case.
@@ -95,3 +95,13 @@ def test_rejected_side_output(decoded):
     _, feed = decoded
     rejected = {r.kafka_offset for r in rejected_records(distinct_records(feed)).collect()}
     assert rejected == {6, 7, 8, 9, 12, 15, 16, 17, 18, 20, 21, 22, 23}
+
+
+def test_a_payload_cannot_close_the_frame(spark):
+    # Broken on purpose: each would complete the text that a decoder might wrap it in.
+    broken = ['{"boat":"B"}],"end":1,"x":[{}', '{"boat":"B"},"end":1,"x":{}', '{"boat":"B"}]', '{"boat":"B"},{"boat":"C"}']
+    whole = ['{"boat":"B]"}', '{"boat":"B","legs":[1,{"a":[2]}]}']
+    rows = [(0, k, datetime(2026, 5, 1), p) for k, p in enumerate([*broken, *whole])]
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    assert {r.boat for r in decode_feed(feed, ["boat"]).collect()} == {"B]", "B"}
+    assert rejected_records(feed).count() == len(broken)
