@@ -44,7 +44,7 @@ def _packed(values: np.ndarray) -> bytes:
     """Compressed bytes, each byte of the values apart: high bytes are much alike."""
     kind = values.dtype.itemsize
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, kind).T
-    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), _CODEC, asbytes=True)
+    return len(values).to_bytes(8, "little") + _CODEC.compress(planes.tobytes(), asbytes=True)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
