@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +16,19 @@ def wind_terms() -> list[Column]:
             for turn in (F.lit(1.0), F.cos(angle), F.cos(angle * 2), F.cos(angle * 3))]
 
 
+def solved(system: Column, size: int) -> Column:
+    """Solution of linear equations, an array of rows with the right side last,
+    by elimination.  The matrix is positive definite, so no row needs to move."""
+    def eliminate(rows: Column, k: Column) -> Column:
+        pivot = F.get(rows, k)
+        return F.transform(rows, lambda row, i: F.when(
+            i == k, F.transform(row, lambda x: x / F.get(pivot, k))).otherwise(
+            F.zip_with(row, pivot, lambda x, y: x - y * F.get(row, k) / F.get(pivot, k))))
+
+    steps = F.sequence(F.lit(0), F.lit(size - 1))
+    return F.aggregate(steps, system, eliminate, lambda rows: F.transform(rows, lambda row: F.get(row, F.lit(size))))
+
+
 def speed_against_fleet(rows: DataFrame, ridge: float = 1.0) -> DataFrame:
     """Per boat and leg, the mean speed and the one expected from the wind by
     a least-squares model of all other boats.
@@ -49,23 +58,16 @@ def speed_against_fleet(rows: DataFrame, ridge: float = 1.0) -> DataFrame:
     boats = added(sums.select("boat", all_sums.alias("sums")), "boat")
     fleet = added(boats).select(F.col("sums").alias("fleet"))
 
-    def fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        upper = np.triu_indices(size)
-        for frame in frames:
-            weights = []
-            for own, everyone in zip(frame["sums"], frame["fleet"], strict=True):
-                others = np.asarray(everyone) - np.asarray(own)
-                if others[-1] < 0.5:  # no other boat
-                    weights.append(None)
-                    continue
-                square = np.zeros((size, size))
-                square[upper] = others[: len(upper[0])]
-                square += np.triu(square, 1).T + ridge * np.eye(size)
-                weights.append(np.linalg.solve(square, others[len(upper[0]) : -1]))
-            yield pd.DataFrame({"_boat": frame["boat"], "weights": weights})
-
     # The fleet's sums are a single row.
-    models = boats.crossJoin(F.broadcast(fleet)).mapInPandas(fit, "_boat string, weights array<double>")
+    others = boats.crossJoin(F.broadcast(fleet)).select(
+        F.col("boat").alias("_boat"), F.zip_with("fleet", "sums", lambda every, own: every - own).alias("others"))
+    place = {(i, j): k for k, (i, j) in enumerate((i, j) for i in range(size) for j in range(i, size))}
+    system = F.array(*[
+        F.array(*[F.col("others")[place[min(i, j), max(i, j)]] + (ridge if i == j else 0.0) for j in range(size)],
+                F.col("others")[len(place) + i])
+        for i in range(size)])
+    has_others = F.col("others")[width - 1] > 0.5
+    models = others.select("_boat", F.when(has_others, solved(system, size)).alias("weights"))
     weighted = F.aggregate(F.zip_with("terms", "weights", lambda t, w: t * w), F.lit(0.0), lambda a, x: a + x)
     return (sums.join(models, F.col("boat").eqNullSafe(F.col("_boat")))
             .select("boat", "leg", "samples", (F.col("speed") / F.col("samples")).alias("avg_speed"),

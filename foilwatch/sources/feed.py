@@ -17,7 +17,7 @@ from foilwatch.functions.telemetry import decimal_sql, iso_time_sql
 from foilwatch.schema import FEED_COLUMNS, FEED_SCHEMA, TELEMETRY_COLUMNS, TELEMETRY_FIELDS
 
 TELEMETRY_TOPIC = "boat_data"
-_FRAME = "framed_payload"
+_MARK = "_payload_hash"
 
 
 def distinct_records(feed: DataFrame) -> DataFrame:
@@ -31,15 +31,16 @@ def distinct_records(feed: DataFrame) -> DataFrame:
 
 
 def _parse_sql(payload: str, columns: Sequence[str]) -> str:
-    """Parses the payload as the only element of an array that another field follows.
+    """Parses the payload as the first of two elements of an array, the second
+    being a mark that holds the payload's hash.
 
     The parser stops after a first complete value.  What follows the object,
-    be it text, brackets or a second object, breaks the frame, and ``end`` is
-    then missing.
+    be it text, brackets or a second object, moves or hides the mark.  A payload
+    cannot forge it, since it would have to hold its own hash.
     """
-    fields = ", ".join(f"`{n}`: STRING" for n in columns or ["_none"])
-    framed = f"""concat('{{"{_FRAME}":[', {payload}, '],"end":1}}')"""
-    return (f"inline(array(struct(from_json({framed}, '`{_FRAME}` ARRAY<STRUCT<{fields}>>, `end` INT', "
+    fields = ", ".join(f"`{n}`: STRING" for n in [*columns, _MARK])
+    framed = f"""concat('[', {payload}, ',{{"{_MARK}":"', xxhash64({payload}), '"}}]')"""
+    return (f"inline(array(struct(from_json({framed}, 'ARRAY<STRUCT<{fields}>>', "
             "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')) AS _framed)))")
 
 
@@ -53,13 +54,9 @@ def parse_payloads(records: DataFrame, payload: str = "payload",
     outside ``columns`` are skipped by the parser, though the whole message
     is still checked to be well-formed.
     """
-    # A payload with a square bracket could close the array itself.  What passes for one value
-    # inside an object as well as inside an array is one.
-    alone = (f"""(NOT contains({payload}, ']') OR from_json(concat('{{"{_FRAME}":', {payload}, ',"end":1}}'), """
-             "'`end` INT', map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')).end = 1)")
-    whole = f"_framed.end = 1 AND size(_framed.{_FRAME}) = 1 AND {alone}"
+    whole = f"size(_framed) = 2 AND _framed[1].{_MARK} = CAST(xxhash64({payload}) AS STRING)"
     return (records.selectExpr("*", _parse_sql(payload, columns))
-            .selectExpr("* except (_framed)", f"if({whole}, _framed.{_FRAME}[0], NULL) AS msg"))
+            .selectExpr("* except (_framed)", f"if({whole}, _framed[0], NULL) AS msg"))
 
 
 def is_json_object() -> Column:

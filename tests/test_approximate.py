@@ -87,6 +87,6 @@ def test_vmg_polar_against_brute_force(spark, sf01):
     assert set(got) == set(cells)
     for key, values in cells.items():
         r = got[key]
-        assert r.samples == len(values) and r.best_vmg == max(values)
+        assert r.samples == len(values) and r.best_vmg == max(values, key=abs)
         assert r.mean_vmg == pytest.approx(sum(values) / len(values))
         assert _rank_ok(values, r.median_vmg, 0.5)
