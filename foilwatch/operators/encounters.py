@@ -15,11 +15,11 @@ CELL_EDGE = 4
 
 
 def great_circle_m(latitude_a: Column, longitude_a: Column, latitude_b: Column, longitude_b: Column) -> Column:
-    """Metres between two positions along the surface of a sphere."""
+    """Metres between two positions along the surface of a sphere; NULL if a part of them is."""
     north = F.sin(F.radians(latitude_b - latitude_a) / 2)
     east = F.sin(F.radians(longitude_b - longitude_a) / 2)
     half = north * north + F.cos(F.radians(latitude_a)) * F.cos(F.radians(latitude_b)) * east * east
-    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.when(half > 1, 1.0).otherwise(half)))
 
 
 def positions_by_second(rows: DataFrame) -> DataFrame:

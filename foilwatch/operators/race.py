@@ -163,22 +163,27 @@ def maneuver_loss(rows: DataFrame, seconds: int = 10) -> DataFrame:
                        "vmg_before", "vmg_after", "vmg_loss", rank.alias("cost_rank"))
 
 
+def match_rows(rows: DataFrame) -> DataFrame:
+    """Timed rows of boats in a match, with its boats as ``boat_a`` and ``boat_b``
+    in the order of their names.  Names count in upper case without outer spaces."""
+    names = {name: F.upper(F.trim(name)) for name in ("boat", "race_number", "opponent")}
+    return rows.withColumns(names).filter(
+        "time IS NOT NULL AND boat != '' AND race_number != '' AND opponent != '' AND boat != opponent").withColumns(
+        {"boat_a": F.least("boat", "opponent"), "boat_b": F.greatest("boat", "opponent")})
+
+
 def match_standings(rows: DataFrame) -> DataFrame:
     """Per boat, its place by wins, and its matches won, lost, drawn and
     undecided, with the mean lead in seconds where both boats finished.
 
     A boat finishes at its first sample after the race; the earlier or only
-    finisher wins.  Names are compared without case and outer spaces.
+    finisher wins.
     """
-    names = {name: F.upper(F.trim(name)) for name in ("boat", "race_number", "opponent")}
-    named = rows.withColumns(names).filter(
-        "time IS NOT NULL AND boat != '' AND race_number != '' AND opponent != '' AND boat != opponent")
-    first, second = F.least("boat", "opponent"), F.greatest("boat", "opponent")
     finish = F.when(F.col("leg") == "postrace", F.unix_micros("time"))
-    matches = named.groupBy("race_number", first.alias("a"), second.alias("b")).agg(
-        F.min(F.when(F.col("boat") == first, finish)).alias("finish_a"),
-        F.min(F.when(F.col("boat") == second, finish)).alias("finish_b"))
-    sides = matches.selectExpr("stack(2, a, finish_a, finish_b, b, finish_b, finish_a) AS (boat, own, other)")
+    matches = match_rows(rows).groupBy("race_number", "boat_a", "boat_b").agg(
+        F.min(F.when(F.col("boat") == F.col("boat_a"), finish)).alias("finish_a"),
+        F.min(F.when(F.col("boat") == F.col("boat_b"), finish)).alias("finish_b"))
+    sides = matches.selectExpr("stack(2, boat_a, finish_a, finish_b, boat_b, finish_b, finish_a) AS (boat, own, other)")
     boats = sides.groupBy("boat").agg(
         F.count("*").alias("matches"),
         F.expr("count_if(own < other OR (own IS NOT NULL AND other IS NULL))").alias("wins"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,18 +15,18 @@ _SECOND = 1_000_000
 _VALUES = ["latitude", "longitude", "speed"]
 
 
-def track_samples(rows: DataFrame) -> DataFrame:
-    """One sample per track file and time, the mean of the rows that share it
+def track_samples(rows: DataFrame, track: Sequence[str]) -> DataFrame:
+    """One sample per track and time, the mean of the rows that share it
     (NULLs aside); ``at`` is its time in microseconds."""
     return (rows.filter(F.col("time").isNotNull() & valid_position_condition())
-            .groupBy("source_file", F.unix_micros("time").alias("at"))
+            .groupBy(*track, F.unix_micros("time").alias("at"))
             .agg(F.avg("gnss_position_latitude").alias("latitude"),
                  F.avg("gnss_position_longitude").alias("longitude"),
                  F.avg("speed_over_ground_value").alias("speed")))
 
 
-def with_next_sample(samples: DataFrame) -> DataFrame:
-    """Adds ``next``, the following sample of the same file (NULL for its last).
+def with_next_sample(samples: DataFrame, track: Sequence[str]) -> DataFrame:
+    """Adds ``next``, the following sample of the same track (NULL for its last).
 
     Samples are ordered within ten minutes at a time.  The last one of such a
     piece gets the first of the next piece that has any, so a long track is
@@ -32,18 +34,19 @@ def with_next_sample(samples: DataFrame) -> DataFrame:
     """
     sample = F.struct("at", *_VALUES)
     pieces = samples.withColumn("piece", F.floor(F.col("at") / (PIECE_SECONDS * _SECOND)))
-    firsts = (pieces.groupBy("source_file", "piece").agg(F.min_by(sample, "at").alias("first"))
-              .select(F.col("source_file").alias("_file"), F.col("piece").alias("_piece"),
-                      F.lead("first").over(Window.partitionBy("source_file").orderBy("piece")).alias("_after")))
-    within = Window.partitionBy("source_file", "piece").orderBy("at")
+    keys = [*track, "piece"]
+    firsts = (pieces.groupBy(*keys).agg(F.min_by(sample, "at").alias("first"))
+              .select(*[F.col(k).alias(f"_{k}") for k in keys],
+                      F.lead("first").over(Window.partitionBy(*track).orderBy("piece")).alias("_after")))
+    within = Window.partitionBy(*keys).orderBy("at")
     return (pieces.withColumn("_next", F.lead(sample).over(within))
-            .join(firsts, (F.col("source_file") == F.col("_file")) & (F.col("piece") == F.col("_piece")))
+            .join(firsts, [F.col(k) == F.col(f"_{k}") for k in keys])
             .withColumn("next", F.coalesce("_next", "_after"))
-            .drop("_next", "_after", "_file", "_piece", "piece"))
+            .drop("_next", "_after", "piece", *[f"_{k}" for k in keys]))
 
 
-def resample_tracks(rows: DataFrame, max_gap_seconds: float = 5.0) -> DataFrame:
-    """Position and speed of every track at each whole second that is a
+def resample_tracks(rows: DataFrame, max_gap_seconds: float = 5.0, track: Sequence[str] = ("source_file",)) -> DataFrame:
+    """Position and speed of every track (rows alike in the columns ``track``) at each whole second that is a
     sample's time or lies between two neighbouring samples at most
     ``max_gap_seconds`` apart, interpolated linearly in time.  Longer gaps
     stay empty, and a speed is NULL where one that it needs is."""
@@ -59,6 +62,6 @@ def resample_tracks(rows: DataFrame, max_gap_seconds: float = 5.0) -> DataFrame:
         moved = F.col(name) + (F.col(f"next.{name}") - F.col(name)) * share
         return F.when(F.col("second") == F.col("at"), F.col(name)).otherwise(moved).alias(name)
 
-    return (with_next_sample(track_samples(rows))
+    return (with_next_sample(track_samples(rows, track), track)
             .withColumn("second", F.explode(F.concat(own, between)))
-            .select("source_file", F.timestamp_micros("second").alias("time"), *map(value, _VALUES)))
+            .select(*track, F.timestamp_micros("second").alias("time"), *map(value, _VALUES)))

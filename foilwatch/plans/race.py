@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from foilwatch.operators import race as ops
 from foilwatch.operators.encounters import close_encounters as encounters
 from foilwatch.operators.filters import race_rows, valid_sensors
+from foilwatch.operators.foiling import with_foiling
+from foilwatch.operators.match_lead import match_lead as lead_by_second
 from foilwatch.operators.speed_target import speed_against_fleet
 from foilwatch.plans.telemetry import RACE_INPUT, decoded_feed
 from foilwatch.plans.telemetry import race_rollup as race_rollup_rows
@@ -85,3 +87,18 @@ def speed_target_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     boats would reach in the same wind."""
     rows = valid_sensors(decoded_feed(spark, tables_dir, [*POLAR_INPUT, "leg"])).filter("TWA IS NOT NULL")
     return speed_against_fleet(rows)
+
+
+def match_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per match and second, which boat leads, by how many metres along the
+    course, and whether the lead has just changed."""
+    fields = ["boat", "time", "race_number", "opponent", "leg", "race_course_course_axis",
+              "gnss_position_latitude", "gnss_position_longitude", "speed_over_ground_value"]
+    return lead_by_second(decoded_feed(spark, tables_dir, fields))
+
+
+def foiling_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every decoded message with its foiling state, missing ones filled in from
+    what other boats do at that speed and wind."""
+    return with_foiling(decoded_feed(spark, tables_dir, [
+        "boat", "foiling", "speed_over_ground_value", "true_wind_speed_value"]))

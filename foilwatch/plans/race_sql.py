@@ -133,3 +133,44 @@ CLOSE_ENCOUNTERS_SQL = (
     "FROM pairs WHERE metres <= 50) "
     "SELECT boat_a, boat_b, min(second) AS started_at, max(second) AS ended_at, count(*) AS seconds, "
     "min(metres) AS min_distance_m FROM runs GROUP BY boat_a, boat_b, run")
+
+# Rows of matches by side, names unified, the boats in order of their names.
+MATCH_ROWS_SQL = (
+    "SELECT * EXCLUDE (b, r, o), b AS boat, r AS race_number, least(b, o) AS boat_a, greatest(b, o) AS boat_b "
+    "FROM (SELECT * EXCLUDE (boat, race_number, opponent), upper(trim(boat, ' ')) AS b, "
+    f"upper(trim(race_number, ' ')) AS r, upper(trim(opponent, ' ')) AS o FROM ({DECODED_FEED_SQL}) "
+    "WHERE \"time\" IS NOT NULL) WHERE b <> '' AND r <> '' AND o <> '' AND b <> o")
+
+# Positions at whole seconds, each with the last leg and axis reported until then.
+MATCH_LEAD_SQL = (
+    f"WITH d AS MATERIALIZED (SELECT *, epoch_us(\"time\") AS us, nullif({LEG_ORDINAL_SQL}, -1) AS ordinal "
+    f"FROM ({MATCH_ROWS_SQL})), "
+    "samples AS (SELECT race_number, boat_a, boat_b, boat, us, avg(gnss_position_latitude) AS lat, "
+    f"avg(gnss_position_longitude) AS lon FROM d WHERE {VALID_POSITION_SQL} GROUP BY ALL), "
+    "steps AS (SELECT *, lead(us) OVER w AS us2, lead(lat) OVER w AS lat2, lead(lon) OVER w AS lon2 FROM samples "
+    "WINDOW w AS (PARTITION BY race_number, boat_a, boat_b, boat ORDER BY us)), "
+    "bridged AS (SELECT *, unnest(generate_series(us // 1000000 + 1, (us2 - 1) // 1000000)) * 1000000 AS s "
+    "FROM steps WHERE us2 - us <= 5000000), "
+    "seconds AS (SELECT race_number, boat_a, boat_b, boat, us AS s, lat, lon FROM samples WHERE us % 1000000 = 0 "
+    "UNION ALL SELECT race_number, boat_a, boat_b, boat, s, lat + (lat2 - lat) * (s - us) / (us2 - us), "
+    "lon + (lon2 - lon) * (s - us) / (us2 - us) FROM bridged), "
+    "line AS (SELECT race_number, boat_a, boat_b, boat, s, lat, lon, 1 AS is_second, NULL::TIMESTAMP AS arrival_time, "
+    "0 AS kafka_partition, 0 AS kafka_offset, NULL::INT AS ordinal, NULL::DOUBLE AS axis FROM seconds UNION ALL "
+    "SELECT race_number, boat_a, boat_b, boat, us, NULL, NULL, 0, arrival_time, kafka_partition, kafka_offset, "
+    "ordinal, race_course_course_axis FROM d), "
+    "known AS (SELECT race_number, boat_a, boat_b, boat, s, lat, lon, is_second, "
+    "last_value(ordinal IGNORE NULLS) OVER w AS leg, last_value(axis IGNORE NULLS) OVER w AS axis FROM line "
+    "WINDOW w AS (PARTITION BY race_number, boat_a, boat_b, boat "
+    "ORDER BY s, is_second, arrival_time, kafka_partition, kafka_offset)), "
+    "sailing AS (SELECT * FROM known WHERE is_second = 1 AND leg BETWEEN 1 AND 9), "
+    "pairs AS (SELECT a.race_number, a.boat_a, a.boat_b, a.s, a.leg AS leg_a, b.leg AS leg_b, radians(a.axis) AS axis, "
+    "radians(a.lat - b.lat) * 6371000 AS north, "
+    "radians(a.lon - b.lon) * cos(radians((a.lat + b.lat) / 2)) * 6371000 AS east "
+    "FROM sailing a JOIN sailing b USING (race_number, boat_a, boat_b, s) WHERE a.boat = a.boat_a AND b.boat = b.boat_b), "
+    "led AS (SELECT *, CASE WHEN leg_a = leg_b THEN (north * cos(axis) + east * sin(axis)) "
+    "* CASE WHEN leg_a % 2 = 0 THEN -1 ELSE 1 END END AS lead_m FROM pairs), "
+    "named AS (SELECT *, CASE WHEN leg_a > leg_b OR lead_m > 0 THEN boat_a WHEN leg_a < leg_b OR lead_m < 0 THEN boat_b "
+    "END AS leader FROM led) "
+    "SELECT race_number, boat_a, boat_b, make_timestamp(s) AS \"time\", leader, lead_m, "
+    "coalesce(leader <> last_value(leader IGNORE NULLS) OVER (PARTITION BY race_number, boat_a, boat_b ORDER BY s "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS lead_changed FROM named")

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foilwatch.functions.telemetry import parse_event_time, utc_date
+from foilwatch.operators.cleaning import merged_messages, quarantine_reason, unified
 from foilwatch.operators.filters import race_rows, valid_sensors
 from foilwatch.operators.rollups import (arrival_ordering, navigation_rollup,
                                          race_rollup as race_rollup_op)
+from foilwatch.session import new_folder
 from foilwatch.sources.feed import decode_feed as decode_landed_feed
 from foilwatch.sources.feed import distinct_records, rejected_records
 from foilwatch.sources.sinks import write_table
@@ -112,3 +114,18 @@ def write_landing(spark: SparkSession, tables_dir: str, table_path: str, rejecte
     :func:`foilwatch.streaming.jobs.start_feed_landing`)."""
     write_table(decoded_feed_landing(spark, tables_dir), table_path, ["event_date"])
     write_table(rejected_feed(spark, tables_dir), rejected_path)
+
+
+def clean_telemetry(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One row per boat and sample time, with spellings unified, repeated
+    messages merged and impossible readings blanked.
+
+    Writes ``telemetry`` and ``quarantined`` (rows without boat or time, with the
+    ``reason``) under ``output_dir``, by default a new folder beside the
+    session's checkpoints, and returns the first.
+    """
+    output_dir = (output_dir or new_folder(spark, "clean-telemetry")).rstrip("/")
+    rows = unified(decoded_feed(spark, tables_dir)).withColumn("reason", quarantine_reason())
+    write_table(rows.filter("reason IS NOT NULL"), f"{output_dir}/quarantined")
+    write_table(merged_messages(rows.filter("reason IS NULL")), f"{output_dir}/telemetry")
+    return spark.read.parquet(f"{output_dir}/telemetry")

@@ -7,7 +7,7 @@ compare them with the Spark jobs.
 
 from __future__ import annotations
 
-from foilwatch.schema import TELEMETRY_FIELDS
+from foilwatch.schema import STRING_COLUMNS, TELEMETRY_COLUMNS, TELEMETRY_FIELDS
 
 _DECIMAL = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 _ISO = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z?$"
@@ -138,3 +138,20 @@ FEED_REJECTS_SQL = (
     "FROM (SELECT DISTINCT kafka_partition, kafka_offset, record_time, payload FROM boat_feed) "
     "WHERE NOT coalesce(json_valid(payload) AND json_type(CAST(CASE WHEN json_valid(payload) "
     "THEN payload ELSE 'null' END AS JSON)) = 'OBJECT', false)")
+
+_CASES = {"boat": "upper", "race_number": "upper", "opponent": "upper", "foiling": "lower", "leg": "lower",
+          "maneuver": "lower"}
+_PLAUSIBLE = {"speed_over_ground_value": "0 AND 60", "true_wind_speed_value": "0 AND 60",
+              "heading_value": "0 AND 360", "true_wind_direction_value": "0 AND 360",
+              "gnss_position_latitude": "-90 AND 90", "gnss_position_longitude": "-180 AND 180"}
+# Decoded rows with one spelling per name, and NULL for blank text and impossible readings.
+UNIFIED_ROWS_SQL = "SELECT * REPLACE (" + ", ".join(
+    [f"nullif({_CASES.get(c, '')}(trim(\"{c}\", ' ')), '') AS \"{c}\"" for c in STRING_COLUMNS]
+    + [f"CASE WHEN {c} BETWEEN {r} THEN {c} END AS {c}" for c, r in _PLAUSIBLE.items()]) + f") FROM ({DECODED_FEED_SQL})"
+
+# Per boat and sample time, the first value of each field to arrive.
+CLEAN_TELEMETRY_SQL = (
+    "SELECT boat, \"time\", min(arrival_time) AS arrival_time, count(*) AS messages, "
+    + ", ".join(f"arg_min(\"{c}\", ROW(arrival_time, kafka_partition, kafka_offset)) AS \"{c}\""
+                for c in TELEMETRY_COLUMNS if c not in ("boat", "time"))
+    + f" FROM ({UNIFIED_ROWS_SQL}) WHERE boat IS NOT NULL AND \"time\" IS NOT NULL GROUP BY boat, \"time\"")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foilwatch.operators import profile as ops
+from foilwatch.operators.derived import derived_fields
 from foilwatch.operators.filters import race_rows
 from foilwatch.operators.resample import resample_tracks
 from foilwatch.operators.rollups import navigation_rollup, race_rollup, sample_time_ordering
@@ -125,6 +126,12 @@ def track_resample(spark: SparkSession, tables_dir: str, max_gap_seconds: float
     return resample_tracks(read_table(spark, tables_dir, "track_rows"), max_gap_seconds)
 
 
+def track_derived_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wind angles, VMG, distances and maneuvers worked out from each track's raw
+    readings, for tracks recorded without them."""
+    return derived_fields(read_table(spark, tables_dir, "track_rows"))
+
+
 def track_dataset_profile(spark: SparkSession, tables_dir: str,
                           output_dir: str | None = None) -> DataFrame:
     """Profile the whole track folder; one row per file with its row counts

@@ -129,3 +129,26 @@ TRACK_RESAMPLE_SQL = (
     "WHERE us % 1000000 = 0 UNION ALL "
     "SELECT source_file, make_timestamp(s), lat + (lat2 - lat) * (s - us) / (us2 - us), "
     "lon + (lon2 - lon) * (s - us) / (us2 - us), speed + (speed2 - speed) * (s - us) / (us2 - us) FROM seconds")
+
+
+def _turned(angle: str) -> str:
+    return f"round({angle}, 6) - floor((round({angle}, 6) + 180) / 360) * 360"
+
+
+# Each sample beside the one before it in its file.
+TRACK_DERIVED_FIELDS_SQL = (
+    "WITH samples AS (SELECT source_file, \"time\", max(heading_value) AS hdg, max(gnss_position_latitude) AS lat, "
+    "max(gnss_position_longitude) AS lon, max(speed_over_ground_value) AS sog, max(true_wind_direction_value) AS twd, "
+    f"max(race_course_course_axis) AS axis FROM ({TRACK_ROWS_SQL}) WHERE \"time\" IS NOT NULL AND {VALID_POSITION_SQL} "
+    "GROUP BY ALL), "
+    f"angles AS (SELECT *, {_turned('twd - hdg')} AS TWA, {_turned('hdg - axis')} AS CWA FROM samples), "
+    "sides AS (SELECT *, CASE WHEN TWA > 0 THEN 'starboard' WHEN TWA < 0 THEN 'port' END AS bord, "
+    "epoch_us(\"time\" - lag(\"time\") OVER w) / 1e6 AS secs, lag(lat) OVER w AS lat0, lag(lon) OVER w AS lon0 FROM angles "
+    "WINDOW w AS (PARTITION BY source_file ORDER BY \"time\")), "
+    "moved AS (SELECT *, 2 * 6371000 * asin(sqrt(sin(radians(lat - lat0) / 2) ** 2 + cos(radians(lat0)) * "
+    "cos(radians(lat)) * sin(radians(lon - lon0) / 2) ** 2)) AS metres, last_value(bord IGNORE NULLS) OVER "
+    "(PARTITION BY source_file ORDER BY \"time\" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS bord0 FROM sides) "
+    "SELECT source_file, \"time\", TWA, CWA, round(sog * cos(radians(TWA)), 6) AS VMG, "
+    "round(sog * cos(radians(CWA)), 6) AS VMC, secs AS time_to_prev, metres AS distance_to_prev, "
+    "metres / 1852 / (secs / 3600) AS speed_over_ground_calculated, bord, "
+    "CASE WHEN bord <> bord0 THEN CASE WHEN TWA BETWEEN -90 AND 90 THEN 'tack' ELSE 'gybe' END END AS maneuver FROM moved")

@@ -13,12 +13,12 @@ JOBS = [
     ("telemetry", n) for n in [
         "decode_feed", "navigation_rollup_arrival", "navigation_rollup_event_time",
         "navigation_rollup_validated", "race_rollup", "race_rollup_event_time",
-        "feed_passthrough", "decoded_feed_landing"]
+        "feed_passthrough", "decoded_feed_landing", "clean_telemetry"]
 ] + [
     ("race", n) for n in [
         "race_summary", "foiling_time_by_leg", "leg_transitions", "maneuver_counts",
         "wind_by_minute", "head_to_head", "leg_split_gaps", "maneuver_loss", "match_standings",
-        "close_encounters"]
+        "close_encounters", "match_lead"]
 ] + [
     ("feed_quality", n) for n in [
         "sensor_validity_counts", "silent_boats", "boat_sessions", "active_boats_approx",
@@ -28,7 +28,8 @@ JOBS = [
         "profile_row_counts", "leg_distribution", "profile_column_types",
         "profile_numeric_stats", "profile_quartiles", "profile_string_stats",
         "top_string_values", "profile_boolean_counts", "track_dataset_profile",
-        "track_clock_check", "track_navigation_backfill", "track_race_backfill", "track_resample"]
+        "track_clock_check", "track_navigation_backfill", "track_race_backfill", "track_resample",
+        "track_derived_fields"]
 ] + [
     ("metrics", n) for n in [
         "metric_align", "metric_series_aggregate", "counter_rate", "counter_resets",
