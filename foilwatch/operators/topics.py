@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foilwatch.functions.telemetry import iso_time_sql
@@ -64,3 +64,23 @@ def last_written(points: DataFrame) -> DataFrame:
     """Each series and time once, with the value that was written last."""
     return (points.groupBy(*SERIES_TAGS, "time")
             .agg(F.max_by("value", F.struct(*WRITE_ORDER)).alias("value")).select(*POINT_COLUMNS))
+
+
+def minute(time: str) -> Column:
+    """Start of the minute that an instant lies in."""
+    return F.timestamp_micros(F.floor(F.unix_micros(time) / 60_000_000) * 60_000_000)
+
+
+def minute_summaries(points: DataFrame) -> DataFrame:
+    """What each series held in each minute; ``points`` has a series and time once."""
+    return points.groupBy(*SERIES_TAGS, minute("time").alias("minute")).agg(
+        F.count(F.lit(1)).alias("points"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"), F.max_by("value", "time").alias("last_value"))
+
+
+def touched_minutes(writes: DataFrame, portion: int) -> DataFrame:
+    """All writes, old and new, to the series and minutes that a portion wrote to."""
+    keys = [*SERIES_TAGS, "date", "minute"]
+    timed = writes.withColumn("minute", minute("time"))
+    new = timed.filter(F.col("portion") == portion).select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    return timed.join(new, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_semi").drop("minute")

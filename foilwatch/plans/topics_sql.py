@@ -23,3 +23,9 @@ ROLLUP_TOPIC_POINTS_SQL = (
     f"AND NOT ({_RACE} AND e.key IN ('race_number', 'opponent'))) "
     "SELECT measurement, boat, race_number, opponent, field, time, "
     "arg_max(value, ROW(record_time, kafka_partition, kafka_offset)) AS value FROM points GROUP BY ALL")
+
+# The points summed up by series and minute.
+POINTS_ARCHIVE_SQL = (
+    "SELECT measurement, boat, race_number, opponent, field, date_trunc('minute', time) AS minute, count(*) AS points, "
+    "min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value, arg_max(value, time) AS last_value "
+    f"FROM ({ROLLUP_TOPIC_POINTS_SQL}) GROUP BY ALL")

@@ -188,14 +188,18 @@ def start_points_store(points: DataFrame, path: str, settings: StreamSettings) -
     return _start(points, path, settings, ["measurement", "date"], None)
 
 
-def start_topic_points(records: DataFrame, path: str, settings: StreamSettings) -> StreamingQuery:
+def start_topic_points(records: DataFrame, path: str, settings: StreamSettings,
+                       portion: int | None = None) -> StreamingQuery:
     """Store the numbers of both rollup topics' messages as points partitioned
     by measurement and date.  ``records`` is a stream of landed records with
     their ``topic``.  Each write is kept with its broker position, so reading
-    (:func:`foilwatch.plans.topics.read_topic_points`) can tell the last one."""
+    (:func:`foilwatch.plans.topics.read_topic_points`) can tell the last one.
+    With a ``portion``, points are partitioned by it too, which tells new ones from old."""
     positions = {c: F.col(c).cast("bigint") for c in POSITION}
     points = message_points(records).withColumns(positions).withColumn("date", utc_date("time"))
-    return _start(points, path, settings, ["measurement", "date"], None)
+    if portion is None:
+        return _start(points, path, settings, ["measurement", "date"], None)
+    return _start(points.withColumn("portion", F.lit(portion)), path, settings, ["portion", "date"], None)
 
 
 def rollup_message_stream(navigation: DataFrame, race: DataFrame) -> DataFrame:

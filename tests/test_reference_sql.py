@@ -36,7 +36,7 @@ JOBS = [
         "health_signals", "health_alerts", "consumer_lag_by_topic", "topic_message_rates",
         "load_response"]
 ] + [
-    ("topics", "rollup_topic_points")
+    ("topics", n) for n in ["rollup_topic_points", "points_archive"]
 ] + [
     ("dashboards", n) for n in [
         "rollup_points_store", "points_downsample_last", "race_points_pivot",

@@ -61,3 +61,27 @@ def test_a_stopped_store_goes_on(spark):
     rows = spark.read.parquet(f"{store}/points").count()
     topics.rollup_topic_points(spark, folder, store)
     assert spark.read.parquet(f"{store}/points").count() == rows == 4
+
+
+def test_the_archive_is_the_same_in_portions(spark):
+    # Messages made up for the test: the second portion overwrites a point, adds one to the same minute and one to another.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = os.path.join(folder, "store")
+
+    def message(at, speed):
+        return f'{{"boat":"A","timestamp":"2026-05-01T12:{at}.000Z","speed":{speed}}}'
+
+    _write(spark, folder, 0, message("00:10", 1), message("00:20", 9), message("05:00", 4))
+    first = _set(topics.points_archive(spark, folder, store).select("minute", "points", "max_value", "last_value"))
+    assert first == {(datetime(2026, 5, 1, 12, 0), 2, 9.0, 9.0), (datetime(2026, 5, 1, 12, 5), 1, 4.0, 4.0)}
+    _write(spark, folder, 30, message("00:20", 3), message("00:15", 2), message("07:00", 5))
+    second = _set(topics.points_archive(spark, folder, store))
+    assert second == _set(topics.points_archive(spark, folder))
+    assert {r[5:] for r in second} == {
+        (datetime(2026, 5, 1, 12, 0), 3, 1.0, 3.0, 2.0, 3.0), (datetime(2026, 5, 1, 12, 5), 1, 4.0, 4.0, 4.0, 4.0),
+        (datetime(2026, 5, 1, 12, 7), 1, 5.0, 5.0, 5.0, 5.0)}
+    stored = sorted(os.listdir(f"{store}/summaries"))
+    assert _set(topics.points_archive(spark, folder, store)) == second
+    assert sorted(os.listdir(f"{store}/summaries")) == stored and len(stored) == 2
+    # Only the two touched minutes were written again.
+    assert spark.read.parquet(f"{store}/summaries/{stored[1]}").count() == 2
