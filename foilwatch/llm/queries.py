@@ -16,7 +16,6 @@ from foilwatch.llm import (
     line_dedup,
     main_text,
     ngram_join,
-    rank_files,
     sharding,
     token_lengths,
     vector_dedup,
@@ -98,11 +97,9 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each context limit keeps of the documents, in tokens."""
-    path = rank_file()
-    lengths = token_lengths.token_lengths(
-        _table(spark, tables_dir, "documents"), "text", lambda: rank_files.reference_encoder(path)
-    )
-    return token_lengths.context_limits(lengths)
+    encoded = byte_bpe.tokenized(_table(spark, tables_dir, "documents").select("text"), rank_file())
+    tokens = (F.octet_length("token_ids") / 4).cast("long").alias("tokens")
+    return token_lengths.context_limits(token_lengths.length_histogram(encoded.select(tokens)))
 
 
 def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from foilwatch.llm import (byte_bpe, decontaminate, interpolated_lm, language_id, licenses, line_dedup, ngram_join,
                            rank_files, sharding, token_lengths, vector_dedup)
 from foilwatch.llm.common import word_hashes
-from foilwatch.llm.queries import rank_file
+from foilwatch.llm.queries import rank_file, token_counts
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -205,3 +205,13 @@ def test_language_model_base_score(spark, train):
         assert found[doc].base_score == pytest.approx(score) and math.isfinite(found[doc].score)
     assert {r.n_known > 0 for r in found.values()} == {bool(train)}
     assert interpolated_lm.scored(texts.limit(0), F.lit(True)).collect() == []
+
+
+def test_token_counts_take_very_long_blanks(spark, tmp_path):
+    # Texts made up for the test: no text, an empty one, one of two million blanks and a repeated one.
+    texts = [(None,), ("",), (" " * 2_000_000,), ("two words",), ("two words",)]
+    spark.createDataFrame(texts, "text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.tokens: r for r in token_counts(spark, str(tmp_path)).collect()}
+    assert rows[0].documents == 2 and sum(r.documents for r in rows.values()) == 5
+    longest = rows[max(rows)]
+    assert longest.documents == 1 and longest.documents_within == 5 and longest.tokens_kept == longest.tokens_total
