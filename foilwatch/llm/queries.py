@@ -16,6 +16,7 @@ from foilwatch.llm import (
     line_dedup,
     main_text,
     ngram_join,
+    rank_files,
     sharding,
     token_lengths,
     vector_dedup,
@@ -27,6 +28,8 @@ LANGUAGES = ["de", "en", "es", "fr"]
 SHARDS = 24
 #: Rank file in the folder that TOKENIZER_DIR names.
 RANKS = "byte_bpe_multi_50k.tiktoken"
+#: Characters beyond which a text goes to the linear encoder: the faster one fails on very long blanks.
+LONG_TEXT = 100_000
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -97,9 +100,11 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each context limit keeps of the documents, in tokens."""
-    encoded = byte_bpe.tokenized(_table(spark, tables_dir, "documents").select("text"), rank_file())
-    tokens = (F.octet_length("token_ids") / 4).cast("long").alias("tokens")
-    return token_lengths.context_limits(token_lengths.length_histogram(encoded.select(tokens)))
+    path, texts = rank_file(), _table(spark, tables_dir, "documents").select("text")
+    is_long = F.coalesce(F.char_length("text") > LONG_TEXT, F.lit(False))
+    usual = token_lengths.encoded_lengths(texts.filter(~is_long), "text", lambda: rank_files.reference_encoder(path))
+    long = byte_bpe.tokenized(texts.filter(is_long), path).select((F.octet_length("token_ids") / 4).cast("long").alias("tokens"))
+    return token_lengths.context_limits(token_lengths.length_histogram(usual.unionAll(long)))
 
 
 def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,19 @@ from foilwatch.llm.common import checkpointed
 SPAN = 4096
 
 
+def encoded_lengths(documents: DataFrame, text_column: str, encoder: Callable[[], Callable[[str], list[int]]]) -> DataFrame:
+    """The number of `tokens` of each text. `encoder` is called in each Python worker and gives the
+    function that encodes a text. A null text has no tokens."""
+
+    @F.pandas_udf("long")
+    def length(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encode = encoder()
+        for texts in batches:
+            yield pd.Series([len(encode(text)) if text else 0 for text in texts], dtype="int64")
+
+    return documents.select(length(text_column).alias("tokens"))
+
+
 def length_histogram(encoded: DataFrame) -> DataFrame:
     """(tokens, documents) of texts whose numbers of `tokens` are known."""
     return encoded.groupBy("tokens").agg(F.count("*").alias("documents"))

@@ -209,9 +209,9 @@ def test_language_model_base_score(spark, train):
 
 def test_token_counts_take_very_long_blanks(spark, tmp_path):
     # Texts made up for the test: no text, an empty one, one of two million blanks and a repeated one.
-    texts = [(None,), ("",), (" " * 2_000_000,), ("two words",), ("two words",)]
+    texts = [(None,), ("",), (" " * 2_000_000,), (" " * 100_000,), ("two words",), ("two words",)]
     spark.createDataFrame(texts, "text string").write.parquet(f"{tmp_path}/documents.parquet")
     rows = {r.tokens: r for r in token_counts(spark, str(tmp_path)).collect()}
-    assert rows[0].documents == 2 and sum(r.documents for r in rows.values()) == 5
+    assert rows[0].documents == 2 and sum(r.documents for r in rows.values()) == 6
     longest = rows[max(rows)]
-    assert longest.documents == 1 and longest.documents_within == 5 and longest.tokens_kept == longest.tokens_total
+    assert longest.documents == 1 and longest.documents_within == 6 and longest.tokens_kept == longest.tokens_total
