@@ -1,4 +1,4 @@
-"""The main text of web pages: markup tells what it can, comparison with the nearest page of the site the rest."""
+"""The main text of web pages: what sets a page apart from the nearest page of its site, within what markup leaves open."""
 
 from __future__ import annotations
 
@@ -52,19 +52,20 @@ _LAYOUT_WORDS = {"has", "layout", "no", "with", "without"}
 
 
 class _Page(HTMLParser):
-    """Collects a page's blocks of text with their places. Each container has its own list of open
+    """Collects a page's blocks of text with their places and containers. Each container has its own list of open
     elements, so that an end tag without a start closes nothing outside, and work stays linear."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int]] = []
+        self.blocks: list[tuple[str, int, int]] = []
         self.pieces: list[str] = []
         self.place = _OUT
-        self.scopes: list[tuple[str, int, list[tuple[str, int]], Counter]] = [("", _OPEN, [], Counter())]
+        self.scopes: list[tuple[str, int, list[tuple[str, int]], Counter, int]] = [("", _OPEN, [], Counter(), 0)]
+        self.containers = 0
         self.open: Counter = Counter()
 
     def here(self) -> int:
-        _, place, inner, _ = self.scopes[-1]
+        _, place, inner, _, _ = self.scopes[-1]
         return inner[-1][1] if inner else place
 
     def handle_data(self, data: str) -> None:
@@ -76,7 +77,7 @@ class _Page(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.blocks.append((text, self.place))
+            self.blocks.append((text, self.place, self.scopes[-1][4]))
         self.pieces, self.place = [], _OUT
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -92,7 +93,8 @@ class _Page(HTMLParser):
         if place != _OUT:
             place = _entered(tag, {key: value or "" for key, value in attrs}, place)
         if tag in _CONTAINERS:
-            self.scopes.append((tag, place, [], Counter()))
+            self.containers += 1
+            self.scopes.append((tag, place, [], Counter(), self.containers))
             self.open[tag] += 1
         else:
             self.scopes[-1][2].append((tag, place))
@@ -112,7 +114,7 @@ class _Page(HTMLParser):
 
     def leave(self, tag: str) -> None:
         """Closes the innermost such element of this container, if there is one, and all inside it."""
-        _, _, inner, counts = self.scopes[-1]
+        _, _, inner, counts, _ = self.scopes[-1]
         while counts[tag]:
             closed, _ = inner.pop()
             counts[closed] -= 1
@@ -141,21 +143,36 @@ def _entered(tag: str, attributes: dict[str, str], place: int) -> int:
     return max(place, _MAIN) if tag == "main" or words & _MAIN_WORDS else place
 
 
-def page_blocks(html: str | None) -> tuple[list[str], bool]:
-    """The blocks of text that may belong to a page's article, in order, and whether markup says so for
-    certain. Character references are decoded and white space is one blank. If the page has an
-    article element, its blocks are all, else those of its main part, else all but menus and the like."""
+def _marked_blocks(html: str | None) -> tuple[list[str], list[int], bool]:
     page = _Page()
     page.feed(html or "")
     page.close()
     page.end_block()
-    best = max((place for _, place in page.blocks), default=_OPEN)
-    return [text for text, place in page.blocks if place == best], best == _ARTICLE
+    best = max((place for _, place, _ in page.blocks), default=_OPEN)
+    found = [(text, container) for text, place, container in page.blocks if place == best]
+    return [text for text, _ in found], [container for _, container in found], best == _ARTICLE
+
+
+def page_blocks(html: str | None) -> tuple[list[str], bool]:
+    """The blocks of text that may belong to a page's article, in order, and whether markup says so for
+    certain. Character references are decoded and white space is one blank. If the page has an
+    article element, its blocks are all, else those of its main part, else all but menus and the like."""
+    blocks, _, certain = _marked_blocks(html)
+    return blocks, certain
+
+
+def page_regions(html: str | None) -> tuple[list[str], list[int]]:
+    """A page's blocks (see `page_blocks`) and the region of each. The site repeats regions as a whole. In
+    a marked article they are the blocks of one container, so that a sentence which recurs in running
+    text is no region. Elsewhere each block is one."""
+    blocks, containers, certain = _marked_blocks(html)
+    numbers: dict[int, int] = {}
+    return blocks, [numbers.setdefault(x, len(numbers)) for x in (containers if certain else range(len(blocks)))]
 
 
 def _parsed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for series in batches:
-        yield pd.DataFrame([page_blocks(html) for html in series], columns=["blocks", "certain"])
+        yield pd.DataFrame([page_regions(html) for html in series], columns=["blocks", "regions"])
 
 
 def common_subsequence(a: list[int], b: list[int]) -> list[int]:
@@ -218,19 +235,15 @@ def _in_cells(pages: DataFrame, order: list[str]) -> DataFrame:
 def shared_blocks(pages: DataFrame) -> DataFrame:
     """(site, page, shared): the blocks that a page shares with the nearest page of its site.
 
-    `pages` has site, path, page (a key of its blocks) and blocks. A site's pages stand in the order of their
+    `pages` has site, path, page (a key of its blocks and regions), blocks and regions. A site's pages stand in the order of their
     paths. The nearest page is the one, of a few on either side, whose path begins like the page's own
     the longest; versions of the same article are passed over. `shared` holds positions of blocks that a
-    longest common subsequence of the two pages aligns.
+    longest common subsequence of the two pages aligns, if it aligns all blocks of their region.
     """
-    blocks = pages.groupBy("site", "page").agg(F.min(F.struct("path", "blocks")).alias("first")).select("site", "page", "first.*")
-    light = blocks.select(
-        "site",
-        "path",
-        "page",
-        F.transform("blocks", lambda x: F.xxhash64(x)).alias("hashes"),
-        F.transform("blocks", lambda x: F.char_length(x)).alias("sizes"),
-    )
+    hashes, sizes = (F.transform("blocks", f) for f in (lambda x: F.xxhash64(x), lambda x: F.char_length(x)))
+    light = pages.select("site", "page", F.struct("path", hashes.alias("hashes"), sizes.alias("sizes"), "regions").alias("first"))
+    # Empty pages go after grouping: a condition on blocks before it would parse each page once more.
+    light = light.groupBy("site", "page").agg(F.min("first").alias("first")).select("site", "page", "first.*").where(F.size("hashes") > 0)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in runs(batches, ["cell"]):
@@ -243,6 +256,9 @@ def shared_blocks(pages: DataFrame) -> DataFrame:
                     for other in beside if row["own"] else []:
                         shared = common_subsequence(row["hashes"], other["hashes"])
                         if sum(row["sizes"][x] for x in shared) < SAME_ARTICLE * sum(row["sizes"]):
+                            regions, common = row["regions"], set(shared)
+                            own = {region for x, region in enumerate(regions) if x not in common}
+                            shared = [x for x in shared if regions[x] not in own]
                             if shared:
                                 found.append((row["site"], row["page"], shared))
                             break
@@ -266,27 +282,27 @@ def url_path(url: Column) -> Column:
 def with_main_text(pages: DataFrame, url_column: str = "url", html_column: str = "html", text_column: str = "text") -> DataFrame:
     """Adds the main text of each page: its blocks in order, a line each.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, comments and hidden parts go by their
-    elements, classes and roles. Where the page marks its article, that is the text. Otherwise the blocks
-    that the page shares with the nearest page of its site (see `shared_blocks`) go too.
+    Each page is compared with the nearest page of its site, and the regions that both share go (see
+    `shared_blocks`). Menus, headers, footers, sidebars, notices, adverts, forms, comments and hidden parts, which
+    may differ from page to page, go by their elements, classes and roles, and all outside a marked article.
 
     A null or empty page, or one without an article, has an empty text. Pages without a readable
     address, or alone on their site, are judged by their markup. Other columns, and repeated rows,
     stay as they are.
     """
-    blocks, certain = F.col("_found.blocks"), F.col("_found.certain")
-    keys = {"_site": address_host(F.col(url_column)), "_page": text_key(F.concat_ws("\n", blocks))}
-    parse = F.pandas_udf(_parsed, "blocks array<string>, certain boolean")
+    blocks, regions = F.col("_found.blocks"), F.col("_found.regions")
+    keys = {"_site": address_host(F.col(url_column)), "_page": text_key(F.concat_ws("\n", blocks, regions.cast("array<string>")))}
+    parse = F.pandas_udf(_parsed, "blocks array<string>, regions array<int>")
     parsed = pages.withColumn("_found", parse(html_column)).withColumns(keys)
-    unsure = parsed.where(~certain & (F.size(blocks) > 0) & (F.col("_site") != "")).select(
-        F.col("_site").alias("site"), F.col("_page").alias("page"), url_path(F.col(url_column)).alias("path"), blocks.alias("blocks")
+    compared = parsed.where(F.col("_site") != "").select(
+        F.col("_site").alias("site"), F.col("_page").alias("page"), url_path(F.col(url_column)).alias("path"), "_found.*"
     )
-    shared = shared_blocks(unsure).select(F.col("site").alias("_on"), F.col("page").alias("_of"), F.col("shared").alias("_shared"))
+    shared = shared_blocks(compared).select(F.col("site").alias("_on"), F.col("page").alias("_of"), F.col("shared").alias("_shared"))
     shared = broadcast_if_small(shared, F.size("_shared") + 4)
     own = F.filter(blocks, lambda _, k: ~F.array_contains("_shared", k))
-    text = F.concat_ws("\n", F.when(certain | F.col("_shared").isNull(), blocks).otherwise(own))
+    text = F.concat_ws("\n", F.when(F.col("_shared").isNull(), blocks).otherwise(own))
     return (
-        parsed.join(shared, (F.col("_site") == F.col("_on")) & (F.col("_page") == F.col("_of")) & ~certain, "left")
+        parsed.join(shared, (F.col("_site") == F.col("_on")) & (F.col("_page") == F.col("_of")), "left")
         .withColumn(text_column, text)
         .drop("_found", "_site", "_page", "_on", "_of", "_shared")
     )

@@ -64,3 +64,13 @@ def test_blocks_shared_with_the_nearest_page_go(spark):
     assert found[12] == f"Harbour news\n{story(5)}\nCall us: 555" and found[13] == found[12].replace(story(5), story(6))
     assert found[14] == found[None] == "" and found[15].count("\n") == 49_999
     assert with_main_text(pages.limit(0)).collect() == []
+
+
+def test_marked_articles_are_compared_too(spark):
+    def page(number: int) -> str:
+        own = f"<p>Boat {number} came in after {number * 3} hours at sea.</p>"
+        return f"<article><h1>Race day</h1>{own}<p>All are well.</p><div><p>Get our letter.</p><ul><li>By mail</ul></div></article>"
+
+    pages = spark.createDataFrame([(k, f"https://a.example/{k}", page(k), None, None) for k in range(3)], PAGES)
+    found = {r.page_id: r.text for r in with_main_text(pages).collect()}
+    assert found == {k: f"Race day\nBoat {k} came in after {k * 3} hours at sea.\nAll are well." for k in range(3)}
