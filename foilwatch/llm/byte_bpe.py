@@ -16,8 +16,9 @@ from foilwatch.llm.rank_files import SPLIT_PATTERN, read_ranks
 
 #: White space as Unicode has it, which is what the vocabularies' split pattern means by \s.
 _BLANK = r"\t-\r \x85\xa0  -     　"
-#: Parts of texts whose tokens a Python worker remembers, and pairs of tokens; the parts' greatest length.
-REMEMBERED, SHORT = 100_000, 40
+#: Parts of texts after which a Python worker forgets those that it has not met since the last time, pairs
+#: of tokens that it remembers, and the parts' greatest length.
+REMEMBERED, PAIRS, SHORT = 100_000, 400_000, 40
 #: Rows that are encoded or decoded at once.
 TOGETHER = 256
 
@@ -30,6 +31,8 @@ class ByteBpe(dict):
         super().__init__()
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.packed = {rank: rank.to_bytes(4, "little") for rank in self.tokens}
+        self.older: dict[str, bytes] = {}
         self.neighbours: dict[int, bool] = {}
         # Tokens that merges lead to, from the single byte at the token's left or right edge up to itself.
         self.left_edge: dict[int, list[int]] = {}
@@ -75,12 +78,9 @@ class ByteBpe(dict):
                 j += 1
 
     def _can_follow(self, left: int, right: int) -> bool:
-        pair = left << 32 | right
-        known = self.neighbours.get(pair)
-        if known is None:
-            if len(self.neighbours) >= REMEMBERED:
-                self.neighbours.clear()
-            known = self.neighbours[pair] = self._stay_apart(left, right)
+        if len(self.neighbours) >= PAIRS:
+            self.neighbours.clear()
+        known = self.neighbours[left << 32 | right] = self._stay_apart(left, right)
         return known
 
     def encode(self, part: bytes) -> list[int]:
@@ -92,30 +92,38 @@ class ByteBpe(dict):
         for last, match in self.matches.iter(part.decode("latin-1")):
             fits[last + 1 - match[1]].append(match)
         ids: list[int] = []
-        taken: list[int] = []
+        begins: list[int] = []
         dead = bytearray(len(part) + 1)
-        at, choice = 0, len(fits[0]) - 1
+        known = self.neighbours.get
+        at = 0
         while at < len(part):
-            while choice >= 0:
-                token, size = fits[at][choice]
-                if not dead[at + size] and (not ids or self._can_follow(ids[-1], token)):
+            # A place is left for good once its matches are used up, so they can be taken off the list.
+            while fits[at]:
+                token, size = fits[at].pop()
+                if dead[at + size]:
+                    continue
+                if not ids:
+                    break
+                follows = known(ids[-1] << 32 | token)
+                if follows or (follows is None and self._can_follow(ids[-1], token)):
                     break
-                choice -= 1
-            if choice >= 0:
-                ids.append(token)
-                taken.append(choice)
-                at += size
-                choice = len(fits[at]) - 1
             else:
                 dead[at] = 1
-                at -= len(self.tokens[ids.pop()])
-                choice = taken.pop() - 1
+                ids.pop()
+                at = begins.pop()
+                continue
+            ids.append(token)
+            begins.append(at)
+            at += size
         return ids
 
     def __missing__(self, part: str) -> bytes:
-        packed = np.array(self.encode(part.encode("utf-8")), "<u4").tobytes()
+        packed = self.older.pop(part, None)
+        if packed is None:
+            packed = b"".join(map(self.packed.__getitem__, self.encode(part.encode("utf-8"))))
         if len(part) <= SHORT:
             if len(self) >= REMEMBERED:
+                self.older = dict(self)
                 self.clear()
             self[part] = packed
         return packed

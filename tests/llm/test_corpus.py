@@ -85,6 +85,16 @@ def test_tokens_equal_the_reference_and_decode(spark, docs):
     assert sorted(r[0] for r in back) == sorted(r.text or "" for r in docs.collect())
 
 
+def test_frequent_words_stay_remembered(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 10)
+    encoder, encoded = byte_bpe.ByteBpe({bytes([k]): k for k in range(256)}), []
+    encode = encoder.encode
+    monkeypatch.setattr(encoder, "encode", lambda part: encoded.append(part) or encode(part))
+    for k in range(100):
+        assert encoder["boat"] == b"b\0\0\0o\0\0\0a\0\0\0t\0\0\0" and len(encoder[f"w{k}"]) == 4 * len(f"w{k}")
+    assert encoded.count(b"boat") == 1 and len(encoder) + len(encoder.older) <= 20
+
+
 def test_context_limits(spark):
     lengths = spark.createDataFrame([(0, 2), (3, 1), (5000, 4)], "tokens long, documents long")
     rows = {r.tokens: r for r in token_lengths.context_limits(lengths).collect()}
