@@ -55,6 +55,14 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(size, count).T).view(kind).ravel()
 
 
+def numbered(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different tokens, the most frequent first, and each token's place among them. Most places are
+    small numbers then, which take less room when packed."""
+    different, places, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+    order = np.argsort(-counts, kind="stable")
+    return different[order], np.argsort(order).astype(np.uint32)[places]
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts (id, train, text) as chunks. Results are checkpointed, so the numbers hold from then on."""
     number = TaskContext.get().partitionId() << 32
@@ -63,8 +71,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def full() -> pa.RecordBatch:
         ids, train, tokens = zip(*texts, strict=True)
-        hashes, words = np.unique(np.concatenate(tokens), return_inverse=True)
-        row = [number, size, list(ids), np.array(train, np.uint8), np.array([len(x) for x in tokens], np.int64), words.astype(np.uint32), hashes]
+        hashes, words = numbered(np.concatenate(tokens))
+        row = [number, size, list(ids), np.array(train, np.uint8), np.array([len(x) for x in tokens], np.int64), words, hashes]
         return pa.RecordBatch.from_arrays([pa.array([_packed(x) if isinstance(x, np.ndarray) else x], f.type) for x, f in zip(row, schema, strict=True)], schema=schema)
 
     for batch in batches:
@@ -80,15 +88,17 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Chunk:
-    """A chunk's texts: `now` and `before` are each token's and its forerunner's places in `hashes`,
+    """A chunk's texts: `now` and `before` are each token's and its forerunner's places in the sorted `hashes`,
     `pair` the place of both in `pairs`."""
 
     def __init__(self, row: dict):
         self.ids = row["ids"]
         self.train = _unpacked(row["train"], np.uint8).astype(bool)
         self.lengths = _unpacked(row["lengths"], np.int64)
-        self.hashes = _unpacked(row["hashes"], np.uint64)
-        self.now = _unpacked(row["words"], np.uint32)
+        hashes = _unpacked(row["hashes"], np.uint64)
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        self.now = np.argsort(order).astype(np.uint32)[_unpacked(row["words"], np.uint32)]
         # Each text ends in END, which so stands before the next one's first word, and before the first's.
         self.before = np.roll(self.now, 1)
         mixed = (self.hashes[self.before] * np.uint64(0xD6E8FEB86659FD93)) ^ self.hashes[self.now]

@@ -154,6 +154,12 @@ def test_weights_are_learnt_on_all_training_texts(spark, monkeypatch):
     assert seen == [160 * 4]
 
 
+def test_frequent_words_have_small_numbers():
+    tokens = np.array([9, 4, 7, 7, 4, 7, 1], np.uint64)
+    different, places = interpolated_lm.numbered(tokens)
+    assert different.tolist() == [7, 4, 1, 9] and (different[places] == tokens).all()
+
+
 def test_buckets_stay_small_in_a_large_corpus(spark, monkeypatch):
     assert all(tokens / interpolated_lm.bucket_count(tokens, 8) <= interpolated_lm.CHUNK for tokens in (0, 10**6, 10**9, 10**12))
     rows = spark.range(40).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("a b"), F.col("id") % 7).alias("text"))
